@@ -21,7 +21,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with connect(data_dir) as connection:
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches(actual: DataFrame | pa.Table, expected: pa.Table) -> None:

@@ -9,19 +9,27 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
-def sql_for(query: Callable[..., object]) -> str:
-    """The statement in ``sql/<name of the query>.sql`` beside the query's module, made self-contained.
+def sql_for(query: Callable[..., object]) -> str | None:
+    """The statement in ``sql/<name of the query>.sql`` beside the query's module, if SQL can state its result.
 
-    A line ``-- uses: a, b`` names shared views from ``plans/sql/views``, which may use others in turn.
+    In such a file, a line ``-- uses: a, b`` names shared views from ``plans/sql/views``, and ``${name}``
+    stands for another statement of the same folder. Both are filled in.
     """
-    package = query.__module__.rpartition(".")[0]
-    statement = (files(package) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
-    views = ",\n".join(f"{name} AS (\n{body})" for name, body in _views_used_by(statement).items())
-    return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
+    folder = files(query.__module__.rpartition(".")[0]) / "sql"
+    return _statement(folder, query.__name__) if (folder / f"{query.__name__}.sql").is_file() else None
+
+
+def _statement(folder: Traversable, name: str) -> str:
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    views = ",\n".join(f"{view} AS (\n{body})" for view, body in _views_used_by(text).items())
+    text = _INCLUDE.sub(lambda include: _statement(folder, include[1]), text)
+    return f"WITH {views}\nSELECT * FROM (\n{text})" if views else text
 
 
 def _views_used_by(statement: str) -> dict[str, str]:

@@ -13,28 +13,13 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# ISO-8601 with seconds, up to six fraction digits and a zone. The pattern knows the calendar, so
-# reports that only need the hour as written never pay for a timestamp parse.
-_MONTH_AND_DAY = (
-    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
-    r"|(?:0[13-9]|1[0-2])-(?:29|30)"
-    r"|(?:0[13578]|1[02])-31"
-)
-_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
-_DATE = rf"(?!0000)(?:\d\d\d\d-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
-_READABLE = rf"\A{_DATE}T{_TIME}{_ZONE}\z"
-
-
-def is_readable(text: Column) -> Column:
-    """Whether a text names a real date and time, with seconds and a zone. Null for null."""
-    return text.rlike(_READABLE)
+# ISO-8601 with seconds, up to six fraction digits and a zone. The cast checks the calendar.
+_ISO_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def instant_of(text: Column) -> Column:
-    """The instant that a readable text names, and null for any other text."""
-    return F.when(is_readable(text), text.try_cast("timestamp_ltz"))
+    """The instant of a readable text: a real date and time with seconds and a zone. Null for any other."""
+    return F.when(text.rlike(_ISO_SHAPE), text.try_cast("timestamp_ltz"))
 
 
 def written_hour(text: Column | str) -> Column:

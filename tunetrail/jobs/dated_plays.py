@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tunetrail.functions.times import is_readable, utc_date
+from tunetrail.functions.times import instant_of, utc_date
 from tunetrail.operators.joins import absent_from, stack
 from tunetrail.plans.history import count_plays, timed
 from tunetrail.plans.polls import polled_plays
@@ -51,7 +51,7 @@ class DatedPlays:
     def store(self, plays: DataFrame) -> None:
         """Lay out stored plays by date, and set those with an unreadable time aside in ``undated_plays``."""
         undated = self.warehouse.table(UNDATED_PLAYS)
-        unreadable = absent_from(plays.where(~is_readable(F.col("played_at"))), undated.read(), PLAYS.key)
+        unreadable = absent_from(plays.where(instant_of(F.col("played_at")).isNull()), undated.read(), PLAYS.key)
         dated = absent_from(_with_date(timed(plays)), self.read(), PLAYS.key)
         run_together(self.warehouse.spark, [lambda: self._append(dated), lambda: undated.append(unreadable)])
 
@@ -90,10 +90,14 @@ def summarize_dates(plays: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def merge_plays_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out the stored plays by date, merge the polled ones in by key, and summarize each date."""
-    warehouse = Warehouse.branch(spark, data_dir)
+def update_dated_plays(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Bring the plays by date up to the stored plays, merge the polled ones in, and summarize each date."""
     table = DatedPlays(warehouse)
     table.store(warehouse.read(PLAYS))
-    added = table.merge(Landing(spark, data_dir).read(RECENT_PLAYS))
+    added = table.merge(landing.read(RECENT_PLAYS))
     return summarize_dates(table.read(), added)
+
+
+def merge_plays_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the stored plays by date, merge the polled ones in by key, and summarize each date."""
+    return update_dated_plays(Landing(spark, data_dir), Warehouse.branch(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,8 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetrail.operators.constraints import census_totals, key_census, orphans
-from tunetrail.operators.joins import stack
+from tunetrail.operators.constraints import KeyCheck, census_totals, key_census
 from tunetrail.schemas import TableSpec
 from tunetrail.session import run_together
 from tunetrail.sources.tables import staging_folder
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 # Told of each table as soon as its write is complete.
 Progress = Callable[[TableSpec], None]
 
-_FINDINGS = ("null_key_rows", "repeated_keys", "stored_keys", "missing_parents")
+_KEY_RULES = ("null_key_rows", "repeated_keys", "stored_keys")
 
 
 class ConstraintViolation(Exception):
@@ -78,27 +78,25 @@ def _audit(
         table = warehouse.table(spec)
         return table.scan() if spec in rewrite else table.read()
 
-    checks = {}
+    keys, links = [], []
     for spec, rows in staged.items():
-        for key in (spec.key, *((column,) for column in spec.unique)):
-            census = key_census(rows, key, None if spec in known_new else kept(spec))
-            checks[_label(spec, key)] = census.agg(*census_totals())
-        if spec.parent:
-            parents = stack([kept(spec.parent), *([staged[spec.parent]] if spec.parent in staged else [])])
-            missing = orphans(rows, parents, *spec.parent.key).agg(F.count("*").alias("missing_parents"))
-            checks[f"{spec.name} -> {spec.parent.name}"] = missing
-
-    labelled = stack(totals.withColumn("check", F.lit(label)) for label, totals in checks.items())
-    results = {row["check"]: row.asDict() for row in labelled.collect()}
+        stored = rows.limit(0) if spec in known_new else kept(spec)
+        keys += [KeyCheck(_label(spec, key), key, rows, stored) for key in (spec.key, *zip(spec.unique))]
+        if parent := spec.parent:
+            parents = kept(parent).unionByName(staged[parent]) if parent in staged else kept(parent)
+            links.append(KeyCheck(f"{spec.name} -> {parent.name}", parent.key, rows, parents))
+
+    unmatched = F.count_if(~F.col("is_stored") & ~F.col("has_null")).alias("missing_parents")
+    results = key_census(keys + links).groupBy("check").agg(*census_totals(), unmatched).collect()
+    totals = defaultdict(Counter, {row["check"]: row for row in results})
+
+    findings = [(check, rule) for check in keys for rule in _KEY_RULES] + [(link, "missing_parents") for link in links]
     problems = [
-        f"{label}: {totals[finding]} {finding.replace('_', ' ')}"
-        for label, totals in results.items()
-        for finding in _FINDINGS
-        if totals.get(finding)
+        f"{check.name}: {count} {rule.replace('_', ' ')}" for check, rule in findings if (count := totals[check.name][rule])
     ]
     if problems:
         raise ConstraintViolation("; ".join(problems))
-    return {spec: results[_label(spec, spec.key)]["candidate_rows"] for spec in staged}
+    return {spec: totals[_label(spec, spec.key)]["candidate_rows"] for spec in staged}
 
 
 def _label(spec: TableSpec, key: tuple[str, ...]) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql.types import BinaryType, DateType
 
 from tunetrail.plans.estimates import estimate_trailing_reach, merge_sketches, sketch_days
 from tunetrail.schemas import BIGINT, PLAYS, TableSpec, record
+from tunetrail.sources.tables import RunningSummary
 from tunetrail.sources.warehouse import Warehouse
 
 DAILY_REACH = TableSpec(
@@ -21,9 +22,8 @@ def update_daily_reach(warehouse: Warehouse) -> DataFrame:
 
     Earlier plays are not read again, not even when new ones fall on a date that has a summary.
     """
-    plays, summaries = warehouse.table(PLAYS), warehouse.table(DAILY_REACH)
-    fresh = sketch_days(plays.read(first_load=summaries.next_load()))
-    summaries.replace(merge_sketches(summaries.read().unionByName(fresh)), number=plays.next_load() - 1)
+    summaries = RunningSummary(warehouse.table(DAILY_REACH), merge_sketches, max_loads=1)
+    summaries.follow(warehouse.table(PLAYS), sketch_days)
     return summaries.read()
 
 

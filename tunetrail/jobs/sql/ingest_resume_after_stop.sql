@@ -1,20 +1,15 @@
--- uses: added_songs, catalog_entries
-WITH artists_after AS (
-    SELECT artist_id FROM artist_data UNION SELECT artist_id FROM added_songs WHERE artist_id IS NOT NULL
-), genres_after AS (
-    SELECT artist_id, genre FROM genres
-    UNION
-    SELECT artist_id, unnest(list_distinct(listed))
-    FROM catalog_entries SEMI JOIN artists_after USING (artist_id)
-    WHERE recency = 1 AND artist_id <> ''
-        AND artist_id IN (SELECT artist_id FROM usable_items SEMI JOIN loaded_items USING (listener_id))
-)
-SELECT *, rows_after AS distinct_keys
+SELECT table_name, rows_before, rows_before + added AS rows_after, keys_before + added AS distinct_keys
 FROM (
-    SELECT 'plays' AS table_name, count(*) AS rows_before,
-        count(*) + (SELECT count(DISTINCT (listener_id, played_at)) FROM loaded_items) AS rows_after
+    SELECT 'plays' AS table_name, count(*) AS rows_before, count(DISTINCT (listener_id, played_at)) AS keys_before,
+        (SELECT count(*) FROM (${ingest_plays})) AS added
     FROM plays
-    UNION ALL SELECT 'song_data', count(*), count(*) + (SELECT count(*) FROM added_songs) FROM song_data
-    UNION ALL SELECT 'artist_data', count(*), (SELECT count(*) FROM artists_after) FROM artist_data
-    UNION ALL SELECT 'genres', count(*), (SELECT count(*) FROM genres_after) FROM genres
+    UNION ALL
+    SELECT 'song_data', count(*), count(DISTINCT track_id), (SELECT count(*) FROM (${ingest_songs}))
+    FROM song_data
+    UNION ALL
+    SELECT 'artist_data', count(*), count(DISTINCT artist_id), (SELECT count(*) FROM (${ingest_artists}))
+    FROM artist_data
+    UNION ALL
+    SELECT 'genres', count(*), count(DISTINCT (artist_id, genre)), (SELECT count(*) FROM (${ingest_genres}))
+    FROM genres
 )

@@ -5,7 +5,7 @@ WITH tokens AS (
     FROM artist_data
 ), merged AS (
     SELECT *, false AS added FROM genres
-    UNION ALL
+    UNION
     SELECT *, true FROM (SELECT * FROM tokens WHERE genre <> '' EXCEPT SELECT * FROM genres)
 )
 SELECT artist_id, coalesce(string_agg(genre, ', ' ORDER BY genre), '') AS artist_genre,

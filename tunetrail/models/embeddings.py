@@ -37,7 +37,7 @@ def context_weights(plays: DataFrame, window: int) -> DataFrame:
     )
 
 
-def learn_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, steps: int = 4) -> DataFrame:
+def learn_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, steps: int = 3) -> DataFrame:
     """Every played track with its ``play_count`` and an ``embedding`` of length 1.
 
     The dot product of two embeddings is their similarity. A track that never shares a session with another

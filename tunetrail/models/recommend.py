@@ -13,25 +13,31 @@ from pyspark.sql import functions as F
 
 from tunetrail.functions.text import non_empty
 from tunetrail.models.holdout import DEFAULT_CUTOFF, split_at
-from tunetrail.operators.joins import absent_from, both_ways, lookup, present_in, stack
+from tunetrail.operators.joins import absent_from, both_ways, lookup, stack
 from tunetrail.operators.ranking import number_rows, top_per_key
 from tunetrail.plans.history import count_plays, count_transitions
 from tunetrail.schemas import PLAYS
 from tunetrail.sources.scratch import materialize
 from tunetrail.sources.warehouse import read_tables
 
-_PAIR = ["listener_id", "track_id"]
+# Inside the model a track is known by its place in the popularity chart, which is smaller to shuffle than
+# its id and breaks ties in favour of the better known track.
+_CHOICE = ["listener_id", "place"]
 
 
-def learn_links(plays: DataFrame, links_per_track: int = 30) -> DataFrame:
+def learn_links(plays: DataFrame, chart: DataFrame, links_per_track: int = 30) -> DataFrame:
     """The model: each track's strongest ``neighbour`` tracks, with the ``chance`` of being played beside it."""
-    moves = count_transitions(plays).where(F.col("track_id") != F.col("next_track_id"))
-    either_order = both_ways(moves, "track_id", "next_track_id").withColumnRenamed("next_track_id", "neighbour")
-    weights = either_order.groupBy("track_id", "neighbour").agg(F.log1p(F.sum("transition_count")).alias("weight"))
-    totals = weights.groupBy("track_id").agg(F.sum("weight").alias("total"))
-    strongest = top_per_key(weights, ["track_id"], [F.desc("weight"), "neighbour"], links_per_track, "place")
-    return strongest.join(totals, "track_id").select(
-        "track_id", "neighbour", (F.col("weight") / F.col("total")).alias("chance")
+    moves = lookup(count_transitions(plays), chart, "track_id")
+    moves = lookup(moves, chart.toDF("next_track_id", "neighbour"), "next_track_id")
+    weights = (
+        both_ways(moves.where(F.col("place") != F.col("neighbour")), "place", "neighbour")
+        .groupBy("place", "neighbour")
+        .agg(F.log1p(F.sum("transition_count")).alias("weight"))
+    )
+    totals = weights.groupBy("place").agg(F.sum("weight").alias("total"))
+    strongest = top_per_key(weights, ["place"], [F.desc("weight"), "neighbour"], links_per_track, "strength")
+    return strongest.join(totals, "place").select(
+        "place", "neighbour", (F.col("weight") / F.col("total")).alias("chance")
     )
 
 
@@ -41,45 +47,43 @@ def recommend(plays: DataFrame, size: int = 10) -> DataFrame:
     A track's ``score`` adds up its links from the listener's tracks, weighted by the log of their play
     counts. Where the links yield too few tracks, the most popular unheard ones follow with negative scores.
     """
-    heard = materialize(count_plays(plays.where(non_empty("track_id")), *_PAIR))
-    reached = lookup(heard, materialize(learn_links(plays)), "track_id")
-    scored = reached.groupBy("listener_id", F.col("neighbour").alias("track_id")).agg(
+    counts = materialize(count_plays(plays.where(non_empty("track_id")), "listener_id", "track_id"))
+    popularity = counts.groupBy("track_id").agg(F.count("*").alias("listeners"))
+    chart = number_rows(popularity, [F.desc("listeners"), "track_id"], "place").select("track_id", "place")
+    heard = materialize(lookup(counts, chart, "track_id").drop("track_id"))
+
+    reached = lookup(heard, materialize(learn_links(plays, chart)), "place")
+    scored = reached.groupBy("listener_id", F.col("neighbour").alias("place")).agg(
         F.round(F.sum(F.log1p("play_count") * F.col("chance")), 9).alias("score")
     )
-    linked = materialize(_best(scored.join(heard, _PAIR, "left_anti"), size))
+    linked = materialize(_best(scored.join(heard, _CHOICE, "left_anti"), size))
 
-    served = linked.where(F.col("rec_rank") == size)
-    wanting = materialize(heard.select("listener_id").distinct().join(served, "listener_id", "left_anti"))
-    taken = present_in(stack([heard, linked]).select(*_PAIR), wanting, "listener_id")
-    return _best(stack([linked, _popular_besides(taken, heard, size)]), size)
+    taken = absent_from(stack([heard, linked]), linked.where(F.col("rec_rank") == size), "listener_id")
+    fillers = _first_free_places(materialize(taken.select(*_CHOICE)), size).withColumn("score", -F.col("place"))
+    chosen = lookup(_best(stack([linked, fillers]), size), chart, "place")
+    return chosen.select("listener_id", "rec_rank", "track_id", "score")
 
 
 def _best(candidates: DataFrame, size: int) -> DataFrame:
-    ranked = top_per_key(candidates, ["listener_id"], [F.desc("score"), "track_id"], size, "rec_rank")
-    return ranked.select("listener_id", "rec_rank", "track_id", "score")
+    return top_per_key(candidates, ["listener_id"], [F.desc("score"), "place"], size, "rec_rank")
 
 
-def _popular_besides(taken: DataFrame, heard: DataFrame, size: int) -> DataFrame:
-    """Candidates that include each listener's ``size`` most popular tracks outside their ``taken`` ones.
+def _first_free_places(taken: DataFrame, size: int) -> DataFrame:
+    """Places that include each listener's first ``size`` outside their ``taken`` ones, even past the chart.
 
-    In the popularity chart these lie in the first ``size`` gaps between the listener's own tracks, so they
-    are found without pairing listeners with the chart, even for a listener who has heard almost everything.
+    These lie in the first ``size`` gaps between the taken places, so they are found without pairing the
+    listeners with the chart, also for a listener who has heard almost everything.
     """
-    popularity = heard.groupBy("track_id").agg(F.count("*").alias("listeners"))
-    chart = number_rows(popularity, [F.desc("listeners"), "track_id"], "place").select("track_id", "place")
-
-    spot = ["listener_id", "place"]
-    occupied = materialize(lookup(taken, chart, "track_id").select(*spot))
-    after_occupied = occupied.select("listener_id", F.explode(F.array(F.lit(1), F.col("place") + 1)).alias("place"))
-    gaps = top_per_key(absent_from(after_occupied.distinct(), occupied, spot), ["listener_id"], ["place"], size, "gap")
+    following = taken.select("listener_id", F.explode(F.array(F.lit(1), F.col("place") + 1)).alias("place"))
+    gaps = top_per_key(following.subtract(taken), ["listener_id"], ["place"], size, "gap")
     nearby = gaps.select("listener_id", F.explode(F.sequence("place", F.col("place") + size - 1)).alias("place"))
-    free = lookup(absent_from(nearby.distinct(), occupied, spot), chart, "place")
-    return free.select(*_PAIR, (-F.col("place")).cast("double").alias("score"))
+    return nearby.subtract(taken)
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Ten unheard tracks per listener, learned before the cutoff, and whether each was ``played_later``."""
     training, held_out = split_at(*read_tables(spark, data_dir, PLAYS), cutoff)
-    later = held_out.select(*_PAIR, F.lit(True).alias("played_later")).distinct()
-    judged = recommend(training).join(later, _PAIR, "left").fillna(False, "played_later")
+    pair = ["listener_id", "track_id"]
+    later = held_out.select(*pair, F.lit(True).alias("played_later")).distinct()
+    judged = recommend(training).join(later, pair, "left").fillna(False, "played_later")
     return judged.select("listener_id", "rec_rank", "track_id", "score", "played_later")

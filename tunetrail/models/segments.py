@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetrail.functions.scores import LABEL_SCALES, LABEL_UNITS
+from tunetrail.functions.scores import LABEL_SCALES, label_mean
 from tunetrail.operators.joins import lookup
 from tunetrail.operators.ranking import number_rows
-from tunetrail.plans.history import scored_tracks
+from tunetrail.plans.history import count_plays, scored_tracks
 from tunetrail.schemas import AUDIO_FEATURES, PLAYS, SONG_DATA
 from tunetrail.sources.scratch import materialize
 from tunetrail.sources.warehouse import read_tables
@@ -22,8 +22,9 @@ _SEEDS = range(5)
 
 def measure_tastes(plays: DataFrame, songs: DataFrame, features: DataFrame) -> DataFrame:
     """Each listener's four mean label scores over their plays with complete features."""
-    return lookup(plays, scored_tracks(songs, features), "track_id").groupBy("listener_id").agg(
-        *((F.avg(f"{scale}_units") / LABEL_UNITS).alias(score) for scale, score in zip(LABEL_SCALES, TASTE))
+    heard = lookup(count_plays(plays, "listener_id", "track_id"), scored_tracks(songs, features), "track_id")
+    return heard.groupBy("listener_id").agg(
+        *(label_mean(f"{scale}_units", "play_count").alias(score) for scale, score in zip(LABEL_SCALES, TASTE))
     )
 
 

@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunetrail.operators.joins import lookup, stack
 
-def key_census(candidates: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
-    """One row per distinct candidate key: ``key`` (its values as text), ``copies``, ``has_null``, ``is_stored``.
 
-    ``stored`` holds each key at most once.
+class KeyCheck(NamedTuple):
+    """Compare the ``key`` columns of ``candidates`` among themselves and with those of ``stored``."""
+
+    name: str
+    key: Sequence[str]
+    candidates: DataFrame
+    stored: DataFrame
+
+
+def key_census(checks: Iterable[KeyCheck]) -> DataFrame:
+    """One row per ``check`` and distinct candidate ``key``, with ``copies``, ``has_null`` and ``is_stored``.
+
+    Keys become arrays of text, so any number of checks share one aggregation and one join.
     """
-    counted = candidates.groupBy(*key).agg(F.count("*").alias("copies"))
-    known = (counted.limit(0) if stored is None else stored).select(*key, F.lit(True).alias("is_stored"))
-    values = F.array(*(F.col(column).cast("string") for column in key))
-    return counted.join(known, list(key), "left").select(
-        values.alias("key"),
-        "copies",
-        F.array_contains(F.array(*map(F.isnull, key)), True).alias("has_null"),
-        F.col("is_stored").isNotNull().alias("is_stored"),
+    candidates, stored = [], []
+    for check in checks:
+        columns = F.lit(check.name).alias("check"), F.array(*(F.col(name).cast("string") for name in check.key)).alias("key")
+        candidates.append(check.candidates.select(*columns))
+        stored.append(check.stored.select(*columns))
+
+    counted = stack(candidates).groupBy("check", "key").agg(F.count("*").alias("copies"))
+    matched = lookup(counted, stack(stored).withColumn("found", F.lit(True)), ["check", "key"], "left")
+    return matched.distinct().select(
+        "check", "key", "copies", F.exists("key", F.isnull).alias("has_null"), F.isnotnull("found").alias("is_stored")
     )
 
 

@@ -8,31 +8,59 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+_SALT = "_salt"
+_SALTS_PER_PARTITION = 4
 
+# A value is hot if it has this share of the rows, judged by enough of them in a sample.
+_HOT_SHARE = 0.01
+_SAMPLE_FRACTION = 0.02
+_MIN_SAMPLED = 10
 
-def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join for rows in which a key may be hot.
 
-    Spark broadcasts a side that it finds to be small. Beyond that size, adaptive execution splits an
-    oversized partition across tasks, but only in a join that has both of its shuffles to itself. It gives
-    up when an aggregation before or after the join shares the partitioning. Joining on the key's hash as
-    well gives the join a partitioning of its own, without changing its result.
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The at most 100 values that each hold 1% of the rows or more.
+
+    They only decide how a join is divided into tasks, never its result, so a sample is enough to find them.
+    """
+    counts = rows.sample(_SAMPLE_FRACTION, seed=0).rollup(column).agg(F.count("*"), F.grouping(column))
+    top = counts.toDF("value", "rows", "is_total").orderBy(F.desc("rows")).take(round(1 / _HOT_SHARE) + 1)
+    return [row.value for row in top if not row.is_total and row.rows >= max(_HOT_SHARE * top[0].rows, _MIN_SAMPLED)]
+
+
+def lookup(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", hot: Sequence = ()
+) -> DataFrame:
+    """An inner or left equi-join for ``rows`` in which a key may be hot.
+
+    Spark broadcasts a side that it finds to be small. Beyond that size the join is shuffled on the key and
+    a salt. Rows with one of the ``hot`` values of the first key column get one of many salts, and their
+    partners are repeated for each. All other keys are salted with their own hash, which changes no match
+    but gives the join shuffles of its own: only then will adaptive execution split an oversized partition,
+    as it gives up when an aggregation before or after the join shares the partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), other.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    own_types, other_types = dict(rows.dtypes), dict(other.dtypes)
+    if any(own_types[key] != other_types[key] for key in keys):
+        raise TypeError(f"the key {keys} must have the same types on both sides, or its hashes would differ")
+    own_salt = other_salts = F.xxhash64(*keys)
+    if hot:
+        count = _SALTS_PER_PARTITION * _partitions(rows)
+        is_hot = F.col(keys[0]).isin(*hot)
+        scattered = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
+        other_salts = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(count - 1))).otherwise(F.array(own_salt)))
+        own_salt = F.when(is_hot | F.isnull(keys[0]), scattered).otherwise(own_salt)
+    salted = rows.withColumn(_SALT, own_salt)
+    return salted.join(other.withColumn(_SALT, other_salts), [_SALT, *keys], how).drop(_SALT)
 
 
 def absent_from(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``. A null key occurs nowhere."""
-    return lookup(rows, other, on, "left_anti").select(*rows.columns)
+    """The rows whose key does not occur in ``other``, key columns first. A null key occurs nowhere."""
+    return lookup(rows, other, on, "left_anti")
 
 
 def present_in(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return lookup(rows, other, on, "left_semi").select(*rows.columns)
+    """The rows whose key occurs in ``other``, key columns first."""
+    return lookup(rows, other, on, "left_semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,4 +81,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input and would merge these partitions if their number were
     left open.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_partitions(rows), *keys)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from tunetrail.operators.graphs import spread_labels
 from tunetrail.operators.joins import both_ways, lookup
 from tunetrail.operators.ranking import top_per_key
 from tunetrail.operators.similarity import similar_sets
-from tunetrail.plans.history import song_artists, timed
+from tunetrail.plans.history import hot_tracks, song_artists, timed
 from tunetrail.schemas import GENRES, PLAYS, RECENT_PLAYS, SONG_DATA
 from tunetrail.sources.scratch import materialize
 from tunetrail.sources.warehouse import read_tables
@@ -20,7 +20,7 @@ from tunetrail.sources.warehouse import read_tables
 
 def match_audiences(plays: DataFrame, songs: DataFrame, size: int = 10, min_shared: int = 2) -> DataFrame:
     """Each artist's closest artists by the exact Jaccard similarity of their sets of listeners."""
-    heard = lookup(plays.select("listener_id", "track_id"), song_artists(songs), "track_id")
+    heard = lookup(plays.select("listener_id", "track_id").distinct(), song_artists(songs), "track_id")
     audiences = materialize(heard.select("listener_id", "artist_id").distinct())
     pairs = pair_counts(audiences, ["listener_id"], "artist_id", min_shared)
     neighbours = both_ways(pairs, "a", "b").select(
@@ -36,7 +36,7 @@ def match_audiences(plays: DataFrame, songs: DataFrame, size: int = 10, min_shar
 def pair_genres(genres: DataFrame) -> DataFrame:
     """The pairs of genres that share artists, with their ``lift`` over what chance would give."""
     all_artists = genres.select(F.countDistinct("artist_id").cast("double")).scalar()
-    return pair_counts(genres, ["artist_id"], "genre").select(
+    return pair_counts(genres.distinct(), ["artist_id"], "genre").select(
         F.least("a", "b").alias("genre_a"),
         F.greatest("a", "b").alias("genre_b"),
         F.col("shared").alias("artist_count"),
@@ -47,8 +47,9 @@ def pair_genres(genres: DataFrame) -> DataFrame:
 def mine_artist_sets(plays: DataFrame, songs: DataFrame, min_baskets: int = 20) -> DataFrame:
     """Pairs and triples of artists in at least ``min_baskets`` baskets, a basket being a listener's UTC day."""
     basket = ["listener_id", "play_date"]
-    dated = timed(plays).select("listener_id", "track_id", utc_date("played_instant").alias("play_date"))
-    members = materialize(lookup(dated, song_artists(songs), "track_id").select(*basket, "artist_id").distinct())
+    dated = timed(plays).withColumn("play_date", utc_date("played_instant"))
+    heard = lookup(dated, song_artists(songs), "track_id", hot=hot_tracks(plays))
+    members = materialize(heard.select(*basket, "artist_id").distinct())
     all_baskets = members.select(F.countDistinct(*basket)).scalar()
     return frequent_sets(members, basket, "artist_id", min_baskets).select(
         F.get("items", 0).alias("artist_a"),

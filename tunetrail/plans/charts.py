@@ -13,7 +13,7 @@ from tunetrail.functions.text import LIST_SEPARATOR, empty_to_null, non_empty, r
 from tunetrail.functions.times import utc_month, utc_week
 from tunetrail.operators.joins import lookup
 from tunetrail.operators.ranking import top_per_key
-from tunetrail.plans.history import count_plays, scored_tracks, timed
+from tunetrail.plans.history import count_plays, hot_tracks, scored_tracks, timed
 from tunetrail.schemas import ARTIST_DATA, AUDIO_FEATURES, GENRES, PLAYS, SONG_DATA
 from tunetrail.sources.scratch import materialize
 from tunetrail.sources.warehouse import read_tables
@@ -35,7 +35,7 @@ def chart_recordings(plays: DataFrame, songs: DataFrame, size: int = 100) -> Dat
     chart = materialize(top_per_key(weekly, ["week_start"], [F.desc("play_count"), "isrc"], size, "chart_rank"))
 
     charted = materialize(lookup(recordings, chart.select(*entry), "isrc").select(*entry, "track_id"))
-    audiences = lookup(dated, charted, ["week_start", "track_id"]).groupBy(*entry).agg(
+    audiences = lookup(dated, charted, ["track_id", "week_start"], hot=hot_tracks(plays)).groupBy(*entry).agg(
         F.countDistinct("listener_id").alias("listener_count")
     )
 

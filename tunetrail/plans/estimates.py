@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunetrail.functions.text import non_empty
 from tunetrail.functions.times import utc_date, utc_month
 from tunetrail.operators.joins import lookup
-from tunetrail.plans.history import count_plays, song_artists, timed
+from tunetrail.plans.history import count_plays, hot_tracks, song_artists, timed
 from tunetrail.schemas import GENRES, PLAYS, SONG_DATA
 from tunetrail.sources.warehouse import read_tables
 
@@ -35,8 +35,9 @@ def _merge(sketches: str) -> Column:
 
 def estimate_monthly_reach(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Each artist's exact plays and estimated distinct listeners per UTC month."""
-    dated = timed(plays).select("listener_id", "track_id", utc_month("played_instant").alias("month_start"))
-    return lookup(dated, song_artists(songs), "track_id").groupBy("artist_id", "month_start").agg(
+    dated = timed(plays).withColumn("month_start", utc_month("played_instant"))
+    heard = lookup(dated, song_artists(songs), "track_id", hot=hot_tracks(plays))
+    return heard.groupBy("artist_id", "month_start").agg(
         F.count("*").alias("play_count"),
         F.theta_sketch_estimate(_sketch("listener_id")).alias("approx_listeners"),
     )
@@ -106,7 +107,8 @@ def find_heavy_tracks(plays: DataFrame, min_share: float = 0.002) -> DataFrame:
     partial = plays.where(non_empty("track_id")).groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("plays"), F.expr(f"approx_top_k_accumulate(track_id, {counters})").alias("sketch")
     )
-    merged = partial.agg(
+    # A constant key, unlike no key, gives no row for an empty table, where there is no sketch to merge.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("plays").alias("total_plays"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")).alias("track_id", "approx_plays")

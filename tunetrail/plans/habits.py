@@ -13,7 +13,7 @@ from tunetrail.functions.text import non_empty
 from tunetrail.functions.times import utc_date, utc_hour, utc_month, utc_week, weekday_of
 from tunetrail.operators.joins import lookup, stack
 from tunetrail.operators.ranking import top_per_key
-from tunetrail.plans.history import count_plays, scored_tracks, song_artists, song_facts, timed
+from tunetrail.plans.history import count_plays, hot_tracks, scored_tracks, song_artists, song_facts, timed
 from tunetrail.schemas import ARTIST_DATA, AUDIO_FEATURES, PLAYS, SONG_DATA
 from tunetrail.sources.warehouse import read_tables
 
@@ -42,8 +42,9 @@ def map_local_hours(plays: DataFrame, songs: DataFrame, zone: str = "Europe/Berl
 
 def follow_mood(plays: DataFrame, songs: DataFrame, features: DataFrame, days: int = 7) -> DataFrame:
     """For each listener and UTC date with scored plays, the mean scores of the trailing ``days`` dates."""
-    dated = timed(plays).select("listener_id", "track_id", utc_date("played_instant").alias("play_date"))
-    daily = lookup(dated, scored_tracks(songs, features), "track_id").groupBy("listener_id", "play_date").agg(
+    dated = timed(plays).withColumn("play_date", utc_date("played_instant"))
+    scored = lookup(dated, scored_tracks(songs, features), "track_id", hot=hot_tracks(plays))
+    daily = scored.groupBy("listener_id", "play_date").agg(
         F.count("*").alias("day_entries"),
         F.sum("danceability_units").alias("danceability"),
         F.sum("brightness_units").alias("brightness"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tunetrail.functions.scores import LABEL_SCALES, has_complete_features, label_units, male_units
 from tunetrail.functions.text import empty_to_null, non_empty
-from tunetrail.functions.times import is_readable, micros, micros_between
-from tunetrail.operators.joins import lookup
+from tunetrail.functions.times import instant_of, micros, micros_between
+from tunetrail.operators.joins import hot_values, lookup
 from tunetrail.operators.sequences import with_successors
 
 # The longest pause between two plays of one listening session.
@@ -20,8 +20,9 @@ SESSION_GAP = timedelta(minutes=30)
 
 def timed(plays: DataFrame) -> DataFrame:
     """The rows with a readable ``played_at``, with its instant as ``played_instant``."""
-    text = F.col("played_at")
-    return plays.where(is_readable(text)).withColumn("played_instant", text.try_cast("timestamp_ltz"))
+    # A filter on a plain column would be pushed below it and parse every text a second time.
+    parsed_once = F.explode(F.array(instant_of(F.col("played_at"))))
+    return plays.withColumn("played_instant", parsed_once).where(F.isnotnull("played_instant"))
 
 
 def count_plays(plays: DataFrame, *keys: Column | str) -> DataFrame:
@@ -29,6 +30,21 @@ def count_plays(plays: DataFrame, *keys: Column | str) -> DataFrame:
     return plays.groupBy(*keys).agg(F.count("*").alias("play_count"))
 
 
+def count_plays_in_cycle(plays: DataFrame, position: str, length: int) -> DataFrame:
+    """The ``play_count`` per track and ``position`` in a short cycle, such as the 24 hours of the day.
+
+    Each track crosses the shuffle as one row of counters and stays partitioned for the join that follows.
+    """
+    counters = ", ".join(f"count_if({position} = {n})" for n in range(length))
+    tracks = plays.groupBy("track_id").agg(F.expr(f"array({counters})").alias("counts"))
+    return tracks.select("track_id", F.posexplode("counts").alias(position, "play_count")).where("play_count > 0")
+
+
+def hot_tracks(plays: DataFrame) -> list[str]:
+    """The tracks to salt in a join of single plays, which cannot be counted first."""
+    return hot_values(plays, "track_id")
+
+
 def song_facts(songs: DataFrame) -> DataFrame:
     """Each track's ``artist_id``, null if it has none, and ``duration_sec``, 0 if unknown."""
     return songs.select(
@@ -70,13 +86,9 @@ def same_session(earlier: Column | str, later: Column | str, max_gap: timedelta
 def count_transitions(plays: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
     """For timed plays: the ``transition_count`` from each ``track_id`` to each ``next_track_id``.
 
-    A play without a track keeps its place in the order, so its neighbours are not adjacent.
+    A play without a track keeps its place in the order, so either id may be null or empty.
     """
-    adjacent = in_listening_order(plays).where(
-        same_session("played_instant", "next_1.played_instant", max_gap)
-        & non_empty("track_id")
-        & non_empty("next_1.track_id")
-    )
+    adjacent = in_listening_order(plays).where(same_session("played_instant", "next_1.played_instant", max_gap))
     return adjacent.groupBy("track_id", F.col("next_1.track_id").alias("next_track_id")).agg(
         F.count("*").alias("transition_count")
     )

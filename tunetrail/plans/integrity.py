@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetrail.functions.text import non_empty
-from tunetrail.operators.constraints import broken_rules, census_totals, key_census, orphans
+from tunetrail.operators.constraints import KeyCheck, broken_rules, census_totals, key_census, orphans
 from tunetrail.operators.graphs import component_roots
 from tunetrail.operators.joins import lookup, stack
 from tunetrail.plans.lookups import NOT_FOUND, OK, THROTTLED, response_document
@@ -71,10 +71,8 @@ def candidate_keys(read: Reader) -> dict[TableSpec, DataFrame]:
 
 def census_candidates(read: Reader) -> DataFrame:
     """The key census of every table's candidates against its stored keys, with the ``table_name``."""
-    return stack(
-        key_census(keys, keys.columns, read(spec)).withColumn("table_name", F.lit(spec.name))
-        for spec, keys in candidate_keys(read).items()
-    )
+    checks = (KeyCheck(spec.name, keys.columns, keys, read(spec)) for spec, keys in candidate_keys(read).items())
+    return key_census(checks).withColumnRenamed("check", "table_name")
 
 
 def list_violations(census: DataFrame) -> DataFrame:

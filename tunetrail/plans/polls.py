@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunetrail.functions.text import non_empty
 from tunetrail.functions.times import DAY, instant_of, micros, whole_units_between
 from tunetrail.functions.tracks import track_columns
-from tunetrail.operators.joins import absent_from, lookup, stack
+from tunetrail.operators.joins import absent_from, hot_values, lookup, stack
 from tunetrail.operators.ranking import top_per_key
 from tunetrail.operators.sequences import with_earlier_max
 from tunetrail.plans.history import timed
@@ -68,6 +68,11 @@ def listener_marks(plays: DataFrame) -> DataFrame:
     return timed(plays).groupBy("listener_id").agg(F.max("played_instant").alias("mark_instant"))
 
 
+def per_listener(rows: DataFrame, facts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add each listener's ``facts``, if any, to rows made from ``pages``, salting the busiest listeners."""
+    return lookup(rows, facts, "listener_id", "left", hot=hot_values(pages, "listener_id"))
+
+
 def past_mark(instant: str = "played_instant") -> Column:
     """Whether an instant is new: strictly later than ``mark_instant``, if there is a mark."""
     return F.col("mark_instant").isNull() | (F.col(instant) > F.col("mark_instant"))
@@ -123,8 +128,10 @@ def find_late_plays(pages: DataFrame, plays: DataFrame) -> DataFrame:
         .groupBy("listener_id", "played_at", "played_instant", "track_id")
         .agg(F.min("polled_at").alias("first_polled_at"))
     )
-    behind = lookup(polled, listener_marks(plays), "listener_id").where(~past_mark())
-    return absent_from(behind, plays, PLAYS.key).select(
+    behind = per_listener(polled, listener_marks(plays), pages).where(~past_mark())
+    # Polls reach back only a few days, so most of the history need not take part in the join.
+    recent = plays.where(F.col("played_at") >= polled.select(F.min("played_at")).scalar())
+    return absent_from(behind, recent, PLAYS.key).select(
         "listener_id",
         "played_at",
         "track_id",
@@ -139,7 +146,7 @@ def select_recent_plays(pages: DataFrame, lookback: timedelta = LOOKBACK, size:
     bounds = last_polls.withColumn("after", F.timestamp_micros(F.unix_micros("until") - micros(lookback)))
     plays = polled_plays(pages).select("listener_id", "played_at", "played_instant", "track_id").distinct()
     instant = F.col("played_instant")
-    recent = lookup(plays, bounds, "listener_id").where((instant > F.col("after")) & (instant <= F.col("until")))
+    recent = per_listener(plays, bounds, pages).where((instant > F.col("after")) & (instant <= F.col("until")))
     ranked = top_per_key(recent, ["listener_id"], [instant.desc(), "played_at", "track_id"], size, "recency_rank")
     return ranked.select(
         "listener_id", "recency_rank", "played_at", "track_id", F.unix_millis("after").alias("after_ms")
@@ -166,7 +173,7 @@ def measure_polls(pages: DataFrame, plays: DataFrame, page_size: int = PAGE_SIZE
     earliest = F.array_min("instants")
     fresh = F.filter("instants", lambda instant: known.isNull() | (instant > known))
     has_gap = (F.col("item_count") >= page_size) & (earliest > known)
-    return lookup(polls, listener_marks(plays), "listener_id", "left").select(
+    return per_listener(polls, listener_marks(plays), pages).select(
         "poll_id",
         "listener_id",
         "item_count",

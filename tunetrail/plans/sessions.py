@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetrail.functions.text import non_empty
 from tunetrail.functions.times import micros, micros_between, period_of
 from tunetrail.operators.graphs import page_rank
 from tunetrail.operators.joins import lookup
@@ -15,6 +16,7 @@ from tunetrail.operators.sequences import number_sessions, time_slots
 from tunetrail.plans.history import (
     SESSION_GAP,
     count_transitions,
+    hot_tracks,
     in_listening_order,
     song_artists,
     song_facts,
@@ -26,11 +28,10 @@ from tunetrail.sources.warehouse import read_tables
 
 def cut_sessions(plays: DataFrame, songs: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each listener's sessions, which end at pauses longer than ``max_gap``, numbered in time order."""
-    plays = timed(plays)
-    slots = time_slots(plays, "listener_id", "played_instant", max_gap)
+    slots = time_slots(timed(plays), "listener_id", "played_instant", max_gap)
     sessions = number_sessions(slots, "listener_id", max_gap).select("listener_id", "slot", "session_no")
 
-    heard = lookup(plays, song_facts(songs), "track_id", "left")
+    heard = lookup(timed(plays), song_facts(songs), "track_id", "left", hot=hot_tracks(plays))
     placed = lookup(heard.withColumn("slot", period_of("played_instant", max_gap)), sessions, ["listener_id", "slot"])
     return placed.groupBy("listener_id", "session_no").agg(
         F.min("played_instant").alias("started_at"),
@@ -46,12 +47,11 @@ def estimate_skips(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
     Only plays that have a next play and a known duration are judged.
     """
-    followed = in_listening_order(timed(plays), carry=()).dropna(subset="next_1").select(
-        "track_id", micros_between("played_instant", "next_1.played_instant").alias("heard")
-    )
+    followed = in_listening_order(timed(plays), carry=()).dropna(subset="next_1")
+    followed = followed.withColumn("heard", micros_between("played_instant", "next_1.played_instant"))
     half = F.col("duration_sec").cast("long") * micros(timedelta(seconds=0.5))
     lengths = songs.where(F.col("duration_sec") > 0).select("track_id", half.alias("half"))
-    tracks = lookup(followed, lengths, "track_id").groupBy("track_id").agg(
+    tracks = lookup(followed, lengths, "track_id", hot=hot_tracks(plays)).groupBy("track_id").agg(
         F.count("*").alias("judged_plays"), F.count_if(F.col("heard") < F.col("half")).alias("skipped_plays")
     )
     return tracks.withColumn("skip_rate", F.col("skipped_plays") / F.col("judged_plays"))
@@ -59,7 +59,7 @@ def estimate_skips(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def rank_successors(plays: DataFrame, size: int = 3) -> DataFrame:
     """The tracks that most often follow each track within a session, with their share of its transitions."""
-    transitions = count_transitions(timed(plays))
+    transitions = count_transitions(timed(plays)).where(non_empty("track_id") & non_empty("next_track_id"))
     totals = transitions.groupBy("track_id").agg(F.sum("transition_count").alias("total"))
     top = top_per_key(transitions, ["track_id"], [F.desc("transition_count"), "next_track_id"], size, "next_rank")
     return top.join(totals, "track_id").select(

@@ -7,7 +7,7 @@ WITH RECURSIVE listed AS (
     FROM listed AS a JOIN listed AS b USING (poll_id, item_pos)
     WHERE a.artist_id NOT IN ('', b.artist_id) AND b.artist_id <> ''
 ), holdings AS (
-    SELECT 0 AS wave, artist_id, genre, 0 AS round_no, NULL::BIGINT AS votes FROM genres
+    SELECT DISTINCT 0 AS wave, artist_id, genre, 0 AS round_no, NULL::BIGINT AS votes FROM genres
     UNION ALL
     SELECT * FROM (
         SELECT wave + 1 AS wave, artist_id, genre, round_no, votes FROM holdings

@@ -149,6 +149,8 @@ FEATURE_RESPONSES = TableSpec(
     key=("response_id",),
 )
 
+LANDED_TABLES = (RECENT_PLAYS, ARTIST_CATALOG, RECORDING_RESPONSES, FEATURE_RESPONSES)
+
 # The parts of the response bodies that the jobs read.
 
 _CLASSIFIER = record(value=TEXT, probability=DOUBLE)

@@ -35,9 +35,13 @@ class Load(NamedTuple):
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows with exactly the table's columns and types. Omitted columns become null."""
-    omitted = {name: F.lit(None) for name in spec.columns if name not in rows.columns}
-    declared = [F.col(field.name).cast(field.dataType) for field in spec.schema]
-    return rows.withColumns(omitted).select(*declared)
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in spec.schema
+        )
+    )
 
 
 def staging_folder(spark: SparkSession, root: str) -> AbstractContextManager[str]:
@@ -79,6 +83,11 @@ class Table:
         """Make ``rows``, which may be computed from this table, its whole content."""
         self._write(rows, number, rewrite=True)
 
+    def compact(self) -> None:
+        """Rewrite the table as one load, for when many small ones have made it slow to read."""
+        if len(self.loads()) > 1:
+            self.replace(self.read())
+
     def stage(self, rows: DataFrame, folder: str) -> str:
         """Write rows where no reader of the table sees them, and return their path."""
         path = f"{folder}/{self.spec.name}"
@@ -128,7 +137,7 @@ class Table:
 class RunningSummary:
     """A summary kept as a table of partial results, so that an update costs only as much as its input.
 
-    ``combine`` reduces any union of partial results, its own output included, to one row per key.
+    A partial result has one row per key, and ``combine`` reduces any union of them to one again.
     """
 
     table: Table
@@ -143,5 +152,13 @@ class RunningSummary:
             parts = self.table.read().unionByName(conform(partial, self.table.spec))
             self.table.replace(self.combine(parts), number)
 
+    def follow(self, source: Table, summarize: Callable[[DataFrame], DataFrame]) -> None:
+        """Catch up with a table, reading only its new loads. After a rewrite the summary starts afresh."""
+        loads, covered = source.loads(), self.table.next_load()
+        if loads and loads[-1].number >= covered:
+            write = self.table.replace if loads[0].number >= covered else self.add
+            write(summarize(source.read(first_load=covered)), loads[-1].number)
+
     def read(self) -> DataFrame:
-        return self.combine(self.table.read())
+        rows = self.table.read()
+        return self.combine(rows) if len(self.table.loads()) > 1 else rows

@@ -34,6 +34,10 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec, self.origin)
 
+    def own_table(self, spec: TableSpec) -> Table:
+        """A table that a branch does not inherit, because its loads belong to a stream's checkpoint."""
+        return Table(self.spark, self.root, spec)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table, which must exist."""
         table = self.table(spec)

@@ -36,8 +36,8 @@ PAIRED_LOOKUPS = TableSpec(
 
 def update_pairs(warehouse: Warehouse, responses: DataFrame, number: int, folder: str) -> None:
     """Record the routed responses of micro-batch ``number`` and pair again the ISRCs that they affect."""
-    recordings = RunningSummary(warehouse.table(RECORDING_ANSWERS), partial(deciding, key="isrc"))
-    features = RunningSummary(warehouse.table(FEATURE_ANSWERS), partial(deciding, key="mbid"))
+    recordings = RunningSummary(warehouse.own_table(RECORDING_ANSWERS), partial(deciding, key="isrc"))
+    features = RunningSummary(warehouse.own_table(FEATURE_ANSWERS), partial(deciding, key="mbid"))
     of_recordings = F.col("service") == RECORDING_ANSWERS.name
     run_together(
         warehouse.spark,

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunetrail.jobs.ingest import LOAD_ORDER, load_changes, stored_marks
 from tunetrail.jobs.publishing import publish_checked
-from tunetrail.operators.joins import absent_from, lookup
+from tunetrail.operators.joins import lookup
 from tunetrail.operators.sequences import with_earlier_max
 from tunetrail.plans.ingest import QUARANTINE, item_status, loaded_items, marked_items
 from tunetrail.plans.polls import past_mark
@@ -33,18 +33,20 @@ STREAMED_PLAYS = TableSpec(
 )
 
 
-def summarize_pages(items: DataFrame) -> DataFrame:
-    """Per page of marked items: its ``latest`` usable instant, and the latest whose text is ``repeated``."""
+def summarize_pages(items: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per page of marked items: its ``latest`` usable instant, and the latest whose text is ``repeated``.
+
+    A page that has ``failed_before`` must fail again. Once later pages have moved the mark past its repeated
+    time it would pass, and a replay or a late copy would load plays that the first run did not.
+    """
     page = ["listener_id", *PAGE_ORDER, "mark_instant"]
-    texts = items.where(F.col("unusable").isNull()).groupBy(*page, "played_at", "played_instant")
-    return (
-        texts.agg((F.min("item_pos") < F.max("item_pos")).alias("repeats"))
-        .groupBy(*page)
-        .agg(
-            F.max("played_instant").alias("latest"),
-            F.max(F.when(F.col("repeats"), F.col("played_instant"))).alias("repeated"),
-        )
+    texts = items.where(F.isnull("unusable")).groupBy(*page, "played_at", "played_instant")
+    pages = texts.agg((F.min("item_pos") < F.max("item_pos")).alias("repeats")).groupBy(*page).agg(
+        F.max("played_instant").alias("latest"),
+        F.max(F.when(F.col("repeats"), F.col("played_instant"))).alias("repeated"),
     )
+    failed = quarantine.where(F.col("reason") == PAGE_FAILED).select("poll_id", F.lit(True).alias("failed_before"))
+    return pages.join(failed.distinct(), "poll_id", "left")
 
 
 def settle_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -54,7 +56,7 @@ def settle_pages(pages: DataFrame, folder: str) -> DataFrame:
     from the pages that pass in any case, marks are raised until no further page would raise one. Marks only
     rise, so this ends where loading the pages one by one would, and as a rule after a single pass.
     """
-    passes = F.col("repeated").isNull() | ~past_mark("repeated")
+    passes = F.isnull("failed_before") & (F.isnull("repeated") | ~past_mark("repeated"))
     while True:
         counted = pages.withColumn("reach", F.when(passes, F.col("latest")))
         raised = with_earlier_max(counted, "listener_id", PAGE_ORDER, "reach", "reached")
@@ -65,20 +67,15 @@ def settle_pages(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def ingest_pages(landing: Landing, warehouse: Warehouse, pages: DataFrame, number: int, folder: str) -> None:
-    """Load micro-batch ``number``. Repeating it, also after a stop between two writes, doubles nothing.
-
-    A page that has failed is never tried again: once later pages have moved the mark past its repeated
-    time it would pass, and a replay would load plays that the first run did not.
-    """
-    failed_before = warehouse.table(QUARANTINE).read().where(F.col("reason") == PAGE_FAILED)
-    items = materialize(marked_items(absent_from(pages, failed_before, "poll_id"), stored_marks(warehouse)), folder)
-    settled = settle_pages(summarize_pages(items), folder)
+    """Load micro-batch ``number``. Repeating it, also after a stop between two writes, doubles nothing."""
+    items = materialize(marked_items(pages, stored_marks(warehouse)), folder)
+    settled = settle_pages(summarize_pages(items, warehouse.table(QUARANTINE).read()), folder)
     judged = lookup(items.drop("mark_instant"), settled, "poll_id", "left")
     screened = judged.withColumn("status", item_status(F.when(~F.col("passes"), PAGE_FAILED)))
 
     order = (*PAGE_ORDER, "played_instant", "item_pos")
     changes = load_changes(warehouse, screened, landing.read(ARTIST_CATALOG), folder, "poll_id", order)
-    warehouse.table(STREAMED_PLAYS).append(loaded_items(screened).select(*STREAMED_PLAYS.columns).distinct(), number)
+    warehouse.own_table(STREAMED_PLAYS).append(loaded_items(screened).select(*STREAMED_PLAYS.columns).distinct(), number)
     publish_checked(warehouse, changes, known_new=[PLAYS])
 
 
@@ -97,4 +94,4 @@ def stream_ingest_polls(spark: SparkSession, data_dir: str, parts: int = 2) -> D
         RECENT_PLAYS: in_time_order(source.read(RECENT_PLAYS), "polled_at", parts),
     }
     replay(spark, deliveries, lambda landing: start_ingest(landing, warehouse))
-    return warehouse.table(STREAMED_PLAYS).read()
+    return warehouse.own_table(STREAMED_PLAYS).read()

@@ -23,7 +23,7 @@ class KeyedResult:
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.spec = spec
         changes = replace(spec, schema=StructType(spec.schema.fields + _CHANGE.fields))
-        self._changes = RunningSummary(warehouse.table(changes), self._current)
+        self._changes = RunningSummary(warehouse.own_table(changes), self._current)
 
     def has_batch(self, number: int) -> bool:
         return number < self._changes.table.next_load()

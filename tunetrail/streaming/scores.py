@@ -15,7 +15,8 @@ from pyspark.sql.types import DecimalType
 
 from tunetrail.functions.times import shift_hour
 from tunetrail.operators.joins import stack
-from tunetrail.plans.reports import HOUR_OFFSET, SCORE_TOTALS, count_by_hour, mean_scores, total_scores
+from tunetrail.plans.history import scored_tracks
+from tunetrail.plans.reports import HOUR_OFFSET, SCORE_TOTALS, mean_scores, plays_by_hour, score_totals
 from tunetrail.schemas import AUDIO_FEATURES, BIGINT, DOUBLE, INT, PLAYS, SONG_DATA, TableSpec, record
 from tunetrail.sources.landing import Landing
 from tunetrail.sources.warehouse import Warehouse
@@ -40,9 +41,10 @@ HOURLY_SCORES = TableSpec(
 
 def update_scores(warehouse: Warehouse, plays: DataFrame, number: int, folder: str) -> None:
     """Add micro-batch ``number`` to the totals, unless they include it already, and store the new scores."""
-    table = warehouse.table(HOURLY_SCORES)
-    fresh = total_scores(count_by_hour(plays), warehouse.read(SONG_DATA), warehouse.read(AUDIO_FEATURES), ["hour"])
-    parts = stack([table.read(), fresh.withColumn("hour_of_day", shift_hour(F.col("hour"), HOUR_OFFSET))])
+    table = warehouse.own_table(HOURLY_SCORES)
+    heard = plays_by_hour(plays, scored_tracks(warehouse.read(SONG_DATA), warehouse.read(AUDIO_FEATURES)))
+    fresh = heard.groupBy(shift_hour(F.col("hour"), HOUR_OFFSET).alias("hour_of_day")).agg(*score_totals())
+    parts = stack([table.read(), fresh])
     totals = parts.groupBy("hour_of_day").agg(*(F.sum(name).alias(name) for name in SCORE_TOTALS))
     table.replace(totals.withColumns(mean_scores()), number)
 
@@ -56,4 +58,4 @@ def start_scores(landing: Landing, warehouse: Warehouse, interval: str | None =
 def stream_hourly_scores(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Replay the plays out of order and return the scores, which equal those of the hourly profile."""
     warehouse = replay_unordered(spark, data_dir, [PLAYS], start_scores, parts)
-    return warehouse.table(HOURLY_SCORES).read().select("hour_of_day", *mean_scores(), "entries")
+    return warehouse.own_table(HOURLY_SCORES).read().select("hour_of_day", *mean_scores(), "entries")

@@ -49,7 +49,7 @@ def _windows_of_pane() -> Column:
 
 def update_trends(warehouse: Warehouse, plays: DataFrame, number: int, folder: str) -> None:
     """Add micro-batch ``number`` to the pane counts, once, and rank again the windows that it touches."""
-    panes, chart = RunningSummary(warehouse.table(ARTIST_PANES), _add_up), warehouse.table(TRENDING_ARTISTS)
+    panes, chart = RunningSummary(warehouse.own_table(ARTIST_PANES), _add_up), warehouse.own_table(TRENDING_ARTISTS)
     counts = count_plays(timed(plays), period_of("played_instant", PANE).alias("pane"), "track_id")
     panes.add(_add_up(counts.join(song_artists(warehouse.read(SONG_DATA)), "track_id")), number)
 
@@ -71,4 +71,4 @@ def start_trends(landing: Landing, warehouse: Warehouse, interval: str | None =
 
 def stream_trending_artists(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Replay the plays out of order and return the ten most played artists of every window."""
-    return replay_unordered(spark, data_dir, [PLAYS], start_trends, parts).table(TRENDING_ARTISTS).read()
+    return replay_unordered(spark, data_dir, [PLAYS], start_trends, parts).own_table(TRENDING_ARTISTS).read()
