@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these settings. Adaptive execution is what splits the hot keys of joins.
+# Results do not depend on these settings. Adaptive execution splits the hot keys that are not salted, and a
+# load generates more classes than Spark keeps by default, which a stream would compile anew for every batch.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
