@@ -66,9 +66,16 @@ NAMES = [
     "\U0001f3b5",
 ]
 GENRES = ["rock", "Rock", "pop", "rock ", "", "a, b", "\uffee", "\U0001f3b5", "jazz"]
-GENRE_TEXTS = [None, None, None, "", ",", " ", "rock", "pop,  rock ,jazz,", "pop,\u00a0pop", "\u2003folk\u00a0,\n\u0085x"]
+GENRE_TEXTS = [None] * 3 + ["", ",", " ", "rock", "pop,  rock ,jazz,", "pop,\u00a0pop", "\u2003folk\u00a0,\n\u0085x"]
 RELEASES = [None, "", "0000", "0000-01", "1999", "1990-13", "2001-02-03", "2001-2-3", "1999\n", "19999", "0987"]
-BROKEN_BODIES = [None, "", " ", "null", "[]", "[{}]", "7", '"x"', "<html>", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}"]
+BROKEN_BODIES = [None, "", " ", "null", "[]", "[{}]", "7", '"x"', "<html>", "{"]
+BROKEN_BODIES += ["{} x", "{}{}", "{},{}", "{}]", "{'a': 1}"]
+UNUSUAL_RECORDINGS = [
+    "{}",
+    '{"recordings": null}',
+    '{"recordings": [null, {"id": "m1"}]}',
+    '{"Recordings": [{"id": "m2"}]}',
+]
 
 ARTISTS = ["", " ", "A1", "\uffee", "\U0001f3b5", *(f"a{n}" for n in range(25))]
 TRACKS = ["", " ", "T1", *(f"t{n}" for n in range(70))]
@@ -94,9 +101,8 @@ class Generator(random.Random):
         if self.random() < 0.05:
             return self.choice(UNREADABLE_TIMES + RARE_TIMES)
         zone = timezone(timedelta(minutes=self.choice([0, 0, 0, 0, 0, 0, 330, -300])))
-        return moment.astimezone(zone).isoformat(timespec=self.choice(["auto"] * 5 + ["microseconds"])).replace(
-            "+00:00", "Z"
-        )
+        precision = self.choice(["auto"] * 5 + ["microseconds"])
+        return moment.astimezone(zone).isoformat(timespec=precision).replace("+00:00", "Z")
 
     def with_copies(self, rows: list) -> list:
         rows = rows + self.choices(rows, k=len(rows) // 6)
@@ -161,6 +167,9 @@ class Generator(random.Random):
             "external_ids": self.maybe({"isrc": self.maybe(self.choice(ISRCS))}),
         }
 
+    def item(self, played_at: str, track_id: str) -> dict:
+        return {"played_at": self.maybe(played_at, 0.97), "track": self.maybe(self.track(track_id), 0.97)}
+
     def pages(self) -> list[tuple]:
         """Overlapping windows over each listener's plays; every third listener has clashing keys."""
         pages, poll_ids = [], iter(self.sample(range(1000), 1000))
@@ -173,10 +182,7 @@ class Generator(random.Random):
                 if listener % 3 == 0 and listed and self.random() < 0.7:
                     text, track, moment = self.choice(listed)
                     listed.append((text, self.choice([track, "t1"]), moment))
-                items = [
-                    self.maybe({"played_at": self.maybe(text, 0.97), "track": self.maybe(self.track(track), 0.97)}, 0.97)
-                    for text, track, _ in reversed(listed)
-                ]
+                items = [self.maybe(self.item(text, track), 0.97) for text, track, _ in reversed(listed)]
                 polled_at = history[end][2].replace(minute=0)
                 pages.append((next(poll_ids), listener, polled_at, self.maybe(items, 0.95)))
         return self.with_copies(pages)
@@ -194,8 +200,8 @@ class Generator(random.Random):
 
     def recording_body(self) -> str:
         ids = [self.maybe(self.choice(MBIDS)) for _ in range(self.choice([0, 1, 1, 1, 1, 1, 1, 2]))]
-        unusual = ["{}", '{"recordings": null}', '{"recordings": [null, {"id": "m1"}]}', '{"Recordings": [{"id": "m2"}]}']
-        return self.choice([recordings(*ids)] * 12 + [f"\n {json.dumps(json.loads(recordings(*ids)), indent=1)}\n"] + unusual)
+        spread_over_lines = f"\n {json.dumps(json.loads(recordings(*ids)), indent=1)}\n"
+        return self.choice([recordings(*ids)] * 12 + [spread_over_lines, *UNUSUAL_RECORDINGS])
 
     def feature_body(self) -> str:
         results = {

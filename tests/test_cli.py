@@ -25,14 +25,14 @@ def run(warehouse, monkeypatch):
     return lambda *words: main([*map(str, words), "--warehouse", warehouse.root])
 
 
-def test_the_commands_take_a_warehouse_from_nothing_to_reports(spark, run, warehouse, tables, tmp_path, capsys):
+def test_the_commands_take_a_warehouse_from_nothing_to_reports(spark, run, warehouse, tables, tmp_path, caplog):
     landing = tables(**LANDED)
     run("setup")
     run("ingest", "--landing", landing)
     run("enrich", "--landing", landing, "--run-at", RUN_AT)
     run("compact")
     assert contents(warehouse) == STORED
-    assert "new_plays" in capsys.readouterr().out
+    assert "'new_plays': 8" in caplog.text
 
     run("export", "--exports", tmp_path / "out", "--reports", "data_by_day", "--run-at", RUN_AT)
     run("refresh", "--no-update", "--exports", tmp_path / "out", "--run-at", RUN_AT)

@@ -45,7 +45,8 @@ def test_artist_reach(spark, source):
 
 def test_a_large_reach_is_close_and_not_raised_by_repeats(spark):
     plays, songs = crowd(spark, 100_000, F.lit("t")), frame(spark, SONG_DATA, [{"track_id": "t", "artist_id": "a"}])
-    once, twice = (estimates.estimate_monthly_reach(rows, songs).first() for rows in (plays, plays.union(plays).repartition(5)))
+    once = estimates.estimate_monthly_reach(plays, songs).first()
+    twice = estimates.estimate_monthly_reach(plays.union(plays).repartition(5), songs).first()
     assert twice.approx_listeners == once.approx_listeners == near(100_000)
 
 
@@ -55,7 +56,8 @@ def test_rolling_reach(spark, source):
         by_date[instant.date()].append((listener, track))
     expected = []
     for date in sorted(by_date):
-        listeners, tracks = zip(*(play for day, plays in by_date.items() if 0 <= (date - day).days < 28 for play in plays))
+        window = [play for day, plays in by_date.items() if 0 <= (date - day).days < 28 for play in plays]
+        listeners, tracks = zip(*window)
         expected.append((date, len(tracks), near(len(set(listeners))), near(len(set(tracks) - {None}))))
     assert rows_of(approx_rolling_reach(spark, source.root)) == expected
 

@@ -29,13 +29,13 @@ ZONES = st.integers(-18 * 60, 18 * 60).map(lambda minutes: timezone(timedelta(mi
 def test_readable_texts_give_their_instant_and_their_written_parts(spark, moments):
     def parts(written):
         instant = times.instant_of(written)
-        weekday = times.weekday_of(times.written_date(written))
-        return F.struct(instant, times.utc_clock(instant), times.utc_date(instant), times.written_hour(written), weekday)
+        hour, weekday = times.written_hour(written), times.weekday_of(times.written_date(written))
+        return F.struct(instant, times.utc_clock(instant), times.utc_date(instant), hour, weekday)
 
     results = evaluate(spark, "string", [moment.isoformat() for moment in moments], parts)
     for moment, result in zip(moments, results):
-        utc = moment.astimezone(timezone.utc)
-        assert list(result.values()) == [utc, utc.replace(tzinfo=None), utc.date(), moment.hour, moment.isoweekday() % 7]
+        utc, weekday = moment.astimezone(timezone.utc), moment.isoweekday() % 7
+        assert list(result.values()) == [utc, utc.replace(tzinfo=None), utc.date(), moment.hour, weekday]
 
 
 def test_other_texts_are_unreadable(spark):
@@ -45,9 +45,8 @@ def test_other_texts_are_unreadable(spark):
 
 def test_weeks_start_on_monday_and_months_on_the_first_in_utc(spark):
     texts = ["2024-03-31T23:59:59.999999Z", "2024-04-01T01:00:00+02:00", "2024-04-01T00:00:00Z"]
-    starts = evaluate(
-        spark, "string", texts, lambda t: F.array(times.utc_week(times.instant_of(t)), times.utc_month(times.instant_of(t)))
-    )
+    instants = map(datetime.fromisoformat, texts)
+    starts = evaluate(spark, "timestamp", instants, lambda time: F.array(times.utc_week(time), times.utc_month(time)))
     assert starts == [[date(2024, 3, 25), date(2024, 3, 1)]] * 2 + [[date(2024, 4, 1), date(2024, 4, 1)]]
 
 
@@ -89,7 +88,8 @@ def test_release_decades(spark):
 
 
 def test_only_a_whole_json_object_is_decoded(spark):
-    objects = ["{}", ' {"recordings":\n[{"id": "m"}]}\n', '{"a": 1, "a": 2}', '{"recordings": 5}', '{"end_of_body": "x"}']
+    objects = ["{}", ' {"recordings":\n[{"id": "m"}]}\n', '{"a": 1, "a": 2}']
+    objects += ['{"recordings": 5}', '{"end_of_body": "x"}']
     others = [*BROKEN_BODIES, '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "x\ny"}', '{},{"end_of_body": 1}]']
     decoded = evaluate(spark, "string", objects + others, lambda body: decode_object(body, RECORDING_BODY))
     assert [document is not None for document in decoded] == [True] * len(objects) + [False] * len(others)

@@ -41,11 +41,11 @@ AFTER_OVERLAP = STORED | {
 
 def test_an_overlapping_poll_adds_what_is_past_the_mark_and_a_replay_adds_nothing(land, store):
     landing, warehouse = land(**OVERLAP), store(**STORED)
-    assert rows_of(ingest(landing, warehouse).counters) == [(6, 1, 0, 2, 1, 1, 2)]
+    assert list(ingest(landing, warehouse).counts.values()) == [6, 1, 0, 2, 1, 1, 2]
     assert contents(warehouse) == AFTER_OVERLAP
 
     loads = [warehouse.table(spec).loads() for spec in (QUARANTINE, *LOAD_ORDER)]
-    assert rows_of(ingest(landing, warehouse).counters) == [(6, 1, 0, 0, 0, 0, 0)]
+    assert list(ingest(landing, warehouse).counts.values()) == [6, 1, 0, 0, 0, 0, 0]
     assert [warehouse.table(spec).loads() for spec in (QUARANTINE, *LOAD_ORDER)] == loads
 
 
@@ -73,7 +73,8 @@ def test_a_clash_among_new_items_stops_only_its_listener(land, store):
     ]
     result = ingest(land(recent_plays=pages, artist_catalog=LANDED["artist_catalog"]), store(**STORED))
     assert rows_of(result.written[PLAYS].rows, "listener_id", "track_id") == [(1, "t1"), (4, "t1"), (4, "t2")]
-    assert rows_of(result.counters, "listeners_failed", "new_songs", "new_artists", "new_genres") == [(2, 0, 0, 0)]
+    assert [result.counts[name] for name in ("listeners_failed", "new_songs", "new_artists")] == [2, 0, 0]
+    assert result.written[GENRES].rows.isEmpty()
     assert rows_of(result.written[QUARANTINE].rows, "poll_id", "reason") == [
         (poll_id, "listener_failed") for poll_id in (2, 2, 2, 3, 4)
     ]
@@ -84,7 +85,8 @@ def test_songs_and_artists_come_wholly_from_their_earliest_new_play(land, store)
         page(1, item(at(9), "t1", ["late"], name="later"), item(at(3), "t2", []), item(at(4), "t3", None)),
         page(2, item("2024-01-09T05:00:00+05:00", "t1", ["early", "guest"]), listener=2),
     ]
-    written = ingest(land(recent_plays=pages, artist_catalog=[request(1, guest=["pop"], late=["ska"])]), store()).written
+    catalog = [request(1, guest=["pop"], late=["ska"])]
+    written = ingest(land(recent_plays=pages, artist_catalog=catalog), store()).written
     assert rows_of(written[SONG_DATA].rows, "track_id", "song_name", "artist_id", "featured_artists") == [
         ("t1", None, "early", "GUEST"),
         ("t2", None, "", ""),
@@ -96,7 +98,8 @@ def test_songs_and_artists_come_wholly_from_their_earliest_new_play(land, store)
 
 def test_json_pages_ignore_unknown_fields_and_read_missing_ones_as_null(spark, tmp_path):
     (tmp_path / "recent_plays.json").write_text(
-        '{"poll_id": 1, "polled_at": "2024-01-09T01:00:00", "next": "x", "items": [{"track": {"id": "t", "x": 1}}, null]}'
+        '{"poll_id": 1, "polled_at": "2024-01-09T01:00:00", "next": "x",'
+        ' "items": [{"track": {"id": "t", "x": 1}}, null]}'
     )
     items = page_items(Landing(spark, str(tmp_path), "json").read(RECENT_PLAYS))
     assert rows_of(items, "item_pos", "polled_at", "played_at", "track_id", "album_name", "duration_sec") == [

@@ -96,7 +96,8 @@ def test_few_distinct_tastes_get_a_segment_each(spark, tables):
 
 def test_danceability_is_predicted_well_for_songs_whose_label_is_held_out(spark, sample_dir):
     songs = rows_of(danceability.predict_danceability(spark, sample_dir))
-    yes, no = (np.array([chance for _, label, chance in songs if label == wanted]) for wanted in ("danceable", "not_danceable"))
+    yes = np.array([chance for _, label, chance in songs if label == "danceable"])
+    no = np.array([chance for _, label, chance in songs if label == "not_danceable"])
     assert np.mean(np.sign(yes[:, None] - no) + 1) / 2 >= 0.85
 
 
@@ -109,8 +110,9 @@ def test_a_prediction_ignores_the_label_of_its_own_recording(spark, awkward_dir)
 
     [(shared, songs_sharing)] = Counter(isrcs[track] for track, label, _ in before if label).most_common(1)
     assert songs_sharing > 1
-    opposite = F.when(F.col("danceability") == "danceable", "not_danceable").otherwise("danceable")
-    flipped = features.withColumn("danceability", F.when(F.col("isrc") == shared, opposite).otherwise(F.col("danceability")))
+    label = F.col("danceability")
+    opposite = F.when(label == "danceable", "not_danceable").otherwise("danceable")
+    flipped = features.withColumn("danceability", F.when(F.col("isrc") == shared, opposite).otherwise(label))
     after = rows_of(danceability.estimate_danceability(songs, genres, flipped))
     assert [old[2] == new[2] for old, new in zip(before, after)] == [isrcs[track] == shared for track, _, _ in before]
 
@@ -129,7 +131,8 @@ def test_the_forecast_beats_a_flat_mean(spark, large_dir):
 
 @pytest.mark.parametrize(("hours_known", "expected"), [(0, 0), (30, 1), (400, 1)])
 def test_a_steady_history_of_any_length_continues_whatever_comes_later(spark, hours_known, expected):
-    plays = [(1, at(-60 * n - 1), None) for n in range(hours_known)] + [(listener, at(0), None) for listener in range(50)]
+    plays = [(1, at(-60 * n - 1), None) for n in range(hours_known)]
+    plays += [(listener, at(0), None) for listener in range(50)]
     week = rows_of(forecast.forecast_week(frame(spark, PLAYS, plays), START))
     assert week == [(hours(n), 0 if n else 50, pytest.approx(expected)) for n in range(168)]
 
@@ -138,7 +141,8 @@ def test_embeddings_place_held_out_successors_nearby(spark, sample_dir):
     training, held_out = split_at(*read_tables(spark, sample_dir, PLAYS), DEFAULT_CUTOFF)
     tracks, _, vectors = zip(*rows_of(embeddings.learn_embeddings(training)))
     index, similarity = {track: n for n, track in enumerate(tracks)}, np.array(vectors) @ np.array(vectors).T
-    moves = [(index[a], index[b]) for a, b, _ in rows_of(count_transitions(held_out)) if a != b and {a, b} <= set(index)]
+    transitions = rows_of(count_transitions(held_out))
+    moves = [(index[a], index[b]) for a, b, _ in transitions if a != b and a in index and b in index]
     assert np.mean([np.mean(similarity[a] < similarity[a, b]) for a, b in moves]) >= 0.75
 
 

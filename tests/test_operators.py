@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ from tunetrail.operators import constraints, cooccurrence, graphs, joins, rankin
 @pytest.mark.parametrize("hot", [(), ("hot", "unmatched", "absent")])
 def test_lookup_equals_a_plain_join(spark, configure, how, hot):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = frame(spark, "key string, n int", [(key, n) for n in range(40) for key in ("hot", "", "unmatched", None)] * 2)
+    rows = frame(spark, "key string, n int", list(product(["hot", "", "unmatched", None], range(40))) * 2)
     other = frame(spark, "key string, label string", [("hot", "a"), ("hot", "b"), ("", "c"), (None, "d")])
     assert rows_of(joins.lookup(rows, other, "key", how, hot)) == rows_of(rows.join(other, "key", how))
 
@@ -164,7 +164,7 @@ def test_similar_sets_finds_the_hardest_pairs(spark):
         shared = 5 if n < 300 else 4
         owners[2 * n] = range(20 * n, 20 * n + 10)
         owners[2 * n + 1] = range(20 * n + 10 - shared, 20 * n + 20 - shared)
-    members = frame(spark, "owner int, element int", [(owner, e) for owner, elements in owners.items() for e in elements])
+    members = frame(spark, "owner int, element int", [(owner, e) for owner in owners for e in owners[owner]])
     found = rows_of(similarity.similar_sets(members, "owner", "element", threshold=0.3, min_size=10))
     assert set(found) <= {(2 * n, 2 * n + 1, 5, 5 / 15) for n in range(300)}
     assert len(set(found)) == len(found) >= 285

@@ -81,8 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
     everything.add_argument("--no-update", action="store_true", help="skip the ingest and the enrichment")
     everything.add_argument("--no-export", action="store_true", help="skip the reports")
 
-    command("ingest", "Load the landed polls.", landed, shown)
-    lookups = command("enrich", "Add audio features from the landed lookups.", landed, clocked, shown)
+    command("ingest", "Load the landed polls.", landed)
+    lookups = command("enrich", "Add audio features from the landed lookups.", landed, clocked)
     lookups.add_argument("--retry-statuses", type=int, nargs="+", default=RETRY_STATUSES, metavar="STATUS")
 
     reports = command("export", "Write reports to timestamped folders.", clocked)
@@ -140,9 +140,9 @@ def run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
             switches = {"with_update": not options.no_update, "with_export": not options.no_export}
             refresh(warehouse, landed, options.exports, run_at=options.run_at, **switches)
         case "ingest":
-            return ingest(landed, warehouse).counters
+            ingest(landed, warehouse)
         case "enrich":
-            return enrich(landed, warehouse, options.run_at, options.retry_statuses).counters
+            enrich(landed, warehouse, options.run_at, options.retry_statuses)
         case "export":
             export(warehouse, options.exports, options.run_at, options.reports, options.format, options.hour_offset)
         case "stream":

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,14 @@ class Written:
     count: int
 
 
+@dataclass(frozen=True)
+class RunResult:
+    """What a run wrote to each table, and the figures that it reports."""
+
+    written: Mapping[TableSpec, Written]
+    counts: Mapping[str, int]
+
+
 def publish_checked(
     warehouse: Warehouse,
     changes: Mapping[TableSpec, DataFrame],
@@ -81,7 +90,8 @@ def _audit(
     keys, links = [], []
     for spec, rows in staged.items():
         stored = rows.limit(0) if spec in known_new else kept(spec)
-        keys += [KeyCheck(_label(spec, key), key, rows, stored) for key in (spec.key, *zip(spec.unique))]
+        for key in [spec.key, *((column,) for column in spec.unique)]:
+            keys.append(KeyCheck(_label(spec, key), key, rows, stored))
         if parent := spec.parent:
             parents = kept(parent).unionByName(staged[parent]) if parent in staged else kept(parent)
             links.append(KeyCheck(f"{spec.name} -> {parent.name}", parent.key, rows, parents))
@@ -90,9 +100,11 @@ def _audit(
     results = key_census(keys + links).groupBy("check").agg(*census_totals(), unmatched).collect()
     totals = defaultdict(Counter, {row["check"]: row for row in results})
 
-    findings = [(check, rule) for check in keys for rule in _KEY_RULES] + [(link, "missing_parents") for link in links]
+    rules = [*product(keys, _KEY_RULES), *product(links, ["missing_parents"])]
     problems = [
-        f"{check.name}: {count} {rule.replace('_', ' ')}" for check, rule in findings if (count := totals[check.name][rule])
+        f"{check.name}: {totals[check.name][rule]} {rule.replace('_', ' ')}"
+        for check, rule in rules
+        if totals[check.name][rule]
     ]
     if problems:
         raise ConstraintViolation("; ".join(problems))

@@ -27,7 +27,8 @@ def key_census(checks: Iterable[KeyCheck]) -> DataFrame:
     """
     candidates, stored = [], []
     for check in checks:
-        columns = F.lit(check.name).alias("check"), F.array(*(F.col(name).cast("string") for name in check.key)).alias("key")
+        values = F.array(*(F.col(name).cast("string") for name in check.key))
+        columns = F.lit(check.name).alias("check"), values.alias("key")
         candidates.append(check.candidates.select(*columns))
         stored.append(check.stored.select(*columns))
 

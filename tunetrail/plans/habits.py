@@ -25,19 +25,17 @@ def _totals(parts: list[DataFrame], keys: list[str], measures: list[str]) -> Dat
 
 def map_local_hours(plays: DataFrame, songs: DataFrame, zone: str = "Europe/Berlin") -> DataFrame:
     """Plays, listeners and listening time for all 168 hours of the week in a zone's true local time."""
-    cell = ["weekday", "local_hour"]
     local = F.from_utc_timestamp("played_instant", zone)
-    placed = timed(plays).select("listener_id", "track_id", local.alias("local")).select(
-        "listener_id", "track_id", weekday_of(utc_date("local")).alias("weekday"), utc_hour("local").alias("local_hour")
-    )
-    listeners = count_plays(placed, *cell, "listener_id").withColumn("listener_count", F.lit(1))
-    listened = count_plays(placed, *cell, "track_id").join(song_facts(songs), "track_id").select(
-        *cell, (F.col("play_count") * F.col("duration_sec")).alias("listened_sec")
-    )
-    week = plays.sparkSession.range(0, 7, numPartitions=1).select(
+    heard = lookup(timed(plays), song_facts(songs), "track_id", "left", hot=hot_tracks(plays))
+    placed = heard.withColumns({"weekday": weekday_of(utc_date(local)), "local_hour": utc_hour(local)})
+    silent_week = plays.sparkSession.range(0, 7, numPartitions=1).select(
         F.col("id").cast("int").alias("weekday"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("local_hour")
     )
-    return _totals([listeners, listened, week], cell, ["play_count", "listener_count", "listened_sec"])
+    return stack([placed, silent_week]).groupBy("weekday", "local_hour").agg(
+        F.count("listener_id").alias("play_count"),
+        F.countDistinct("listener_id").alias("listener_count"),
+        F.coalesce(F.sum("duration_sec"), F.lit(0)).alias("listened_sec"),
+    )
 
 
 def follow_mood(plays: DataFrame, songs: DataFrame, features: DataFrame, days: int = 7) -> DataFrame:

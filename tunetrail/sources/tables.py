@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunetrail.schemas import TableSpec
 from tunetrail.sources import folders
@@ -35,13 +34,9 @@ class Load(NamedTuple):
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows with exactly the table's columns and types. Omitted columns become null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in spec.schema
-        )
-    )
+    values = {name: name if name in rows.columns else "NULL" for name in spec.columns}
+    casts = (f"CAST({values[field.name]} AS {field.dataType.simpleString()}) AS {field.name}" for field in spec.schema)
+    return rows.selectExpr(*casts)
 
 
 def staging_folder(spark: SparkSession, root: str) -> AbstractContextManager[str]:
@@ -83,10 +78,12 @@ class Table:
         """Make ``rows``, which may be computed from this table, its whole content."""
         self._write(rows, number, rewrite=True)
 
-    def compact(self) -> None:
-        """Rewrite the table as one load, for when many small ones have made it slow to read."""
-        if len(self.loads()) > 1:
-            self.replace(self.read())
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the table as one load under its latest number, for when many loads make it slow to read."""
+        loads = self.loads()
+        if len(loads) > 1:
+            with staging_folder(self.spark, self.root) as folder:
+                self.publish(self.stage(combine(self.read()), folder), loads[-1].number, rewrite=True)
 
     def stage(self, rows: DataFrame, folder: str) -> str:
         """Write rows where no reader of the table sees them, and return their path."""
@@ -146,11 +143,12 @@ class RunningSummary:
 
     def add(self, partial: DataFrame, number: int) -> None:
         """Add partial result ``number`` unless it is there already; compact once the loads pile up."""
-        if len(self.table.loads()) < self.max_loads:
-            self.table.append(partial, number)
-        else:
-            parts = self.table.read().unionByName(conform(partial, self.table.spec))
-            self.table.replace(self.combine(parts), number)
+        self.table.append(partial, number)
+        if len(self.table.loads()) > self.max_loads:
+            self.compact()
+
+    def compact(self) -> None:
+        self.table.compact(self.combine)
 
     def follow(self, source: Table, summarize: Callable[[DataFrame], DataFrame]) -> None:
         """Catch up with a table, reading only its new loads. After a rewrite the summary starts afresh."""

@@ -72,4 +72,4 @@ def start_pairing(landing: Landing, warehouse: Warehouse, interval: str | None =
 def stream_enrichment(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Replay both kinds of lookup response out of order and return the current row of each resolved ISRC."""
     warehouse = replay_unordered(spark, data_dir, [RECORDING_RESPONSES, FEATURE_RESPONSES], start_pairing, parts)
-    return KeyedResult(warehouse, PAIRED_LOOKUPS).read()
+    return KeyedResult(warehouse, PAIRED_LOOKUPS).compact()

@@ -75,7 +75,8 @@ def ingest_pages(landing: Landing, warehouse: Warehouse, pages: DataFrame, numbe
 
     order = (*PAGE_ORDER, "played_instant", "item_pos")
     changes = load_changes(warehouse, screened, landing.read(ARTIST_CATALOG), folder, "poll_id", order)
-    warehouse.own_table(STREAMED_PLAYS).append(loaded_items(screened).select(*STREAMED_PLAYS.columns).distinct(), number)
+    streamed = loaded_items(screened).select(*STREAMED_PLAYS.columns).distinct()
+    warehouse.own_table(STREAMED_PLAYS).append(streamed, number)
     publish_checked(warehouse, changes, known_new=[PLAYS])
 
 

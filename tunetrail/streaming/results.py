@@ -25,9 +25,6 @@ class KeyedResult:
         changes = replace(spec, schema=StructType(spec.schema.fields + _CHANGE.fields))
         self._changes = RunningSummary(warehouse.own_table(changes), self._current)
 
-    def has_batch(self, number: int) -> bool:
-        return number < self._changes.table.next_load()
-
     def revise(self, number: int, rows: DataFrame, withdrawn: DataFrame) -> None:
         """Apply micro-batch ``number`` once: remove the keys of ``withdrawn``, then put in ``rows``."""
         changes = stack(
@@ -38,6 +35,11 @@ class KeyedResult:
         )
         self._changes.add(changes.withColumn("batch_no", F.lit(number)), number)
 
+    def compact(self) -> DataFrame:
+        """Fold the changes into files that hold exactly the current rows, and return those."""
+        self._changes.compact()
+        return self.read()
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
         changes = self._changes.table.read()

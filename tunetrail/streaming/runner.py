@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tunetrail.schemas import TableSpec
 from tunetrail.session import run_together
 from tunetrail.sources.landing import Landing
-from tunetrail.sources.scratch import scratch_folder, working_folder
+from tunetrail.sources.scratch import working_folder
 from tunetrail.sources.warehouse import Warehouse
 
 # Takes a micro-batch's rows, its number, and a folder for intermediate results that lasts for the batch.
@@ -76,11 +76,12 @@ def replay(
     start_stream: Callable[[Landing], StreamingQuery],
 ) -> None:
     """Land the tables part by part. After each part the stream starts, catches up and stops again."""
-    landing = Landing(spark, scratch_folder(spark, "landing"))
-    for turn in range(max(map(len, deliveries.values()))):
-        due = {spec: parts[turn] for spec, parts in deliveries.items() if turn < len(parts)}
-        run_together(spark, (partial(landing.deliver, spec, rows) for spec, rows in due.items()))
-        start_stream(landing).awaitTermination()
+    with working_folder(spark, "landing") as folder:
+        landing = Landing(spark, folder)
+        for turn in range(max(map(len, deliveries.values()))):
+            due = {spec: parts[turn] for spec, parts in deliveries.items() if turn < len(parts)}
+            run_together(spark, (partial(landing.deliver, spec, rows) for spec, rows in due.items()))
+            start_stream(landing).awaitTermination()
 
 
 def replay_unordered(

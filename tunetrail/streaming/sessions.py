@@ -56,4 +56,4 @@ def start_sessions(landing: Landing, warehouse: Warehouse, interval: str | None
 def stream_listening_sessions(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Replay the polls out of order and return the sessions."""
     warehouse = replay_unordered(spark, data_dir, [RECENT_PLAYS], start_sessions, parts)
-    return KeyedResult(warehouse, LIVE_SESSIONS).read()
+    return KeyedResult(warehouse, LIVE_SESSIONS).compact()
