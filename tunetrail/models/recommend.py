@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tunetrail.functions.text import non_empty
 from tunetrail.models.holdout import DEFAULT_CUTOFF, split_at
-from tunetrail.operators.joins import absent_from, both_ways, lookup, stack
+from tunetrail.operators.joins import absent_from, both_ways, lookup, spread, stack
 from tunetrail.operators.ranking import number_rows, top_per_key
 from tunetrail.plans.history import count_plays, count_transitions
 from tunetrail.schemas import PLAYS
@@ -52,7 +52,7 @@ def recommend(plays: DataFrame, size: int = 10) -> DataFrame:
     chart = number_rows(popularity, [F.desc("listeners"), "track_id"], "place").select("track_id", "place")
     heard = materialize(lookup(counts, chart, "track_id").drop("track_id"))
 
-    reached = lookup(heard, materialize(learn_links(plays, chart)), "place")
+    reached = lookup(spread(heard, *_CHOICE), materialize(learn_links(plays, chart)), "place")
     scored = reached.groupBy("listener_id", F.col("neighbour").alias("place")).agg(
         F.round(F.sum(F.log1p("play_count") * F.col("chance")), 9).alias("score")
     )

@@ -27,8 +27,8 @@ def key_census(checks: Iterable[KeyCheck]) -> DataFrame:
     """
     candidates, stored = [], []
     for check in checks:
-        values = F.array(*(F.col(name).cast("string") for name in check.key))
-        columns = F.lit(check.name).alias("check"), values.alias("key")
+        values = ", ".join(f"CAST({name} AS STRING)" for name in check.key)
+        columns = F.lit(check.name).alias("check"), F.expr(f"array({values}) AS key")
         candidates.append(check.candidates.select(*columns))
         stored.append(check.stored.select(*columns))
 

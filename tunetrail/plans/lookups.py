@@ -85,10 +85,10 @@ def deciding(routed: DataFrame, key: str) -> DataFrame:
     return first.withColumn("status", F.when(~retry, F.col("status")))
 
 
-def summarize_recordings(responses: DataFrame) -> DataFrame:
-    """Each ISRC's deciding outcome and its number of ``attempts``."""
-    attempts = responses.groupBy("isrc").agg(F.countDistinct("response_id").alias("attempts"))
-    return deciding(route_recordings(responses), "isrc").drop("response_id", "fetched_at").join(attempts, "isrc")
+def summarize_attempts(routed: DataFrame, key: str) -> DataFrame:
+    """Each key's deciding outcome and its number of ``attempts``."""
+    attempts = routed.groupBy(key).agg(F.countDistinct("response_id").alias("attempts"))
+    return deciding(routed, key).drop("response_id", "fetched_at").join(attempts, key)
 
 
 def count_answers(recordings: DataFrame, features: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def count_answers(recordings: DataFrame, features: DataFrame) -> DataFrame:
 
 def recording_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every looked-up ISRC routed to resolved, failed, no_id or retry."""
-    return summarize_recordings(*read_tables(spark, data_dir, RECORDING_RESPONSES))
+    return summarize_attempts(route_recordings(*read_tables(spark, data_dir, RECORDING_RESPONSES)), "isrc")
 
 
 def feature_lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,19 +28,25 @@ LOOKBACK = DAY
 
 def page_items(pages: DataFrame) -> DataFrame:
     """One flat row per item of every page row, with its ``item_pos`` from 0 and its track's details."""
-    items = pages.select("poll_id", "listener_id", "polled_at", F.posexplode("items").alias("item_pos", "item"))
+    of_page = [name for name in pages.columns if name not in ("poll_id", "items")]
     played_at = F.col("item.played_at")
-    return items.select(
+    return pages.select("*", F.posexplode("items").alias("item_pos", "item")).select(
         "poll_id",
         "item_pos",
-        "listener_id",
-        "polled_at",
+        *of_page,
         played_at,
         instant_of(played_at).alias("played_instant"),
         *track_columns(F.col("item.track")),
     )
 
 
+def latest_repeat(items: Column) -> Column:
+    """The latest instant whose text two usable items of a page share, or null if none repeats."""
+    texts = F.sort_array(F.filter(items, lambda item: non_empty(item["track"]["id"]))["played_at"])
+    repeats = F.zip_with(texts, F.slice(texts, 2, F.size(items)), lambda text, after: F.when(text == after, text))
+    return F.array_max(F.transform(repeats, instant_of))
+
+
 def unusable_reason() -> Column:
     """Why a row of :func:`page_items` cannot be loaded, or null if it can."""
     return (

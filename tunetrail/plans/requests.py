@@ -1,0 +1,55 @@
+"""What the fetchers should ask the services for next."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunetrail.functions.text import non_empty
+from tunetrail.plans.catalog import current_artists
+from tunetrail.plans.enrich import pending_isrcs
+from tunetrail.plans.lookups import route_features, route_recordings, summarize_attempts
+from tunetrail.plans.polls import page_items, unusable_reason
+from tunetrail.schemas import ARTIST_CATALOG, FEATURE_RESPONSES, RECENT_PLAYS, RECORDING_RESPONSES
+from tunetrail.sources.scratch import materialize
+from tunetrail.sources.warehouse import read_tables
+
+
+def list_open_lookups(pending: DataFrame, recordings: DataFrame, features: DataFrame) -> DataFrame:
+    """The keys without a conclusive response on which ``pending`` ISRCs and their ``play_count`` wait.
+
+    An ISRC that is not resolved yet waits for the recording service, and a resolved one for its MBID's features.
+    """
+    isrcs = materialize(pending.join(summarize_attempts(route_recordings(recordings), "isrc"), "isrc", "left"))
+    resolved = isrcs.dropna(subset="mbid").groupBy("mbid").agg(F.sum("play_count").alias("play_count"))
+    mbids = resolved.join(summarize_attempts(route_features(features), "mbid"), "mbid", "left")
+    return _still_open(isrcs, "recording", "isrc").unionByName(_still_open(mbids, "feature", "mbid"))
+
+
+def _still_open(keys: DataFrame, service: str, key: str) -> DataFrame:
+    return keys.where(F.isnull("status")).select(
+        F.lit(service).alias("service"),
+        F.col(key).alias("lookup_key"),
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        "play_count",
+    )
+
+
+def find_uncatalogued(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The primary artists of usable items that no catalog request has listed, with their distinct tracks."""
+    items = page_items(pages).where(unusable_reason().isNull() & non_empty("artist_id"))
+    heard = items.groupBy("artist_id").agg(
+        F.countDistinct("track_id").alias("track_count"), F.min("polled_at").alias("first_polled_at")
+    )
+    return heard.join(current_artists(catalog), "artist_id", "left_anti")
+
+
+def lookup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ISRCs and MBIDs to request next, with the attempts so far and the plays that wait on each."""
+    responses = read_tables(spark, data_dir, RECORDING_RESPONSES, FEATURE_RESPONSES)
+    return list_open_lookups(pending_isrcs(spark, data_dir), *responses)
+
+
+def uncatalogued_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polled artists to request next, because the catalog has no entry for them."""
+    return find_uncatalogued(*read_tables(spark, data_dir, RECENT_PLAYS, ARTIST_CATALOG))

@@ -16,7 +16,7 @@ from tunetrail.jobs.ingest import LOAD_ORDER, load_changes, stored_marks
 from tunetrail.jobs.publishing import publish_checked
 from tunetrail.operators.joins import lookup
 from tunetrail.operators.sequences import with_earlier_max
-from tunetrail.plans.ingest import QUARANTINE, item_status, loaded_items, marked_items
+from tunetrail.plans.ingest import QUARANTINE, item_status, loaded_items, marked_items, repeats_a_new_time
 from tunetrail.plans.polls import past_mark
 from tunetrail.schemas import ARTIST_CATALOG, BIGINT, PLAYS, RECENT_PLAYS, TEXT, TableSpec, record
 from tunetrail.sources.landing import Landing
@@ -34,17 +34,13 @@ STREAMED_PLAYS = TableSpec(
 
 
 def summarize_pages(items: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Per page of marked items: its ``latest`` usable instant, and the latest whose text is ``repeated``.
+    """One row per page of marked items, with its ``latest`` usable instant.
 
     A page that has ``failed_before`` must fail again. Once later pages have moved the mark past its repeated
     time it would pass, and a replay or a late copy would load plays that the first run did not.
     """
-    page = ["listener_id", *PAGE_ORDER, "mark_instant"]
-    texts = items.where(F.isnull("unusable")).groupBy(*page, "played_at", "played_instant")
-    pages = texts.agg((F.min("item_pos") < F.max("item_pos")).alias("repeats")).groupBy(*page).agg(
-        F.max("played_instant").alias("latest"),
-        F.max(F.when(F.col("repeats"), F.col("played_instant"))).alias("repeated"),
-    )
+    page = ["listener_id", *PAGE_ORDER, "mark_instant", "latest_repeat"]
+    pages = items.where(F.isnull("unusable")).groupBy(*page).agg(F.max("played_instant").alias("latest"))
     failed = quarantine.where(F.col("reason") == PAGE_FAILED).select("poll_id", F.lit(True).alias("failed_before"))
     return pages.join(failed.distinct(), "poll_id", "left")
 
@@ -56,7 +52,7 @@ def settle_pages(pages: DataFrame, folder: str) -> DataFrame:
     from the pages that pass in any case, marks are raised until no further page would raise one. Marks only
     rise, so this ends where loading the pages one by one would, and as a rule after a single pass.
     """
-    passes = F.isnull("failed_before") & (F.isnull("repeated") | ~past_mark("repeated"))
+    passes = F.isnull("failed_before") & ~repeats_a_new_time()
     while True:
         counted = pages.withColumn("reach", F.when(passes, F.col("latest")))
         raised = with_earlier_max(counted, "listener_id", PAGE_ORDER, "reach", "reached")

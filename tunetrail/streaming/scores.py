@@ -46,7 +46,7 @@ def update_scores(warehouse: Warehouse, plays: DataFrame, number: int, folder: s
     fresh = heard.groupBy(shift_hour(F.col("hour"), HOUR_OFFSET).alias("hour_of_day")).agg(*score_totals())
     parts = stack([table.read(), fresh])
     totals = parts.groupBy("hour_of_day").agg(*(F.sum(name).alias(name) for name in SCORE_TOTALS))
-    table.replace(totals.withColumns(mean_scores()), number)
+    table.replace(totals.select("*", *mean_scores()), number)
 
 
 def start_scores(landing: Landing, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -58,4 +58,5 @@ def start_scores(landing: Landing, warehouse: Warehouse, interval: str | None =
 def stream_hourly_scores(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Replay the plays out of order and return the scores, which equal those of the hourly profile."""
     warehouse = replay_unordered(spark, data_dir, [PLAYS], start_scores, parts)
-    return warehouse.own_table(HOURLY_SCORES).read().select("hour_of_day", *mean_scores(), "entries")
+    scores = warehouse.own_table(HOURLY_SCORES).read()
+    return scores.select("hour_of_day", "brightness_score", "danceability_score", "male_score", "entries")
