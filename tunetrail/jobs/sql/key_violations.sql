@@ -11,7 +11,7 @@ WITH candidates (table_name, a, b) AS (
     SELECT 'plays', listener_id::VARCHAR, played_at FROM plays
     UNION ALL SELECT 'song_data', track_id, '' FROM song_data
     UNION ALL SELECT 'artist_data', artist_id, '' FROM artist_data
-    UNION ALL SELECT 'genres', artist_id, genre FROM genres
+    UNION ALL SELECT DISTINCT 'genres', artist_id, genre FROM genres
     UNION ALL SELECT 'audio_features', mbid, '' FROM audio_features
     UNION ALL SELECT 'invalid_mbids', mbid, '' FROM invalid_mbids
     UNION ALL SELECT 'failed_isrcs', isrc, '' FROM failed_isrcs

@@ -1,6 +1,6 @@
 """Track recommendations from an item-to-item model of what listeners play next to what.
 
-The model is a table with a fixed number of links per track, learned and applied by joins. Its cost grows
+The model is a sparse table of links between tracks, learned and applied by joins. Its cost grows
 with the plays, and not with listeners times tracks as that of scoring a matrix factorization does.
 """
 
@@ -25,8 +25,11 @@ from tunetrail.sources.warehouse import read_tables
 _CHOICE = ["listener_id", "place"]
 
 
-def learn_links(plays: DataFrame, chart: DataFrame, links_per_track: int = 30) -> DataFrame:
-    """The model: each track's strongest ``neighbour`` tracks, with the ``chance`` of being played beside it."""
+def learn_links(plays: DataFrame, chart: DataFrame, min_chance: float = 0.01) -> DataFrame:
+    """The model: for each track, the ``chance`` that the play beside one of its own is of a ``neighbour``.
+
+    Links weaker than ``min_chance`` are noise. They mostly start at hits that are played beside everything.
+    """
     moves = lookup(count_transitions(plays), chart, "track_id")
     moves = lookup(moves, chart.toDF("next_track_id", "neighbour"), "next_track_id")
     weights = (
@@ -35,10 +38,8 @@ def learn_links(plays: DataFrame, chart: DataFrame, links_per_track: int = 30) -
         .agg(F.log1p(F.sum("transition_count")).alias("weight"))
     )
     totals = weights.groupBy("place").agg(F.sum("weight").alias("total"))
-    strongest = top_per_key(weights, ["place"], [F.desc("weight"), "neighbour"], links_per_track, "strength")
-    return strongest.join(totals, "place").select(
-        "place", "neighbour", (F.col("weight") / F.col("total")).alias("chance")
-    )
+    links = lookup(weights, totals, "place").withColumn("chance", F.round(F.col("weight") / F.col("total"), 9))
+    return links.where(F.col("chance") >= min_chance).select("place", "neighbour", "chance")
 
 
 def recommend(plays: DataFrame, size: int = 10) -> DataFrame:

@@ -3,7 +3,7 @@
 A write becomes one folder, ``<root>/<table>/version=<v>/load=<n>-<token>``, and counts once its marker
 file exists. An append adds a load to the current version. A rewrite starts a new version and leaves the
 old one in place, so files never change under a running query. A plain ``<root>/<table>.parquet`` is read
-as load 0, which makes any folder of such files a valid starting point.
+as load 0 and must not change either; this makes any folder of such files a valid starting point.
 
 A table has one writer at a time.
 """
@@ -153,9 +153,9 @@ class RunningSummary:
     def follow(self, source: Table, summarize: Callable[[DataFrame], DataFrame]) -> None:
         """Catch up with a table, reading only its new loads. After a rewrite the summary starts afresh."""
         loads, covered = source.loads(), self.table.next_load()
-        if loads and loads[-1].number >= covered:
-            write = self.table.replace if loads[0].number >= covered else self.add
-            write(summarize(source.read(first_load=covered)), loads[-1].number)
+        if new := [load for load in loads if load.number >= covered]:
+            write = self.table.replace if new == loads else self.add
+            write(summarize(source.scan(*(load.path for load in new))), new[-1].number)
 
     def read(self) -> DataFrame:
         rows = self.table.read()
