@@ -32,9 +32,8 @@ def context_weights(plays: DataFrame, window: int) -> DataFrame:
 
     pairs = in_listening_order(timed(plays), depth=window).select("track_id", F.inline(F.array(*contexts)))
     pairs = pairs.where(non_empty("track_id") & non_empty("neighbour") & (F.col("track_id") != F.col("neighbour")))
-    return both_ways(pairs, "track_id", "neighbour").groupBy("track_id", "neighbour").agg(
-        F.sum("weight").alias("weight")
-    )
+    ends = F.least("track_id", "neighbour").alias("track_id"), F.greatest("track_id", "neighbour").alias("neighbour")
+    return both_ways(pairs.groupBy(*ends).agg(F.sum("weight").alias("weight")), "track_id", "neighbour")
 
 
 def learn_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, steps: int = 3) -> DataFrame:
@@ -47,11 +46,14 @@ def learn_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, st
     degrees = weights.groupBy("track_id").agg(F.sum("weight").alias("degree"))
     axes = [f"axis_{n}" for n in range(dimensions)]
 
-    def random_sign(axis: str) -> Column:
-        return F.signum(F.xxhash64("track_id", F.lit(axis)))
+    def random_start(axis: str) -> Column:
+        return (F.signum(F.xxhash64("track_id", F.lit(axis))) / F.sqrt("degree")).cast("float").alias(axis)
+
+    def neighbours_mean(axis: str) -> Column:
+        return (F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).cast("float").alias(axis)
 
-    vectors = degrees.select("track_id", *((random_sign(axis) / F.sqrt("degree")).alias(axis) for axis in axes))
-    averages = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in axes]
+    vectors = degrees.select("track_id", *map(random_start, axes))
+    averages = list(map(neighbours_mean, axes))
     for _ in range(steps):
         neighbours = materialize(vectors).withColumnRenamed("track_id", "neighbour")
         vectors = lookup(weights, neighbours, "neighbour").groupBy("track_id").agg(*averages)

@@ -25,7 +25,7 @@ from tunetrail.sources.warehouse import read_tables
 _CHOICE = ["listener_id", "place"]
 
 
-def learn_links(plays: DataFrame, chart: DataFrame, min_chance: float = 0.01) -> DataFrame:
+def learn_links(plays: DataFrame, chart: DataFrame, min_chance: float = 0.02) -> DataFrame:
     """The model: for each track, the ``chance`` that the play beside one of its own is of a ``neighbour``.
 
     Links weaker than ``min_chance`` are noise. They mostly start at hits that are played beside everything.

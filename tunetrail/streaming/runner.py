@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -57,11 +57,10 @@ def for_each_batch(
 
 def in_time_order(rows: DataFrame, instant: str, parts: int) -> list[DataFrame]:
     """Divide rows into up to ``parts`` consecutive stretches of time with about as many rows each."""
-    position = F.unix_micros(instant)
-    shares = F.array(*(F.lit(part / parts) for part in range(1, parts + 1)))
-    ends = sorted(set(rows.agg(F.percentile_approx(position, shares)).first()[0] or [0]))
-    starts: list[Column] = [F.lit(True), *(position > end for end in ends)]
-    return [rows.where(after_start & (position <= end)) for after_start, end in zip(starts, ends)]
+    seconds = F.unix_seconds(instant).alias("seconds")
+    cuts = set(rows.select(seconds).approxQuantile("seconds", [n / parts for n in range(1, parts)], 0.01))
+    cuts_passed = sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0))
+    return [rows.where(cuts_passed == part) for part in range(len(cuts) + 1)]
 
 
 def in_any_order(rows: DataFrame, key: Sequence[str], parts: int) -> list[DataFrame]:
