@@ -75,11 +75,10 @@ def test_retries_release_or_redate_ledger_rows(land, store):
 
 
 def test_a_merge_by_date_takes_late_plays_and_leaves_other_dates_alone(spark, store):
-    table = DatedPlays(store())
-    stored = frame(spark, PLAYS, [(1, "2023-12-01T00:00:00Z", "t0"), (1, at(60), "kept"), (1, "never", "t0")])
-    table.store(stored)
-    table.store(stored)
-    # A file that cannot be read, made up for the test, shows that the merge does not open this date.
+    table = DatedPlays(store(plays=[(1, "2023-12-01T00:00:00Z", "t0"), (1, at(60), "kept"), (1, "never", "t0")]))
+    table.catch_up()
+    table.catch_up()
+    # A file that cannot be read, made up for the test, shows that later writes do not open this date.
     [old_file] = Path(table.path, "play_date=2023-12-01").glob("*.parquet")
     content = old_file.read_bytes()
     old_file.write_bytes(bytes(len(content)))
@@ -87,11 +86,14 @@ def test_a_merge_by_date_takes_late_plays_and_leaves_other_dates_alone(spark, st
     late = "2024-01-09T01:00:00+02:00"
     pages = frame(spark, RECENT_PLAYS, [page(1, item(at(60), "ignored"), item(late, "t2"), item(late, "t1"))])
     assert [table.merge(pages).count() for _ in range(2)] == [1, 0]
+    table.warehouse.table(PLAYS).append(frame(spark, PLAYS, [(1, late, "merged before"), (1, at(90), "loaded")]))
+    table.catch_up()
 
     old_file.write_bytes(content)
     assert rows_of(table.read(), "play_date", "track_id") == [
         (date(2023, 12, 1), "t0"),
         (date(2024, 1, 8), "t1"),
         (date(2024, 1, 9), "kept"),
+        (date(2024, 1, 9), "loaded"),
     ]
     assert rows_of(table.warehouse.read(UNDATED_PLAYS)) == [(1, "never", "t0")]

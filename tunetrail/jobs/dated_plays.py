@@ -17,7 +17,6 @@ from tunetrail.operators.joins import absent_from, stack
 from tunetrail.plans.history import count_plays, timed
 from tunetrail.plans.polls import polled_plays
 from tunetrail.schemas import PLAYS, RECENT_PLAYS, TableSpec
-from tunetrail.session import run_together
 from tunetrail.sources import folders
 from tunetrail.sources.landing import Landing
 from tunetrail.sources.scratch import materialize
@@ -48,23 +47,31 @@ class DatedPlays:
             return self.warehouse.table(PLAYS_BY_DATE).scan()
         return spark.read.schema(PLAYS_BY_DATE.schema).parquet(self.path)
 
-    def store(self, plays: DataFrame) -> None:
-        """Lay out stored plays by date, and set those with an unreadable time aside in ``undated_plays``."""
-        undated = self.warehouse.table(UNDATED_PLAYS)
-        unreadable = absent_from(plays.where(instant_of(F.col("played_at")).isNull()), undated.read(), PLAYS.key)
-        dated = absent_from(_with_date(timed(plays)), self.read(), PLAYS.key)
-        run_together(self.warehouse.spark, [lambda: self._append(dated), lambda: undated.append(unreadable)])
+    def catch_up(self) -> None:
+        """Lay out the plays stored since the last call; those with an unreadable time go to ``undated_plays``.
+
+        That table is written last, under the number of the plays' latest load, and so records the progress.
+        """
+        plays, undated = self.warehouse.table(PLAYS), self.warehouse.own_table(UNDATED_PLAYS)
+        if new := plays.loads(first=undated.next_load()):
+            stored = plays.scan(*(load.path for load in new))
+            self._append(self._absent(_with_date(timed(stored))))
+            undated.append(stored.where(instant_of(F.col("played_at")).isNull()), new[-1].number)
 
     def merge(self, pages: DataFrame) -> DataFrame:
         """Add and return the polled plays whose key is not stored. A key with two tracks takes the least."""
         polled = _with_date(polled_plays(pages)).groupBy(*PLAYS.key, "play_date")
-        polled = materialize(polled.agg(F.min("track_id").alias("track_id")))
-        dates = polled.agg(F.collect_set(F.unix_date("play_date"))).first()[0]
-        same_dates = self.read().where(F.unix_date("play_date").isin(dates))
-        added = materialize(absent_from(polled, same_dates, PLAYS.key))
+        added = materialize(self._absent(polled.agg(F.min("track_id").alias("track_id"))))
         self._append(added)
         return added
 
+    def _absent(self, rows: DataFrame) -> DataFrame:
+        if not folders.exists(self.warehouse.spark, self.path):
+            return rows
+        day = F.unix_date("play_date").alias("day")
+        days = [row.day for row in rows.select(day).distinct().collect()]
+        return absent_from(rows, self.read().where(day.isin(days)), PLAYS.key)
+
     def _append(self, rows: DataFrame) -> None:
         # Rebalancing gathers each date into few files, yet splits a busy date over several tasks.
         balanced = rows.select(*PLAYS_BY_DATE.columns).hint("rebalance", "play_date")
@@ -93,7 +100,7 @@ def summarize_dates(plays: DataFrame, added: DataFrame) -> DataFrame:
 def update_dated_plays(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Bring the plays by date up to the stored plays, merge the polled ones in, and summarize each date."""
     table = DatedPlays(warehouse)
-    table.store(warehouse.read(PLAYS))
+    table.catch_up()
     added = table.merge(landing.read(RECENT_PLAYS))
     return summarize_dates(table.read(), added)
 

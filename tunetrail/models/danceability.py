@@ -1,15 +1,13 @@
 """Predicting danceability for the songs that the lookups left without features.
 
-The model is a hierarchy of smoothed rates: the share of danceable songs by the same artist is pulled
-toward that of the artist's genres, and those toward the share among all songs. Rates are sums, so a
-song's own recording can be taken out of every one of them exactly. Each labelled song thus gets the
-prediction of a model trained without its ISRC, at the cost of training once.
+The model is a hierarchy of smoothed rates: the share of danceable recordings by the same artist is pulled
+toward that of the artist's genres, and those toward the share among all recordings. A recording counts once
+in each rate, however many songs share it, so its label can be taken out again exactly. Each labelled song
+thus gets the prediction of a model trained without its ISRC, at the cost of training once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from tunetrail.sources.warehouse import read_tables
 
 _, DANCEABLE, NOT_DANCEABLE = LABEL_SCALES["danceability"]
 
-# How many labelled songs the broader rate counts for at each level.
+# How many labelled recordings the broader rate counts for at each level.
 OVERALL_PRIOR = 2.0
 GENRE_PRIOR = 5.0
 ARTIST_PRIOR = 2.0
@@ -36,41 +34,34 @@ def label_songs(songs: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def _tally() -> Column:
-    label = F.col("known_label")
-    return F.struct(F.count_if(label == DANCEABLE).alias("danceable"), F.count(label).alias("labelled"))
-
-
-def _with_tally(rows: DataFrame, training: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return lookup(rows, training.dropna(subset="known_label").groupBy(*keys).agg(_tally().alias(name)), keys, "left")
+def _tally(songs: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Per key, a struct ``name`` that counts the distinct ``labelled`` recordings and the ``danceable`` ones."""
+    recordings = songs.select(*keys, "isrc", "known_label").dropna().distinct()
+    danceable = F.count_if(F.col("known_label") == DANCEABLE).alias("danceable")
+    return recordings.groupBy(*keys).agg(F.struct(danceable, F.count("*").alias("labelled")).alias(name))
 
 
-def _rate(group: str, own: str, broader: Column, prior: float) -> Column:
-    """The danceable share of a ``group`` tally without the song's ``own`` recording, smoothed."""
-
-    def others(count: str) -> Column:
-        return F.coalesce(F.col(group)[count], F.lit(0)) - F.coalesce(F.col(own)[count], F.lit(0))
-
-    return (others("danceable") + prior * broader) / (others("labelled") + prior)
+def _rate(tally: Column, broader: Column, prior: float) -> Column:
+    """The danceable share of a tally without the song's own recording, pulled toward a ``broader`` rate."""
+    label = F.col("known_label")
+    danceable = F.coalesce(tally["danceable"] - label.eqNullSafe(DANCEABLE).cast("int"), F.lit(0))
+    labelled = F.coalesce(tally["labelled"] - label.isNotNull().cast("int"), F.lit(0))
+    return (danceable + prior * broader) / (labelled + prior)
 
 
 def estimate_danceability(songs: DataFrame, genres: DataFrame, features: DataFrame) -> DataFrame:
     """Every song's ``known_label`` and its ``danceable_prob``, which never depends on that label."""
-    labelled = materialize(label_songs(songs, features))
-    rated = _with_tally(labelled, labelled, ["isrc"], "own").withColumn("all", labelled.agg(_tally()).scalar())
-    rated = rated.withColumn("overall_rate", _rate("all", "own", F.lit(0.5), OVERALL_PRIOR))
-
-    training = lookup(labelled, genres, "artist_id")
-    tagged = _with_tally(lookup(rated, genres, "artist_id"), training, ["genre"], "in_genre")
-    tagged = _with_tally(tagged, training, ["genre", "isrc"], "own_in_genre")
-    by_genre = tagged.groupBy("track_id").agg(
-        F.avg(_rate("in_genre", "own_in_genre", F.col("overall_rate"), GENRE_PRIOR)).alias("genre_rate")
+    songs = materialize(label_songs(songs, features))
+    overall_rate = _rate(_tally(songs, "overall").scalar(), F.lit(0.5), OVERALL_PRIOR)
+
+    tagged = lookup(songs, genres, "artist_id")
+    genre_rates = lookup(tagged, _tally(tagged, "in_genre", "genre"), "genre", "left").groupBy("track_id").agg(
+        F.avg(_rate(F.col("in_genre"), overall_rate, GENRE_PRIOR)).alias("genre_rate")
     )
 
-    rated = _with_tally(rated, labelled, ["artist_id"], "by_artist")
-    rated = _with_tally(rated, labelled, ["artist_id", "isrc"], "own_by_artist")
-    chance = _rate("by_artist", "own_by_artist", F.coalesce("genre_rate", "overall_rate"), ARTIST_PRIOR)
-    return rated.join(by_genre, "track_id", "left").select(
+    rated = lookup(songs, _tally(songs, "by_artist", "artist_id"), "artist_id", "left")
+    chance = _rate(F.col("by_artist"), F.coalesce("genre_rate", overall_rate), ARTIST_PRIOR)
+    return rated.join(genre_rates, "track_id", "left").select(
         "track_id", "known_label", F.round(chance, 9).alias("danceable_prob")
     )
 

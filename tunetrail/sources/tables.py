@@ -53,10 +53,10 @@ class Table:
     spec: TableSpec
     origin: str | None = None
 
-    def loads(self) -> list[Load]:
-        """The published loads that make up the table, oldest first."""
-        version, loads = self._current_version()
-        return loads if version else self._inherited_loads() + loads
+    def loads(self, first: int = 0) -> list[Load]:
+        """The published loads that make up the table, in order, from number ``first`` on."""
+        version, own = self._current_version()
+        return [load for load in (own if version else self._inherited_loads() + own) if load.number >= first]
 
     def next_load(self) -> int:
         """The number after that of the latest load; 0 for a table that does not exist."""
@@ -68,7 +68,7 @@ class Table:
 
     def read(self, first_load: int = 0) -> DataFrame:
         """The rows as of now; later writes do not show. A table that does not exist has none."""
-        return self.scan(*(load.path for load in self.loads() if load.number >= first_load))
+        return self.scan(*(load.path for load in self.loads(first_load)))
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. A write with a ``number`` that the table has reached already is skipped."""
