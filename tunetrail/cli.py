@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 
 from tunetrail.jobs import maintenance
 from tunetrail.jobs.audit import audit_landing
+from tunetrail.jobs.bootstrap import set_up
 from tunetrail.jobs.dated_plays import update_dated_plays
 from tunetrail.jobs.enrich import enrich
 from tunetrail.jobs.export import DEFAULT_REPORTS, REPORT_NAMES, export
 from tunetrail.jobs.ingest import ingest
 from tunetrail.jobs.reach import update_daily_reach
 from tunetrail.jobs.refresh import refresh
-from tunetrail.jobs.setup import set_up
 from tunetrail.jobs.sync import sync_database
 from tunetrail.plans.estimates import estimate_trailing_reach
 from tunetrail.plans.lookups import RETRY_STATUSES
