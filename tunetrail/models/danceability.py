@@ -1,9 +1,9 @@
 """Predicting danceability for the songs that the lookups left without features.
 
 The model is a hierarchy of smoothed rates: the share of danceable recordings by the same artist is pulled
-toward that of the artist's genres, and those toward the share among all recordings. A recording counts once
-in each rate, however many songs share it, so its label can be taken out again exactly. Each labelled song
-thus gets the prediction of a model trained without its ISRC, at the cost of training once.
+toward that of the artist's genres, and those toward the share among all recordings. A recording is counted
+once, under one home artist, however many songs share it, so its label can be taken out again exactly. Each
+labelled song thus gets the prediction of a model trained without its ISRC, at the cost of training once.
 """
 
 from __future__ import annotations
@@ -26,44 +26,49 @@ GENRE_PRIOR = 5.0
 ARTIST_PRIOR = 2.0
 
 
-def label_songs(songs: DataFrame, features: DataFrame) -> DataFrame:
-    """Each song with its ``known_label``, null unless the classifier gave a definite one."""
+def label_recordings(songs: DataFrame, features: DataFrame) -> DataFrame:
+    """The training set: each song ISRC with a definite ``known_label``, and its least artist as ``home``."""
     definite = features.where(F.col("danceability").isin(DANCEABLE, NOT_DANCEABLE))
-    return lookup(songs, definite, "isrc", "left").select(
-        "track_id", "isrc", empty_to_null("artist_id").alias("artist_id"), F.col("danceability").alias("known_label")
-    )
+    homes = songs.groupBy("isrc").agg(F.min(empty_to_null("artist_id")).alias("home"))
+    return homes.join(definite, "isrc").select("isrc", "home", F.col("danceability").alias("known_label"))
 
 
-def _tally(songs: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Per key, a struct ``name`` that counts the distinct ``labelled`` recordings and the ``danceable`` ones."""
-    recordings = songs.select(*keys, "isrc", "known_label").dropna().distinct()
-    danceable = F.count_if(F.col("known_label") == DANCEABLE).alias("danceable")
-    return recordings.groupBy(*keys).agg(F.struct(danceable, F.count("*").alias("labelled")).alias(name))
+def _tally(danceable: Column, labelled: Column) -> Column:
+    return F.struct(danceable.alias("danceable"), labelled.alias("labelled")).alias("tally")
 
 
-def _rate(tally: Column, broader: Column, prior: float) -> Column:
+def _rate(tally: Column, holds_own: Column, broader: Column, prior: float) -> Column:
     """The danceable share of a tally without the song's own recording, pulled toward a ``broader`` rate."""
-    label = F.col("known_label")
-    danceable = F.coalesce(tally["danceable"] - label.eqNullSafe(DANCEABLE).cast("int"), F.lit(0))
-    labelled = F.coalesce(tally["labelled"] - label.isNotNull().cast("int"), F.lit(0))
+    own_label = F.when(holds_own, F.col("known_label"))
+    danceable = F.coalesce(tally["danceable"], F.lit(0)) - own_label.eqNullSafe(DANCEABLE).cast("int")
+    labelled = F.coalesce(tally["labelled"], F.lit(0)) - own_label.isNotNull().cast("int")
     return (danceable + prior * broader) / (labelled + prior)
 
 
 def estimate_danceability(songs: DataFrame, genres: DataFrame, features: DataFrame) -> DataFrame:
-    """Every song's ``known_label`` and its ``danceable_prob``, which never depends on that label."""
-    songs = materialize(label_songs(songs, features))
-    overall_rate = _rate(_tally(songs, "overall").scalar(), F.lit(0.5), OVERALL_PRIOR)
-
-    tagged = lookup(songs, genres, "artist_id")
-    genre_rates = lookup(tagged, _tally(tagged, "in_genre", "genre"), "genre", "left").groupBy("track_id").agg(
-        F.avg(_rate(F.col("in_genre"), overall_rate, GENRE_PRIOR)).alias("genre_rate")
-    )
-
-    rated = lookup(songs, _tally(songs, "by_artist", "artist_id"), "artist_id", "left")
-    chance = _rate(F.col("by_artist"), F.coalesce("genre_rate", overall_rate), ARTIST_PRIOR)
-    return rated.join(genre_rates, "track_id", "left").select(
-        "track_id", "known_label", F.round(chance, 9).alias("danceable_prob")
+    """Every song's ``known_label`` and its ``danceable_prob``, which never depends on that label.
+
+    Songs that agree in artist, home and label form one case, and only the cases are repeated per genre.
+    """
+    training = materialize(label_recordings(songs, features))
+    counted = _tally(F.count_if(F.col("known_label") == DANCEABLE), F.count("*"))
+    by_artist = training.groupBy(F.col("home").alias("artist_id")).agg(counted)
+    by_genre = lookup(genres.distinct(), by_artist, "artist_id").groupBy("genre").agg(
+        _tally(F.sum("tally.danceable"), F.sum("tally.labelled"))
     )
+    overall_rate = _rate(training.agg(counted).scalar(), F.lit(True), F.lit(0.5), OVERALL_PRIOR)
+
+    songs = lookup(songs, training, "isrc", "left").withColumn("case", F.struct("artist_id", "home", "known_label"))
+    tagged = lookup(songs.select("case").distinct().select("case", "case.*"), genres, "artist_id")
+    home_genres = genres.select(F.col("artist_id").alias("home"), "genre", F.lit(True).alias("at_home"))
+    tagged = lookup(lookup(tagged, home_genres, ["home", "genre"], "left"), by_genre, "genre", "left")
+    genre_rate = F.avg(_rate(F.col("tally"), F.col("at_home"), overall_rate, GENRE_PRIOR)).alias("genre_rate")
+
+    rated = lookup(songs, tagged.groupBy("case").agg(genre_rate), "case", "left")
+    rated = lookup(rated, by_artist, "artist_id", "left")
+    is_home = F.col("home") == F.col("artist_id")
+    chance = _rate(F.col("tally"), is_home, F.coalesce("genre_rate", overall_rate), ARTIST_PRIOR)
+    return rated.select("track_id", "known_label", F.round(chance, 9).alias("danceable_prob"))
 
 
 def predict_danceability(spark: SparkSession, data_dir: str) -> DataFrame:

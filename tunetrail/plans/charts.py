@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunetrail.functions.scores import LABEL_SCALES, PROBABILITY_UNITS, label_mean
+from tunetrail.functions.scores import LABEL_SCALES, LABEL_UNITS, PROBABILITY_UNITS
 from tunetrail.functions.text import LIST_SEPARATOR, empty_to_null, non_empty, release_decade
 from tunetrail.functions.times import utc_month, utc_week
 from tunetrail.operators.joins import lookup
@@ -80,15 +80,28 @@ def profile_decades(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def profile_genres(plays: DataFrame, songs: DataFrame, genres: DataFrame, features: DataFrame) -> DataFrame:
-    """Each genre's mean scores on all five classifiers, over its plays with complete features."""
+    """Each genre's mean scores on all five classifiers, over its plays with complete features.
+
+    Songs are added up per artist before they are repeated for each genre. Only the recordings that several
+    artists share stay apart, since a genre must count each of those once.
+    """
     played = count_plays(plays, "track_id").join(scored_tracks(songs, features), "track_id")
-    male_total = F.sum(F.col("male_units") * F.col("play_count")).cast("double")
-    male_terms = F.sum(F.when(F.col("male_units").isNotNull(), F.col("play_count")))
-    return lookup(played, genres, "artist_id").groupBy("genre").agg(
-        F.sum("play_count").alias("entries"),
+    shared = songs.groupBy("isrc").agg(F.countDistinct("artist_id").alias("artists")).where("artists > 1")
+    marked = lookup(played, shared.withColumn("shared_isrc", F.col("isrc")), "isrc", "left")
+
+    times = F.col("play_count")
+    by_artist = marked.groupBy("artist_id", "shared_isrc").agg(
+        F.sum(times).alias("entries"),
         F.countDistinct("isrc").alias("recordings"),
-        *(label_mean(f"{scale}_units", "play_count").alias(f"{scale}_score") for scale in LABEL_SCALES),
-        (male_total / PROBABILITY_UNITS / male_terms).alias("male_score"),
+        *(F.sum(F.col(f"{score}_units") * times).alias(score) for score in (*LABEL_SCALES, "male")),
+        F.sum(F.when(F.isnotnull("male_units"), times)).alias("male_terms"),
+    )
+    unshared = F.sum(F.when(F.isnull("shared_isrc"), F.col("recordings")).otherwise(0))
+    return lookup(by_artist, genres, "artist_id").groupBy("genre").agg(
+        F.sum("entries").alias("entries"),
+        (unshared + F.countDistinct("shared_isrc")).alias("recordings"),
+        *((F.sum(scale) / (F.sum("entries") * LABEL_UNITS)).alias(f"{scale}_score") for scale in LABEL_SCALES),
+        (F.sum("male").cast("double") / PROBABILITY_UNITS / F.sum("male_terms")).alias("male_score"),
     )
 
 

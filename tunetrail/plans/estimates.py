@@ -81,8 +81,9 @@ def genre_duration_quantiles(
     Lengths are whole seconds, so a genre's histogram stays small and gives the quantiles without error.
     """
     played = count_plays(plays, "track_id").join(songs.where(F.col("duration_sec") > 0), "track_id")
-    histogram = lookup(played, genres, "artist_id").groupBy("genre", "duration_sec").agg(
-        F.sum("play_count").alias("plays")
+    by_artist = played.groupBy("artist_id", "duration_sec").agg(F.sum("play_count").alias("plays"))
+    histogram = lookup(by_artist, genres, "artist_id").groupBy("genre", "duration_sec").agg(
+        F.sum("plays").alias("plays")
     )
     genre = Window.partitionBy("genre")
     cumulative = histogram.withColumns(

@@ -59,14 +59,18 @@ def song_artists(songs: DataFrame) -> DataFrame:
     return songs.where(non_empty("artist_id")).select("track_id", "artist_id")
 
 
-def scored_tracks(songs: DataFrame, features: DataFrame) -> DataFrame:
-    """The tracks with complete audio features, with one ``<score>_units`` column per score."""
-    scored = features.where(has_complete_features()).select(
+def scored_recordings(features: DataFrame) -> DataFrame:
+    """The ISRCs with complete audio features, with one ``<score>_units`` column per score."""
+    return features.where(has_complete_features()).select(
         "isrc",
         *(label_units(scale).alias(f"{scale}_units") for scale in LABEL_SCALES),
         male_units().alias("male_units"),
     )
-    return lookup(songs.select("track_id", "artist_id", "isrc"), scored, "isrc")
+
+
+def scored_tracks(songs: DataFrame, features: DataFrame) -> DataFrame:
+    """The tracks of :func:`scored_recordings`, with their ``artist_id``."""
+    return lookup(songs.select("track_id", "artist_id", "isrc"), scored_recordings(features), "isrc")
 
 
 def in_listening_order(plays: DataFrame, carry: Sequence[str] = ("track_id",), depth: int = 1) -> DataFrame:
