@@ -58,7 +58,8 @@ def for_each_batch(
 def in_time_order(rows: DataFrame, instant: str, parts: int) -> list[DataFrame]:
     """Divide rows into up to ``parts`` consecutive stretches of time with about as many rows each."""
     seconds = F.unix_seconds(instant).alias("seconds")
-    cuts = set(rows.select(seconds).approxQuantile("seconds", [n / parts for n in range(1, parts)], 0.01))
+    shares = [part / parts for part in range(1, parts)]
+    cuts = set(rows.select(seconds).approxQuantile("seconds", shares, 0.01) if shares else [])
     cuts_passed = sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0))
     return [rows.where(cuts_passed == part) for part in range(len(cuts) + 1)]
 
