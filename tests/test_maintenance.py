@@ -90,6 +90,8 @@ def test_a_merge_by_date_takes_late_plays_and_leaves_other_dates_alone(spark, st
     table.catch_up()
 
     old_file.write_bytes(content)
+    table.warehouse.table(PLAYS).replace(table.warehouse.read(PLAYS))
+    table.catch_up()
     assert rows_of(table.read(), "play_date", "track_id") == [
         (date(2023, 12, 1), "t0"),
         (date(2024, 1, 8), "t1"),

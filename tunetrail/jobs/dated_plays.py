@@ -56,7 +56,8 @@ class DatedPlays:
         if new := plays.loads(first=undated.next_load()):
             stored = plays.scan(*(load.path for load in new))
             self._append(self._absent(_with_date(timed(stored))))
-            undated.append(stored.where(instant_of(F.col("played_at")).isNull()), new[-1].number)
+            unreadable = stored.where(instant_of(F.col("played_at")).isNull())
+            undated.append(absent_from(unreadable, undated.read(), PLAYS.key), new[-1].number)
 
     def merge(self, pages: DataFrame) -> DataFrame:
         """Add and return the polled plays whose key is not stored. A key with two tracks takes the least."""

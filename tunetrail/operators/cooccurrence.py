@@ -48,7 +48,7 @@ def frequent_sets(
     """
     codes, coded = _encode(members, group, item, min_shared)
     occurrences = _pairs(coded, group, min_shared, tile_size)
-    pairs = materialize(_frequent(occurrences, ["item", "other"], min_shared))
+    pairs = _frequent(occurrences, ["item", "other"], min_shared)
 
     partners = present_in(occurrences, pairs, ["item", "other"]).select(
         *group, F.col("item").alias("anchor"), F.col("other").alias("item")
@@ -77,8 +77,9 @@ def _decode(rows: DataFrame, codes: DataFrame, **names: str) -> DataFrame:
 
 
 def _frequent(occurrences: DataFrame, items: Sequence[str], min_shared: int) -> DataFrame:
+    """The counted sets, stored: Spark would take them to be as small as the lists and might broadcast them."""
     counted = occurrences.groupBy(*items).agg(F.count("*").alias("shared"))
-    return counted.where(F.col("shared") >= min_shared)
+    return materialize(counted.where(F.col("shared") >= min_shared))
 
 
 def _pairs(

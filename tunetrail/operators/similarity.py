@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetrail.operators.cooccurrence import pair_counts
@@ -76,7 +76,7 @@ def _buckets(members: DataFrame, bands: int, band_width: int) -> DataFrame:
     draws = {f"draw_{n}": F.xxhash64("hash", F.col("first_band") + n) for n in range(_BANDS_PER_ROW)}
     drawn = spread(hashed, "owner", "shard").withColumn("first_band", first_bands).withColumns(draws)
 
-    def bucket(draw: str):
+    def bucket(draw: str) -> Column:
         bin_no = F.pmod(draw, F.lit(band_width))
         least = [F.min(F.when(bin_no == n, F.col(draw))) for n in range(band_width)]
         return F.when(F.size(F.array_compact(F.array(*least))) == band_width, F.xxhash64(*least))
