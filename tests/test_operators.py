@@ -157,6 +157,30 @@ def test_a_giant_group_is_not_paired(spark):
     assert rows_of(pairs.groupBy("shared").count()) == [(2, 100_000)]
 
 
+@pytest.mark.parametrize("widespread", [0, 10, 20, 100])
+def test_nearest_sets_are_exact_however_many_elements_are_set_apart(spark, baskets, widespread):
+    groups = baskets + baskets[10:40]
+    sets = {thing: {n for n, group in enumerate(groups) if thing in group} for thing in range(24)}
+    sets |= {thing: {0, 1} for thing in range(24, 34)} | {34: {0}, 35: {0, 1, 99}}
+    expected = []
+    for a, own in sets.items():
+        scored = [(b, len(own & other), len(own & other) / len(own | other)) for b, other in sets.items() if b != a]
+        best = sorted((pair for pair in scored if pair[1] >= 2), key=lambda pair: (-pair[2], pair[0]))[:3]
+        expected += [(a, *pair, rank) for rank, pair in enumerate(best, start=1)]
+
+    members = frame(spark, "thing int, basket long", [(thing, n) for thing in sets for n in sets[thing]])
+    assert rows_of(similarity.nearest_sets(members, "thing", "basket", 3, 2, widespread)) == sorted(expected)
+
+
+def test_owners_are_not_paired_through_elements_that_all_of_them_have(spark):
+    """All five billion pairs of these owners share enough elements to qualify."""
+    elements = F.explode(F.array(F.lit(-1), F.lit(-2), F.lit(-3), F.floor(F.col("id") / 2)))
+    members = spark.range(100_000).select("id", elements.alias("element"))
+    nearest = similarity.nearest_sets(members, "id", "element", size=2, min_shared=2)
+    summary = nearest.groupBy("rank", "shared", "similarity").agg(F.count("*"), F.max("b"))
+    assert rows_of(summary) == [(1, 4, 1.0, 100_000, 99_999), (2, 3, 0.6, 100_000, 2)]
+
+
 def test_similar_sets_finds_the_hardest_pairs(spark):
     """Sets of ten that share five elements only just pass, and sets that share four must not."""
     owners = {}

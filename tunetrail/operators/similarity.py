@@ -7,8 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunetrail.operators.cooccurrence import pair_counts
-from tunetrail.operators.joins import lookup, present_in, spread
+from tunetrail.operators.cooccurrence import TILE_SIZE, pair_counts
+from tunetrail.operators.joins import both_ways, lookup, present_in, spread, stack
+from tunetrail.operators.ranking import top_per_key
 from tunetrail.sources.scratch import materialize
 
 # Elements of one set that are hashed in the same task.
@@ -16,6 +17,57 @@ _SHARD_SIZE = 4096
 # Bands hashed per aggregation row; few enough for the aggregation to stay in generated code.
 _BANDS_PER_ROW = 8
 
+# An element that more sets than this contain is widespread. As many as fit a 64-bit mask are set apart.
+_WIDESPREAD_OWNERS = 4 * TILE_SIZE
+_MASK_BITS = 64
+
+
+def nearest_sets(
+    members: DataFrame, owner: str, element: str, size: int, min_shared: int, widespread: int = _WIDESPREAD_OWNERS
+) -> DataFrame:
+    """For each owner ``a``, exactly the ``size`` owners ``b`` with the greatest Jaccard ``similarity``.
+
+    ``members`` holds distinct rows. Only pairs with at least ``min_shared`` ``shared`` elements count, and
+    ties in ``rank`` go to the least ``b``.
+    """
+    members = materialize(members.select(F.col(owner).alias("owner"), F.col(element).alias("element")))
+    counted = members.groupBy("element").agg(F.count("*").alias("owners")).where(F.col("owners") > widespread)
+    common = [row.element for row in counted.orderBy(F.desc("owners"), "element").take(_MASK_BITS)]
+    if len(common) < min_shared:
+        pairs = both_ways(pair_counts(members, ["element"], "owner", min_shared), "a", "b")
+    else:
+        pairs = _contenders(members, common, size, min_shared)
+
+    similarity = F.col("shared") / (F.col("a_groups") + F.col("b_groups") - F.col("shared"))
+    scored = pairs.select("a", "b", "shared", similarity.alias("similarity"))
+    return top_per_key(scored, ["a"], [F.desc("similarity"), "b"], size, "rank")
+
+
+def _contenders(members: DataFrame, common: list, size: int, min_shared: int) -> DataFrame:
+    """Pair counts that include each owner's best ``size``, without pairing the owners of ``common`` elements.
+
+    An owner's common elements become a bit mask. Among owners with the same mask, the smallest sets are the
+    most similar to anyone who shares nothing else with them, so ``size + 1`` of them stand in for the rest.
+    """
+    is_common = F.col("element").isin(common)
+    position = F.array_position(F.lit(common), F.col("element")).cast("int")
+    bit = F.call_function("shiftleft", is_common.cast("long"), position - 1)
+    profiles = materialize(members.groupBy("owner").agg(F.count("*").alias("groups"), F.bit_or(bit).alias("mask")))
+
+    eligible = profiles.where(F.bit_count("mask") >= min_shared)
+    stand_ins = top_per_key(eligible, ["mask"], ["groups", "owner"], size + 1, "place")
+    seeking = present_in(members.where(is_common), eligible, "owner").withColumnRenamed("owner", "a")
+    offered = present_in(members.where(is_common), stand_ins, "owner").withColumnRenamed("owner", "b")
+    through_common = lookup(spread(seeking, "a"), offered, "element", hot=common)
+    through_others = both_ways(pair_counts(members.where(~is_common), ["element"], "owner"), "a", "b")
+
+    met = stack([through_common, through_others]).where(F.col("a") != F.col("b"))
+    pairs = met.groupBy("a", "b").agg(F.coalesce(F.max("shared"), F.lit(0)).alias("others"))
+    for side in "ab":
+        pairs = lookup(pairs, profiles.toDF(side, f"{side}_groups", f"{side}_mask"), side)
+    shared = F.col("others") + F.bit_count(F.col("a_mask").bitwiseAND(F.col("b_mask")))
+    return pairs.withColumn("shared", shared).where(F.col("shared") >= min_shared)
+
 
 def bands_needed(threshold: float, min_size: int, band_width: int, miss_rate: float) -> int:
     """How many bands keep the chance of missing a pair below ``miss_rate``.

@@ -9,9 +9,8 @@ from tunetrail.functions.text import non_empty
 from tunetrail.functions.times import utc_date
 from tunetrail.operators.cooccurrence import frequent_sets, pair_counts
 from tunetrail.operators.graphs import spread_labels
-from tunetrail.operators.joins import both_ways, lookup
-from tunetrail.operators.ranking import top_per_key
-from tunetrail.operators.similarity import similar_sets
+from tunetrail.operators.joins import lookup
+from tunetrail.operators.similarity import nearest_sets, similar_sets
 from tunetrail.plans.history import hot_tracks, song_artists, timed
 from tunetrail.schemas import GENRES, PLAYS, RECENT_PLAYS, SONG_DATA
 from tunetrail.sources.scratch import materialize
@@ -21,16 +20,14 @@ from tunetrail.sources.warehouse import read_tables
 def match_audiences(plays: DataFrame, songs: DataFrame, size: int = 10, min_shared: int = 2) -> DataFrame:
     """Each artist's closest artists by the exact Jaccard similarity of their sets of listeners."""
     heard = lookup(plays.select("listener_id", "track_id").distinct(), song_artists(songs), "track_id")
-    audiences = materialize(heard.select("listener_id", "artist_id").distinct())
-    pairs = pair_counts(audiences, ["listener_id"], "artist_id", min_shared)
-    neighbours = both_ways(pairs, "a", "b").select(
+    audiences = heard.select("artist_id", "listener_id").distinct()
+    return nearest_sets(audiences, "artist_id", "listener_id", size, min_shared).select(
         F.col("a").alias("artist_id"),
+        F.col("rank").alias("similar_rank"),
         F.col("b").alias("other_artist_id"),
         F.col("shared").alias("shared_listeners"),
-        (F.col("shared") / (F.col("a_groups") + F.col("b_groups") - F.col("shared"))).alias("similarity"),
+        "similarity",
     )
-    top = top_per_key(neighbours, ["artist_id"], [F.desc("similarity"), "other_artist_id"], size, "similar_rank")
-    return top.select("artist_id", "similar_rank", "other_artist_id", "shared_listeners", "similarity")
 
 
 def pair_genres(genres: DataFrame) -> DataFrame:
