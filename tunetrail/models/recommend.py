@@ -82,7 +82,7 @@ def _first_free_places(taken: DataFrame, size: int) -> DataFrame:
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Ten unheard tracks per listener, learned before the cutoff, and whether each was ``played_later``."""
+    """Ten unheard tracks per listener, learned before the cutoff, and whether each was played after it."""
     training, held_out = split_at(*read_tables(spark, data_dir, PLAYS), cutoff)
     pair = ["listener_id", "track_id"]
     later = held_out.select(*pair, F.lit(True).alias("played_later")).distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,10 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, greatest first. They are fetched only as far as they are used."""
     file_system, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    in_order = file_system.globStatus(location) or []
+    return (in_order[index].getPath().toString() for index in reversed(range(len(in_order))))
 
 
 def touch(spark: SparkSession, path: str) -> None:

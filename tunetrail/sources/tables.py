@@ -116,9 +116,9 @@ class Table:
                 self.publish(self.stage(rows, folder), number, rewrite)
 
     def _current_version(self) -> tuple[int, list[Load]]:
-        for folder in reversed(folders.matching(self.spark, f"{self._folder}/version=*")):
+        for folder in folders.matching(self.spark, f"{self._folder}/version=*"):
             markers = map(_LOAD.fullmatch, folders.matching(self.spark, f"{folder}/load=*/{_MARKER}"))
-            loads = [Load(int(marker["number"]), marker["path"]) for marker in markers]
+            loads = sorted(Load(int(marker["number"]), marker["path"]) for marker in markers)
             if loads:
                 return int(folder.rpartition("=")[2]), loads
         return 0, []
