@@ -5,7 +5,7 @@ Plays are counted per track before any join, so the joins handle the catalog and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetrail.functions.scores import LABEL_SCALES, LABEL_UNITS, PROBABILITY_UNITS
@@ -96,12 +96,17 @@ def profile_genres(plays: DataFrame, songs: DataFrame, genres: DataFrame, featur
         *(F.sum(F.col(f"{score}_units") * times).alias(score) for score in (*LABEL_SCALES, "male")),
         F.sum(F.when(F.isnotnull("male_units"), times)).alias("male_terms"),
     )
+
+    def total(name: str) -> Column:
+        return F.sum(F.col(name) * F.col("genre_rows"))
+
+    tags = genres.groupBy("artist_id", "genre").agg(F.count("*").alias("genre_rows"))
     unshared = F.sum(F.when(F.isnull("shared_isrc"), F.col("recordings")).otherwise(0))
-    return lookup(by_artist, genres, "artist_id").groupBy("genre").agg(
-        F.sum("entries").alias("entries"),
+    return lookup(by_artist, tags, "artist_id").groupBy("genre").agg(
+        total("entries").alias("entries"),
         (unshared + F.countDistinct("shared_isrc")).alias("recordings"),
-        *((F.sum(scale) / (F.sum("entries") * LABEL_UNITS)).alias(f"{scale}_score") for scale in LABEL_SCALES),
-        (F.sum("male").cast("double") / PROBABILITY_UNITS / F.sum("male_terms")).alias("male_score"),
+        *((total(scale) / (total("entries") * LABEL_UNITS)).alias(f"{scale}_score") for scale in LABEL_SCALES),
+        (total("male").cast("double") / PROBABILITY_UNITS / total("male_terms")).alias("male_score"),
     )
 
 
