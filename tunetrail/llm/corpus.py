@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +61,17 @@ def join_facts(rows: DataFrame, facts: DataFrame, on: str, how: str, folder: str
     if facts.count() <= int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_MAX_BROADCAST_ROWS))):
         return rows.join(F.broadcast(facts), on, how)
     return lookup(rows, facts, on, how)
+
+
+def revise(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], new_text: str = "text") -> DataFrame:
+    """Let an operator drop documents or give them a ``new_text``, and return the columns of ``docs``.
+
+    The other columns travel in a struct, so the operator's results replace none of them. ``n_chars``, if there is
+    one, follows a text that changes.
+    """
+    wrapped = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    row = F.col("row").withField("text", F.col(new_text))
+    if "n_chars" in docs.columns:
+        length = F.length(new_text).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.col(new_text) != F.col("text"), length).otherwise(F.col("row.n_chars")))
+    return operator(wrapped).select(row.alias("row")).select("row.*")

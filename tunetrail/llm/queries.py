@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetrail.llm.corpus import held_out, join_facts, read_texts, training_labels
+from tunetrail.llm.corpus import held_out, join_facts, read_table, read_texts, training_labels
+from tunetrail.llm.decontamination import find_contamination
+from tunetrail.llm.extraction import extract_main_text, starter_extractor
+from tunetrail.llm.near_duplicates import group_near_duplicates
+from tunetrail.llm.packing import cut_pieces, pack_pieces
+from tunetrail.llm.pii import find_personal_data, starter_tagger
+from tunetrail.llm.pii_patterns import KINDS
 from tunetrail.llm.quality_classifier import fit_quality, score_quality
 from tunetrail.llm.quality_rules import apply_rules, fit_log_ratios
 from tunetrail.llm.sharding import assign_shards, write_shards
@@ -13,6 +21,9 @@ from tunetrail.llm.toxicity import fit_toxicity, score_toxicity
 from tunetrail.llm.warc import read_archives, resolve_revisits, write_archives
 from tunetrail.sources.scratch import scratch_folder
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, with revisit records for repeated payloads, and describe each record as read back."""
@@ -29,6 +40,57 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those in a standard spelling."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    standard = F.filter("spans", lambda span: span.standard)
+    found = find_personal_data(read_texts(spark, data_dir), starter_tagger())
+    digest = F.sha2(listed(standard), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of the benchmark, and a digest of those items."""
+    found = find_contamination(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 4,096 tokens."""
+    return packing_layout(read_texts(spark, data_dir), tokenizer_dir)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents, with a checksum in place of each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = cut_pieces(docs, tokenizer_file, END_OF_DOCUMENT)
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    extracted = extract_main_text(read_texts(spark, data_dir, "pages"), starter_extractor())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one of the group that stays."""
+    return group_near_duplicates(read_texts(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures and whether it is kept. The documents labelled good are the trusted text."""
     docs = read_texts(spark, data_dir).select("doc_id", "text")
