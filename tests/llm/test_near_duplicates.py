@@ -13,7 +13,7 @@ from tunetrail.llm import near_duplicates
 from tunetrail.llm.corpus import MAX_BROADCAST_SETTING
 from tunetrail.llm.lsh_forest import REGION_SIZE, TREES, forest_keys, grow_forest, neighbour_pairs
 from tunetrail.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from tunetrail.llm.prefix_filter import possible_links
+from tunetrail.llm.prefix_filter import contenders, possible_links, set_prefixes
 from tunetrail.llm.shingles import shingle_sets
 
 
@@ -74,11 +74,12 @@ def test_the_forest_pairs_all_of_a_small_group_and_a_bounded_number_in_a_crowd(s
     assert 5000 < len(found) < 5000 * TREES * 3
 
 
-def test_prefix_filtering_misses_no_link_between_components(spark, tmp_path):
+def test_prefix_filtering_misses_no_link_between_components(spark):
     random = Random(3)
     rows = [(n, n % 7, random.sample(range(14), random.randint(1, 12))) for n in range(150)]
     sets = frame(spark, "id long, component long, shingles array<long>", rows)
-    found = set(rows_of(possible_links(sets, 75, str(tmp_path)), "a", "b"))
+    viable = contenders(set_prefixes(sets, 75))
+    found = set(rows_of(possible_links(viable, viable), "a", "b"))
     across = {(a[0], b[0]): is_link(set(a[2]), set(b[2])) for a, b in combinations(rows, 2) if a[1] != b[1]}
     assert {pair for pair, linked in across.items() if linked} <= found <= across.keys()
     assert len(found) < len(across) / 3

@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 
 from tunetrail.llm.batches import rows_of
 from tunetrail.llm.shingles import chain, mix, signatures
-from tunetrail.operators.joins import lookup
+from tunetrail.operators.joins import lookup, stack
+from tunetrail.operators.ranking import top_per_key
 
 TREES, ROOT_DEPTH = 32, 4
 SIGNATURE_LENGTH = TREES * ROOT_DEPTH
 # A region is the sets under one prefix, as soon as that prefix is long enough for them to be this few.
 REGION_SIZE = 8
+# A large group of near copies crowds every tree, and a few of them are enough to connect it.
+CROWDED_TREES = 4
 
 _DIGITS_PER_WORD = 16
 _DIGIT_WORDS = SIGNATURE_LENGTH // _DIGITS_PER_WORD
-_SORTED_TOGETHER = 4096
+_SORTED_TOGETHER = 1024
 
 
 def forest_keys(sets: list[np.ndarray]) -> dict[str, pa.Array]:
@@ -51,16 +54,17 @@ def estimated_similarity(digits: Column, other_digits: Column) -> Column:
 
 
 def grow_forest(sets: DataFrame) -> DataFrame:
-    """For ``(id, size, roots, digits)``: a row ``(id, root, crowded, neighbours)`` for each root that a set shares.
+    """For ``(id, size, roots, digits)``: ``(id, root, crowded, depth, neighbours)`` for each root that a set shares.
 
     The neighbours are the next set in the tree's order, all later ones of the set's region, and the smallest set
     under the root, which is the likeliest partner where a root stands for a shared passage. A root is ``crowded`` if
     it holds more than one region, so that not every two of its sets are neighbours. The most crowded roots are
     sorted in parts, by different tasks.
     """
-    tree = F.col("tree")
-    path = F.col("digits")[((tree * ROOT_DEPTH / _DIGITS_PER_WORD).cast("int") + 1 + tree % 4) % _DIGIT_WORDS]
-    entries = sets.select("*", F.posexplode("roots").alias("tree", "root")).select("id", "size", "root", path.alias("path"))
+    # A tree's path is a word of digits other than the one that holds its root's values.
+    tree, per_word = F.col("tree"), _DIGITS_PER_WORD // ROOT_DEPTH
+    path = F.col("digits")[((tree / per_word).cast("int") + 1 + tree % per_word) % _DIGIT_WORDS].alias("path")
+    entries = sets.select("*", F.posexplode("roots").alias("tree", "root")).select("id", "size", "root", path)
     shared = lookup(entries, entries.groupBy("root").count().where(F.col("count") > 1), "root")
     part = F.pmod(F.xxhash64("id", "root"), F.ceil(F.col("count") / _SORTED_TOGETHER))
     in_order = Window.partitionBy("root", "part").orderBy("path", F.xxhash64("id", "root"), "id")
@@ -77,11 +81,15 @@ def grow_forest(sets: DataFrame) -> DataFrame:
     ]
     whole_part = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     smallest = F.min(F.struct("size", "id")).over(whole_part)["id"]
-    neighbours = F.array(F.lead("id").over(in_order), *in_region, smallest).alias("neighbours")
-    return shared.withColumn("part", part).select("id", "root", (F.col("count") > REGION_SIZE).alias("crowded"), neighbours)
+    neighbours = F.array_compact(F.array(F.lead("id").over(in_order), *in_region, smallest)).alias("neighbours")
+    crowded = (F.col("count") > REGION_SIZE).alias("crowded")
+    return shared.withColumn("part", part).select("id", "root", crowded, common_prefix(1).alias("depth"), neighbours)
 
 
 def neighbour_pairs(forest: DataFrame) -> DataFrame:
-    """The distinct pairs ``a < b`` that are neighbours in some tree."""
-    pairs = forest.select("id", F.explode("neighbours").alias("other")).where(F.col("id") != F.col("other"))
+    """The distinct pairs ``a < b`` of neighbours. Of a set's crowded roots, those with its deepest matches count."""
+    deepest_first = [F.desc("depth"), F.xxhash64("id", "root")]
+    deepest = top_per_key(forest.where("crowded"), ["id"], deepest_first, CROWDED_TREES, "rank")
+    proposing = stack([forest.where(~F.col("crowded")), deepest])
+    pairs = proposing.select("id", F.explode("neighbours").alias("other")).where(F.col("id") != F.col("other"))
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()

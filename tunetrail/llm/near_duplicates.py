@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tunetrail.llm.batches import list_of, offsets_of, over_texts, struct_of, with_fields
 from tunetrail.llm.corpus import join_facts
 from tunetrail.llm.lsh_forest import estimated_similarity, forest_keys, grow_forest, neighbour_pairs
-from tunetrail.llm.prefix_filter import possible_links
+from tunetrail.llm.prefix_filter import contenders, most_central, possible_links, set_prefixes
 from tunetrail.llm.shingles import fingerprints, shingle_sets
 from tunetrail.operators.graphs import component_roots
 from tunetrail.operators.joins import lookup, present_in
@@ -30,6 +31,8 @@ from tunetrail.sources.scratch import materialize, working_folder
 _SKETCH = "size long, fingerprint binary, roots array<long>, digits array<long>"
 # A pair is dismissed on its signatures if their estimate is this far, about six standard errors, below the threshold.
 _ESTIMATE_MARGIN = 0.25
+# Comparing this many pairs costs less than another round of choosing among them.
+_FEW_PAIRS = 5000
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -62,8 +65,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
         components.confirm(proposed)
         unsettled = materialize(_in_mixed_crowds(components.label(crowds, "id", "component")), folder)
         if not unsettled.isEmpty():
-            remaining = possible_links(join_facts(sets, unsettled, "id", "inner", folder), percent, folder)
-            components.confirm(_plausible(remaining, estimates, percent))
+            prefixes = materialize(set_prefixes(join_facts(sets, unsettled, "id", "inner", folder), percent), folder)
+            viable = materialize(contenders(prefixes), folder)
+            components.confirm(_plausible(possible_links(viable, most_central(viable)), estimates, percent))
+            relabelled = components.label(viable.drop("component", "main"), "id", "component")
+            viable = materialize(contenders(relabelled), folder)
+            components.confirm(_plausible(possible_links(viable, viable), estimates, percent))
 
         labelled = components.label(sketches.select("id", "size"), "id", "component_id")
         kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -156,15 +163,22 @@ class _Components:
         self._least = materialize(moved.unionByName(merged), self._folder)
 
     def confirm(self, pairs: DataFrame) -> None:
-        """Add the pairs that are links. Those within one component would change nothing and are not compared."""
-        for choose in (self._most_promising, lambda rest: rest):
+        """Add the pairs that are links. Those within one component would change nothing and are not compared.
+
+        Rounds of a few pairs per component go on while they settle many others, and then all the rest is compared.
+        """
+        before = math.inf
+        while True:
             labelled = self.label(self.label(pairs.select("a", "b", "estimate"), "a", "from"), "b", "to")
             pairs = materialize(labelled.where(F.col("from") != F.col("to")), self._folder)
-            if pairs.isEmpty():
-                return
-            chosen = materialize(choose(pairs), self._folder)
+            n_pairs = pairs.count()
+            if not _FEW_PAIRS < n_pairs < 0.75 * before:
+                break
+            chosen = materialize(self._most_promising(pairs), self._folder)
             self.add(self._links_among(chosen))
-            pairs = pairs.join(chosen, ["a", "b"], "left_anti")
+            pairs, before = pairs.join(chosen, ["a", "b"], "left_anti"), n_pairs
+        if n_pairs:
+            self.add(self._links_among(pairs))
 
     def _most_promising(self, pairs: DataFrame) -> DataFrame:
         """For each component, a likely link to the least component and one at random, or else its best estimate.

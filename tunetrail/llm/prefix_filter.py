@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetrail.operators.joins import lookup
-from tunetrail.sources.scratch import materialize
+from tunetrail.operators.ranking import top_per_key
 
 
-def possible_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """For ``(id, component, shingles)``: pairs ``a < b``, among them all across components with this similarity."""
+def set_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """For ``(id, component, shingles)``: each ``shingle`` that could be the first which a set shares with a partner.
+
+    ``reach`` is the size of the largest set that could then still have this similarity with it.
+    """
     members = sets.select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     # Only a shingle that occurs in two components can be part of an overlap between components.
     spanning = members.groupBy("shingle").agg(
@@ -23,12 +26,14 @@ def possible_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     )
     members = lookup(members, spanning.where("spans").drop("spans"), "shingle")
 
-    # ``reach`` is the size of the largest set that can be similar enough if this is the first shingle in common.
     remaining = F.dense_rank().over(Window.partitionBy("id", "size").orderBy(F.desc("uses"), "shingle"))
     reach = F.floor(remaining.cast("long") * (100 + percent) / percent) - F.col("size")
     prefixes = members.withColumn("reach", reach).where(100 * F.col("reach") >= percent * F.col("size").cast("long"))
-    prefixes = materialize(prefixes.drop("uses"), folder)
+    return prefixes.drop("uses")
+
 
+def contenders(prefixes: DataFrame) -> DataFrame:
+    """The prefix rows that have a chance under their shingle, each with that shingle's ``main`` component."""
     bounds = [F.min("size").alias("size"), F.max("reach").alias("reach")]
     per_component = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("sets"), *bounds)
     per_shingle = per_component.groupBy("shingle").agg(
@@ -40,11 +45,21 @@ def possible_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     viable = lookup(prefixes, per_shingle.where(F.col("components") > 1), "shingle").where(
         (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
     )
-    viable = materialize(viable.select("shingle", "id", "component", "size", "reach", "main"), folder)
+    return viable.select("shingle", "id", "component", "size", "reach", "main")
+
+
+def most_central(viable: DataFrame, count: int = 3) -> DataFrame:
+    """Under each shingle, the contenders with the least text of their own, which are anyone's likeliest partners."""
+    return top_per_key(viable, ["shingle"], [F.col("size") - F.col("reach"), "id"], count, "rank")
+
+
+def possible_links(viable: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` across components. With all contenders as ``partners``, every link is among them.
 
-    # Every pair across components has a set outside the shingle's main one, whose sets thus never meet each other.
+    Each such pair has a set outside the shingle's main component, whose own sets thus never meet each other.
+    """
     outsiders = viable.where(F.col("component") != F.col("main")).select("shingle", F.struct("*").alias("other"))
-    pairs = lookup(viable, outsiders, "shingle").where(
+    pairs = lookup(partners, outsiders, "shingle").where(
         (F.col("component") != F.col("other.component"))
         & (F.col("size") <= F.col("other.reach"))
         & (F.col("other.size") <= F.col("reach"))
