@@ -25,7 +25,9 @@ def test_words_are_those_of_a_plain_split(texts: list[str]):
 
 def test_a_function_gets_whole_texts_in_slices_of_bounded_size(spark):
     docs = documents(spark, ["aaaa", None, "bbbb", "c" * 30, "dd"]).coalesce(1)
-    sliced = over_texts(lambda texts: pa.array(["|".join(texts.to_pylist())] * len(texts)), "string", "text", max_bytes=10)
+    sliced = over_texts(
+        lambda texts: pa.array(["|".join(texts.to_pylist())] * len(texts)), "string", "text", max_bytes=10
+    )
     assert rows_of(docs.select(sliced.alias("slice")).distinct()) == [("aaaa||bbbb",), ("c" * 30,), ("dd",)]
 
 

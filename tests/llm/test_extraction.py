@@ -21,6 +21,7 @@ from tunetrail.llm.queries import main_texts
 from tunetrail.llm.tree_crf import Forest, marginals
 
 SENTENCE = "The band played until the last train had left, and nobody in the hall seemed to mind."
+PIECES = "<p> </p> <div> </div> <a> </a> <b> </b> <li> <td> <br/> </body> x &amp; </h1>".split()
 
 
 def main_text(page: str) -> str:
@@ -45,7 +46,7 @@ def test_blocks_of_sloppy_markup(page: str, blocks: list[str]):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <b> </b> <li> <td> <br/> </body> x &amp; </h1>".split())))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_no_nesting_loses_text(pieces: list[str]):
     expected = "".join(html.unescape(piece) for piece in pieces if piece[0] != "<")
     assert "".join(node.text for node in parse_blocks("".join(pieces))) == expected
@@ -86,7 +87,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
 
-    expected = [(page_id, article(page)) for page_id, page in rows_of(read_table(spark, sample_dir, "pages").drop("url"))]
+    pages = rows_of(read_table(spark, sample_dir, "pages"), "page_id", "html")
+    expected = [(page_id, article(page)) for page_id, page in pages]
     assert rows_of(main_texts(spark, sample_dir), "page_id", "text") == expected
 
 

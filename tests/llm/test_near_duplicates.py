@@ -45,9 +45,11 @@ def crowds(random: Random) -> list[str]:
     return texts + [f"{numbered(0, 104, 'p')} {numbered(0, random.randint(9, 40), f'{n}_')}" for n in range(150)]
 
 
-def test_groups_equal_brute_force(spark):
+def test_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FEW_PAIRS", 100)
     random = Random(0)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, edited(LONG_TEXT, random, 900), "ONE", "one two", "É", "é", "a b c d e", "A  b\nc d e"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, edited(LONG_TEXT, random, 900)]
+    texts += ["ONE", "one two", "É", "é", "a b c d e", "A  b\nc d e"]
     texts += [numbered(0, end, "t") for end in (34, 44, 58)]
     texts += [numbered(start, start + 100, "chain") for start in range(0, 400, 10)] + crowds(random)
     random.shuffle(texts)
@@ -87,7 +89,8 @@ def test_prefix_filtering_misses_no_link_between_components(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = numbered(0, 50)
-    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (None, text), (8, "a"), (8, "b"), (9, "b"), (2, None)]
+    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (None, text)]
+    rows += [(8, "a"), (8, "b"), (9, "b"), (2, None)]
     docs = with_clashes(frame(spark, DOCUMENT, rows), "kept", "count", "row")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -36,6 +36,7 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(name: str):
     random = Random(0)
     pieces = [*"  \n\t\r\x1c\x85 ́eΣİ'1!.漢\U0001f3b5\x00", "'s", "Word", "<|endoftext|>", "ᄀ", "ᅡ"]
     texts = ["".join(random.choices(pieces, k=random.randrange(30))) for _ in range(500)]
+    texts += ["".join(random.choices([*map(chr, range(0x180)), *" .,;:!?" * 9], k=200)) for _ in range(500)]
     expected = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
     for _ in range(2):
         encoded = encoder_for(tokenizer_file(name)).encode(pa.array(texts))
@@ -65,13 +66,15 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
 
 def test_every_document_can_be_read_back_from_the_sequences(spark):
     random, capacity = Random(0), 48
-    texts = [*ODD_TEXTS, "a " * (capacity - 1), "a " * capacity, *(prose(random, random.randrange(40)) for _ in range(99))]
+    texts = [*ODD_TEXTS, "a " * (capacity - 1), "a " * capacity]
+    texts += [prose(random, random.randrange(40)) for _ in range(99)]
     pieces = cut_pieces(with_clashes(documents(spark, texts), "start", "piece"), tokenizer_file(), 2, capacity)
     packed = pack_pieces(with_clashes(pieces, "offset", "part", "piece", "count"), capacity)
     sequences = dict(rows_of(assemble_sequences(packed, capacity=capacity), "sequence_id", "ids"))
 
     restored: list[list[int]] = [[] for _ in texts]
-    for doc_id, start, length, sequence, offset in rows_of(packed, "doc_id", "start", "length", "sequence_id", "offset"):
+    layout = rows_of(packed, "doc_id", "start", "length", "sequence_id", "offset")
+    for doc_id, start, length, sequence, offset in layout:
         assert start == len(restored[doc_id])
         restored[doc_id] += unpack(sequences[sequence])[offset : offset + length]
     tokenizer = Tokenizer.from_file(tokenizer_file())

@@ -96,7 +96,8 @@ def test_standard_and_other_spellings_are_masked_and_look_alikes_are_not(spark):
     docs = with_clashes(documents(spark, [*masked, *clean]), "spans", "masked_text")
     found = find_personal_data(docs, starter_tagger())
     assert dict(rows_of(found, "text", "masked_text")) == masked | {text: text for text in clean}
-    assert [tuple(span) for span in found.orderBy("doc_id").first().spans] == [("email", 2, 21, True), ("ip", 27, 36, True)]
+    spans = found.orderBy("doc_id").first().spans
+    assert list(map(tuple, spans)) == [("email", 2, 21, True), ("ip", 27, 36, True)]
 
 
 def test_repeated_rows_and_empty_tables(spark):
@@ -106,7 +107,8 @@ def test_repeated_rows_and_empty_tables(spark):
 
 
 def test_a_kind_of_ones_own_is_learned_from_labelled_rows(spark):
-    rows = [(f"{LONG_TEXT[n * 20 : n * 20 + 20]} #{n:04d}x ok", [("badge", 21, 27), ("other", 0, 3)]) for n in range(200)]
+    spans = [("badge", 21, 27), ("other", 0, 3)]
+    rows = [(f"{LONG_TEXT[n * 20 : n * 20 + 20]} #{n:04d}x ok", spans) for n in range(200)]
     rows += [(None, None), ("short", [("badge", 3, 99)]), ("none", None)]
     labelled = frame(spark, "text string, spans array<struct<kind: string, start: int, end: int>>", rows)
     tagger = fit_tagger(labelled, ["badge"], steps=80)

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from functools import cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -38,13 +38,13 @@ def fit_tagger(
     Rows without text are left out, as are spans of other kinds and spans that do not lie within their text.
     """
 
-    def usable(span):
+    def usable(span: Column) -> Column:
         within = (span["start"] >= 0) & (span["start"] < span["end"]) & (span["end"] <= F.length("text"))
         return span["kind"].isin(*kinds) & within
 
     rows = labelled.dropna(subset="text").select("text", F.filter("spans", usable).alias("spans"))
     sample = rows.orderBy(F.xxhash64("text", "spans")).take(max_examples)
-    examples = [Example(text, [Span(each.kind, each.start, each.end) for each in spans or ()]) for text, spans in sample]
+    examples = [Example(text, [Span(one.kind, one.start, one.end) for one in spans or ()]) for text, spans in sample]
     return train_tagger(examples, kinds, steps=steps)
 
 
@@ -92,4 +92,5 @@ def _clear_of(taken: list[Span], spans: Iterable[Span]) -> Iterable[Span]:
 
 def _mask(text: str, spans: list[Span]) -> str:
     ends = [0, *(span.end for span in spans)]
-    return "".join(f"{text[end : span.start]}[{span.kind.upper()}]" for end, span in zip(ends, spans)) + text[ends[-1] :]
+    pieces = (f"{text[end : span.start]}[{span.kind.upper()}]" for end, span in zip(ends, spans))
+    return "".join(pieces) + text[ends[-1] :]

@@ -30,9 +30,10 @@ _FORMATS = {
     ],
 }
 _LOOK_ALIKES = [
-    *("#", "##", "###", "####", "#####", "########", "#.#", "#.#.", "#.##.#", "v#.#.##", "#,###", "#,###,###", "$##.##"),
-    *("####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "###-###", "(####)", "+##", "[##]"),
-    *("%" * 8, "%" * 32, '~ = "' + "%" * 40 + '"', "~=" + "%" * 18, "~#~##~#", "~_~", "~-~", "@~", "~ @ ~", "at ~"),
+    *("#", "##", "###", "####", "#####", "########", "#.#", "#.#.", "#.##.#", "v#.#.##", "#,###", "#,###,###"),
+    *("$##.##", "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "###-###", "(####)"),
+    *("+##", "[##]", "%" * 8, "%" * 32, '~ = "' + "%" * 40 + '"', "~=" + "%" * 18, "~#~##~#", "~_~", "~-~"),
+    *("@~", "~ @ ~", "at ~"),
     *("https://~.~.com/~/###", "www.~.org", "~.~", "~ | ~ | ~ |", "~!! ~!!", "~*** ~&&& ~$$$", "(~)", "[~]", "~: ~"),
 ]
 
@@ -49,9 +50,10 @@ def _line(random: Random) -> Example:
             value = _value(random, kind)
             spans.append(Span(kind, len(text), len(text) + len(value)))
             text += value + random.choices((" ", ". ", ", "), (6, 1, 1))[0]
+        elif kind == "prose":
+            text += prose(random, random.randint(1, 5)) + " "
         else:
-            text += prose(random, random.randint(1, 5)) if kind == "prose" else _fill(random, random.choice(_LOOK_ALIKES))
-            text += " "
+            text += _fill(random, random.choice(_LOOK_ALIKES)) + " "
     return Example(text.rstrip() + "\n" * random.choices((0, 1, 30), (16, 3, 1))[0], spans)
 
 

@@ -157,4 +157,5 @@ def _weigh(lexicon: Lexicon, examples: DataFrame) -> ToxicityModel:
 
     roots = minimize({"terms": np.sqrt(np.maximum(start, _MIN_WEIGHT))}, gradient, steps=400, rate=0.03)["terms"]
     weights = zip(lexicon.weights, np.square(roots).round(2).tolist())
-    return ToxicityModel(Lexicon({term: weight for term, weight in weights if weight >= _MIN_WEIGHT}, lexicon.exceptions))
+    kept = {term: weight for term, weight in weights if weight >= _MIN_WEIGHT}
+    return ToxicityModel(Lexicon(kept, lexicon.exceptions))
