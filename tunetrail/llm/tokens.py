@@ -1,7 +1,11 @@
-"""Turning batches of texts into token ids with a tokenizer file that every executor can read."""
+"""Turning batches of texts into token ids with a tokenizer file that every executor can read.
+
+Ids are little-endian 32-bit integers, and no special tokens are added.
+"""
 
 from __future__ import annotations
 
+import struct
 from functools import cache
 from itertools import islice
 
@@ -10,57 +14,85 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tunetrail.llm.batches import as_bytes, list_of
+from tunetrail.llm.batches import as_strings, list_of
 from tunetrail.llm.words import WHITE_SPACE, split_words, word_rule
 
 TOKEN_ID = np.dtype("<u4")
 
 _WORDS = word_rule(WHITE_SPACE, lower_case=False)
-_PROBE = b" It's 12  o'clock ,\n\tis it not ? ! "
-_CACHED_WORDS, _CACHED_WORD_BYTES = 800_000, 40
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+_STOPS = ".,;:!?"
+_PROBE = " It's 12  o'clock ,\n\tin McKÉ, is it not?! Yes. So: no; "
+_CACHED_WORDS, _CACHED_WORD_BYTES = 400_000, 40
 
 
 class Encoder:
-    """Gives the ids of each text as little-endian 32-bit integers, without adding special tokens.
+    """Encodes whole texts, which works for any tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return list(map(self._encode_text, as_strings(texts)))
+
+    def _encode_text(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
 
-    A tokenizer that marks word ends and drops white space encodes every word on its own. With one of those, a word is
-    encoded once and then looked up, which gives the same ids several times faster.
+class WordEncoder(Encoder):
+    """Gives the same ids several times faster, for a tokenizer that drops white space and treats each word alone.
+
+    A word is encoded once and then looked up. And a word of plain letters goes straight to the tokenizer's model,
+    since normalizing and splitting, which take most of the time, only replace its letters one by one.
     """
 
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self._tokenize = tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
-        marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_ends and self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
+        forms = {letter: "".join(self._pieces(letter)) for letter in _LATIN_LETTERS}
+        plain = (letter for letter, form in forms.items() if self._pieces(f"{letter}a{letter}") == [f"{form}a{form}"])
+        self._letters, self._forms = "".join(plain), str.maketrans(forms)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return self._encode(as_bytes(texts))
-        words = split_words(texts, _WORDS)
-        per_word = pa.array(self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(list_of(per_word.take(words.ids), words.offsets), b"").to_pylist()
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        unknown = [index for index, known in enumerate(ids) if known is None]
-        for index, encoded in zip(unknown, self._encode([words[index] for index in unknown])):
-            ids[index] = encoded
-            if len(words[index]) <= _CACHED_WORD_BYTES:
-                self._known[words[index]] = encoded
         if len(self._known) > _CACHED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
+            # Frequent words turn up early, so the older entries are the ones worth keeping.
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
+        words, known = split_words(texts, _WORDS), self._known.get
+        per_word = [known(word) or self._learn(word) for word in words.vocabulary.to_numpy(zero_copy_only=False)]
+        return pc.binary_join(list_of(pa.array(per_word, pa.binary()).take(words.ids), words.offsets), b"").to_pylist()
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        stem = text.rstrip(_STOPS)
+        if not stem or stem.strip(self._letters):
+            ids = self._encode_text(text)
+        elif stem == text:
+            ids = _packed([token.id for token in self._tokenize(text.translate(self._forms))])
+        else:
+            parts = stem.encode(), text[len(stem) :].encode()
+            return b"".join([self._known.get(part) or self._learn(part) for part in parts])
+        if len(word) <= _CACHED_WORD_BYTES:
+            self._known[word] = ids
         return ids
 
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
 
 @cache
 def encoder_for(path: str) -> Encoder:
     """The one encoder of this worker process for a tokenizer file."""
-    return Encoder(path)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole, by_word, probe = Encoder(tokenizer), WordEncoder(tokenizer), pa.array([_PROBE])
+    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+    adds_words = any(token.content.rstrip(_STOPS).isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    return by_word if marks_word_ends and not adds_words and by_word.encode(probe) == whole.encode(probe) else whole
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
