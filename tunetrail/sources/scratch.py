@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tunetrail.sources import folders
 
@@ -20,9 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tunetrail-"))
+    context.setCheckpointDir(_removed_on_exit(spark, Path(tempfile.mkdtemp(prefix="tunetrail-")).as_uri()))
     return context.getCheckpointDir()
 
 
@@ -33,14 +34,17 @@ def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     return path
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that is removed when the application ends."""
-    path = _new_folder(spark, shared_folder(spark), purpose)
+def _removed_on_exit(spark: SparkSession, path: str) -> str:
     file_system, location = folders.locate(spark, path)
     file_system.deleteOnExit(location)
     return path
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that is removed when the application ends."""
+    return _removed_on_exit(spark, _new_folder(spark, shared_folder(spark), purpose))
+
+
 @contextmanager
 def working_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
     """A new folder, by default a shared one, that is removed when the block ends."""
@@ -62,3 +66,10 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, counters: Sequence[Column], folder: str) -> tuple[DataFrame, dict[str, int]]:
+    """Like :func:`materialize`, with named aggregates of the rows that are gathered while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *counters), folder)
+    return stored, observation.get
