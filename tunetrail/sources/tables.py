@@ -66,6 +66,17 @@ class Table:
     def exists(self) -> bool:
         return bool(self.loads())
 
+    def was_rewritten(self) -> bool:
+        """Whether rows may have been changed or removed since the table was created."""
+        version = self._current_version()[0]
+        return bool(version or self.origin and Table(self.spark, self.origin, self.spec).was_rewritten())
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions. No read that starts from now on opens them."""
+        current = self._current_version()[0]
+        versions = folders.matching(self.spark, f"{self._folder}/version=*")
+        return sorted(folder for folder in versions if int(folder.rpartition("=")[2]) < current)
+
     def read(self, first_load: int = 0) -> DataFrame:
         """The rows as of now; later writes do not show. A table that does not exist has none."""
         return self.scan(*(load.path for load in self.loads(first_load)))

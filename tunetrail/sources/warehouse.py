@@ -8,8 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunetrail.schemas import STORED_TABLES, TableSpec
+from tunetrail.schemas import STORED_TABLES, TableSpec, record
 from tunetrail.session import run_together
+from tunetrail.sources import folders
 from tunetrail.sources.scratch import scratch_folder
 from tunetrail.sources.tables import Table
 
@@ -57,6 +58,11 @@ class Warehouse:
         run_together(self.spark, (partial(table.append, first) for table, first in zip(absent, rows)))
         return [table.spec for table in absent]
 
+    def superseded_versions(self) -> list[str]:
+        """The folders of all tables, the streams' included, that may be removed once the running reads have ended."""
+        names = sorted(folder.rpartition("/")[2] for folder in folders.matching(self.spark, f"{self.root}/*"))
+        return [folder for name in names for folder in self.own_table(TableSpec(name, record(), ())).superseded()]
+
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL with the current rows of the stored tables as views under their names."""
         for spec in STORED_TABLES:
