@@ -10,20 +10,24 @@ from tunetrail.plans.catalog import current_artists
 from tunetrail.plans.enrich import pending_isrcs
 from tunetrail.plans.lookups import route_features, route_recordings, summarize_attempts
 from tunetrail.plans.polls import page_items, unusable_reason
-from tunetrail.schemas import ARTIST_CATALOG, FEATURE_RESPONSES, RECENT_PLAYS, RECORDING_RESPONSES
+from tunetrail.schemas import ARTIST_CATALOG, FEATURE_RESPONSES, RECENT_PLAYS, RECORDING_RESPONSES, RELEASED_ISRCS
 from tunetrail.sources.scratch import materialize
-from tunetrail.sources.warehouse import read_tables
+from tunetrail.sources.warehouse import Warehouse, read_tables
 
 
-def list_open_lookups(pending: DataFrame, recordings: DataFrame, features: DataFrame) -> DataFrame:
+def list_open_lookups(pending: DataFrame, recordings: DataFrame, features: DataFrame, released: DataFrame) -> DataFrame:
     """The keys without a conclusive response on which ``pending`` ISRCs and their ``play_count`` wait.
 
     An ISRC that is not resolved yet waits for the recording service, and a resolved one for its MBID's features.
+    A ``released`` ISRC counts as resolved.
     """
-    isrcs = materialize(pending.join(summarize_attempts(route_recordings(recordings), "isrc"), "isrc", "left"))
+    isrcs = pending.join(summarize_attempts(route_recordings(recordings), "isrc"), "isrc", "left")
+    isrcs = isrcs.join(released.toDF("isrc", "released_mbid"), "isrc", "left")
+    isrcs = materialize(isrcs.withColumn("mbid", F.coalesce("released_mbid", "mbid")))
     resolved = isrcs.dropna(subset="mbid").groupBy("mbid").agg(F.sum("play_count").alias("play_count"))
     mbids = resolved.join(summarize_attempts(route_features(features), "mbid"), "mbid", "left")
-    return _still_open(isrcs, "recording", "isrc").unionByName(_still_open(mbids, "feature", "mbid"))
+    unresolved = isrcs.where(F.isnull("mbid"))
+    return _still_open(unresolved, "recording", "isrc").unionByName(_still_open(mbids, "feature", "mbid"))
 
 
 def _still_open(keys: DataFrame, service: str, key: str) -> DataFrame:
@@ -47,7 +51,8 @@ def find_uncatalogued(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 def lookup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ISRCs and MBIDs to request next, with the attempts so far and the plays that wait on each."""
     responses = read_tables(spark, data_dir, RECORDING_RESPONSES, FEATURE_RESPONSES)
-    return list_open_lookups(pending_isrcs(spark, data_dir), *responses)
+    released = Warehouse(spark, data_dir).table(RELEASED_ISRCS).read()
+    return list_open_lookups(pending_isrcs(spark, data_dir), *responses, released)
 
 
 def uncatalogued_artists(spark: SparkSession, data_dir: str) -> DataFrame:

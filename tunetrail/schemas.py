@@ -112,6 +112,9 @@ INVALID_MBIDS = TableSpec(
 
 STORED_TABLES = (PLAYS, SONG_DATA, ARTIST_DATA, GENRES, AUDIO_FEATURES, FAILED_ISRCS, INVALID_MBIDS)
 
+# ISRCs that a correction took out of a ledger, each with the MBID that overrules its earlier failure.
+RELEASED_ISRCS = TableSpec("released_isrcs", record(isrc=TEXT, mbid=TEXT), key=("isrc",))
+
 # Landed answers. A row can land more than once; rows with the same key are copies of each other.
 
 _TRACK = record(
