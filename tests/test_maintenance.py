@@ -5,10 +5,15 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 
-from tests.rows import at, frame, hours, item, page, recordings, responses, rows_of
+from tests.example import contents
+from tests.rows import at, classified, frame, hours, item, page, recordings, request, responses, rows_of
 from tunetrail.jobs import maintenance
 from tunetrail.jobs.dated_plays import UNDATED_PLAYS, DatedPlays
-from tunetrail.schemas import ARTIST_DATA, FAILED_ISRCS, GENRES, PLAYS, RECENT_PLAYS, SONG_DATA
+from tunetrail.jobs.enrich import enrich
+from tunetrail.jobs.ingest import ingest
+from tunetrail.plans.worklists import lookup_worklist
+from tunetrail.schemas import ARTIST_DATA, AUDIO_FEATURES, FAILED_ISRCS, GENRES, PLAYS, RECENT_PLAYS, SONG_DATA
+from tunetrail.sources.landing import Landing
 
 
 def test_newer_details_replace_stored_ones_but_nulls_do_not(land, store):
@@ -74,6 +79,58 @@ def test_retries_release_or_redate_ledger_rows(land, store):
     assert rows_of(warehouse.read(FAILED_ISRCS)) == [("again", clock(3)), ("busy", None), ("too early", clock(0))]
 
 
+def test_a_released_recording_gets_its_features_from_the_next_enrichment(spark, land, store):
+    outage_then_success = responses(("I1", 503, None), ("I1", 200, recordings("m1")))
+    warehouse = store(song_data=[{"track_id": "t1", "isrc": "I1"}], recording_responses=outage_then_success)
+    enrich(land(recording_responses=outage_then_success[:1]), warehouse, hours(0.5))
+    assert rows_of(warehouse.read(FAILED_ISRCS), "isrc") == [("I1",)]
+
+    maintenance.apply_retries(Landing(spark, warehouse.root), warehouse)
+    assert rows_of(lookup_worklist(spark, warehouse.root), "service", "lookup_key") == [("feature", "m1")]
+    features = responses(("m1", 200, classified(timbre=("dark", 1))))
+    enrich(land(recording_responses=outage_then_success, feature_responses=features), warehouse, hours(2))
+    assert rows_of(warehouse.read(AUDIO_FEATURES), "isrc", "mbid", "timbre") == [("I1", "m1", "dark")]
+    assert warehouse.read(FAILED_ISRCS).isEmpty()
+
+
+def test_songs_that_a_refresh_inserts_have_their_artists_and_genres_after_the_next_ingest(land, store):
+    landing = land(recent_plays=[page(1, item(at(0), "t1", ["a7"]))], artist_catalog=[request(1, a7=["jazz"])])
+    warehouse = store()
+    maintenance.refresh_songs(landing, warehouse)
+    ingest(landing, warehouse)
+    assert rows_of(warehouse.read(ARTIST_DATA)) == [("a7", "A7", None)]
+    assert rows_of(warehouse.read(GENRES)) == [("a7", "jazz")]
+
+
+def test_features_are_recovered_from_both_ledgers_and_for_empty_rows_once(land, store):
+    dark, bright = classified(timbre=("dark", 1)), classified(timbre=("bright", 1))
+    warehouse = store(
+        song_data=[{"track_id": isrc, "isrc": isrc} for isrc in ("F1", "F2", "V1", "V2")],
+        audio_features=[("empty", "m0"), ("full", "m9", "danceable")],
+        failed_isrcs=[("F1", None), ("F2", None)],
+        invalid_mbids=[("m2", "V1"), ("m3", "V1"), ("m4", "V2"), ("m5", "F2"), ("m6", "")],
+    )
+    landing = land(
+        recording_responses=responses(("F2", 503, None), *((isrc, 200, recordings("m1")) for isrc in ("F1", "F2"))),
+        feature_responses=responses(
+            *[("m0", 500, None), ("m3", 404, None), ("m4", 200, "{}")],
+            *((f"m{n}", 200, body) for body in (dark, bright) for n in range(10)),
+        ),
+    )
+    assert rows_of(maintenance.recover_features(landing, warehouse), "isrc", "mbid", "recovered_from", "timbre") == [
+        ("F2", "m1", "failed_isrcs", "dark"),
+        ("V1", "m3", "invalid_mbids", "dark"),
+        ("empty", "m0", "audio_features", "dark"),
+    ]
+    after = contents(warehouse)
+    assert [row[0] for row in after["audio_features"]] == ["F2", "V1", "empty", "full"]
+    assert [row[0] for row in after["failed_isrcs"] + after["invalid_mbids"]] == ["F1", "m4", "m6"]
+
+    enrich(landing, warehouse)
+    assert maintenance.recover_features(landing, warehouse).isEmpty()
+    assert contents(warehouse) == after
+
+
 def test_a_merge_by_date_takes_late_plays_and_leaves_other_dates_alone(spark, store):
     table = DatedPlays(store(plays=[(1, "2023-12-01T00:00:00Z", "t0"), (1, at(60), "kept"), (1, "never", "t0")]))
     table.catch_up()
