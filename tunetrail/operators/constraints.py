@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunetrail.operators.joins import lookup, stack
+from tunetrail.operators.joins import stack
 
 
 class KeyCheck(NamedTuple):
@@ -23,20 +23,19 @@ class KeyCheck(NamedTuple):
 def key_census(checks: Iterable[KeyCheck]) -> DataFrame:
     """One row per ``check`` and distinct candidate ``key``, with ``copies``, ``has_null`` and ``is_stored``.
 
-    Keys become arrays of text, so any number of checks share one aggregation and one join.
+    Keys become arrays of text, so any number of checks share one aggregation.
     """
-    candidates, stored = [], []
+    keys = []
     for check in checks:
         values = ", ".join(f"CAST({name} AS STRING)" for name in check.key)
         columns = F.lit(check.name).alias("check"), F.expr(f"array({values}) AS key")
-        candidates.append(check.candidates.select(*columns))
-        stored.append(check.stored.select(*columns))
-
-    counted = stack(candidates).groupBy("check", "key").agg(F.count("*").alias("copies"))
-    matched = lookup(counted, stack(stored).withColumn("found", F.lit(True)), ["check", "key"], "left")
-    return matched.distinct().select(
-        "check", "key", "copies", F.exists("key", F.isnull).alias("has_null"), F.isnotnull("found").alias("is_stored")
-    )
+        keys.append(check.candidates.select(*columns, F.lit(False).alias("is_stored")))
+        keys.append(check.stored.select(*columns, F.lit(True).alias("is_stored")))
+
+    copies = F.count_if(~F.col("is_stored")).alias("copies")
+    counted = stack(keys).groupBy("check", "key").agg(copies, F.max("is_stored").alias("is_stored"))
+    has_null = F.exists("key", F.isnull).alias("has_null")
+    return counted.where(F.col("copies") > 0).select("check", "key", "copies", has_null, "is_stored")
 
 
 def broken_rules() -> dict[str, Column]:

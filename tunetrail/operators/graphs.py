@@ -74,8 +74,8 @@ def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     passed_on = F.col("share") * (damping * F.col("rank") + F.when(from_pool, 1 - damping).otherwise(0))
     ranks = links.where(from_pool).select(F.col("target").alias("node"), F.col("share").alias("rank"))
     for step in range(1, steps + 1):
-        flows = lookup(links, ranks, "node").groupBy("target").agg(F.sum(passed_on).alias("rank"))
-        ranks = flows.withColumnRenamed("target", "node")
+        flows = lookup(links, ranks, "node", hot=[_POOL])
+        ranks = flows.groupBy(F.col("target").alias("node")).agg(F.sum(passed_on).alias("rank"))
         if step % _STEPS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks, folder)
     return nodes.join(ranks, "node").select("node", "in_weight", "rank")

@@ -28,7 +28,12 @@ def hot_values(rows: DataFrame, column: str) -> list:
 
 
 def lookup(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", hot: Sequence = ()
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: Sequence = (),
+    scatter_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left equi-join for ``rows`` in which a key may be hot.
 
@@ -37,6 +42,8 @@ def lookup(
     partners are repeated for each. All other keys are salted with their own hash, which changes no match
     but gives the join shuffles of its own: only then will adaptive execution split an oversized partition,
     as it gives up when an aggregation before or after the join shares the partitioning.
+
+    A hot row's salt is a hash of its ``scatter_by`` columns, by default of all, which Spark then has to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     own_types, other_types = dict(rows.dtypes), dict(other.dtypes)
@@ -46,7 +53,7 @@ def lookup(
     if hot:
         count = _SALTS_PER_PARTITION * _partitions(rows)
         is_hot = F.col(keys[0]).isin(*hot)
-        scattered = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
+        scattered = F.pmod(F.xxhash64(*(scatter_by or rows.columns)), F.lit(count))
         other_salts = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(count - 1))).otherwise(F.array(own_salt)))
         own_salt = F.when(is_hot | F.isnull(keys[0]), scattered).otherwise(own_salt)
     salted = rows.withColumn(_SALT, own_salt)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunetrail.schemas import TableSpec
+from tunetrail.schemas import RECENT_PLAYS, TableSpec
+from tunetrail.sources.bare_pages import NewReader, read_bare_pages
 
 # A JSON line that cannot be parsed stops the job; read leniently, it would pass for an empty page.
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST", "timeZone": "UTC"}}
@@ -24,30 +25,38 @@ class Landing:
 
     JSON files hold one document per line. Unknown fields are ignored and missing ones read as null.
     ``max_batch_bytes`` bounds how much a stream takes in one micro-batch; the rest waits for the next.
+    With ``bare_pages`` the polls come from that folder instead; see :mod:`tunetrail.sources.bare_pages`.
     """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
     max_batch_bytes: int | None = None
+    bare_pages: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"landed files must be one of {FORMATS}, not {self.format!r}")
 
     def path(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.name}.{self.format}"
+        return self.bare_pages if self._is_bare(spec) else f"{self.root}/{spec.name}.{self.format}"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.load(self.path(spec), self.format, spec.schema, **_READ_OPTIONS[self.format])
+        return self._load(lambda: self.spark.read, spec)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The files of a folder as they arrive, oldest first."""
-        reader = self.spark.readStream.options(**_READ_OPTIONS[self.format])
-        if self.max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return reader.load(self.path(spec), self.format, spec.schema)
+        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        return self._load(lambda: self.spark.readStream.options(**limit), spec)
 
     def deliver(self, spec: TableSpec, rows: DataFrame) -> None:
         """Land rows as new files, the way a fetcher would."""
         rows.write.save(self.path(spec), self.format, "append", **_WRITE_OPTIONS[self.format])
+
+    def _is_bare(self, spec: TableSpec) -> bool:
+        return spec == RECENT_PLAYS and self.bare_pages is not None
+
+    def _load(self, new_reader: NewReader, spec: TableSpec) -> DataFrame:
+        if self._is_bare(spec):
+            return read_bare_pages(new_reader, self.path(spec), self.format)
+        return new_reader().load(self.path(spec), self.format, spec.schema, **_READ_OPTIONS[self.format])

@@ -6,15 +6,17 @@ micro-batches makes no difference.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunetrail.functions.times import HOUR, period_of
 from tunetrail.jobs.ingest import LOAD_ORDER, load_changes, stored_marks
 from tunetrail.jobs.publishing import publish_checked
-from tunetrail.operators.joins import lookup
+from tunetrail.operators.joins import absent_from, hot_values, lookup, present_in, stack
 from tunetrail.operators.sequences import with_earlier_max
 from tunetrail.plans.ingest import QUARANTINE, item_status, loaded_items, marked_items, repeats_a_new_time
 from tunetrail.plans.polls import past_mark
@@ -48,26 +50,64 @@ def summarize_pages(items: DataFrame, quarantine: DataFrame) -> DataFrame:
 def settle_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Give summarized pages the ``mark_instant`` that each meets in its turn, and say which ``passes``.
 
-    A page fails if a repeated time is still new, and that depends on which earlier pages passed. Starting
-    from the pages that pass in any case, marks are raised until no further page would raise one. Marks only
-    rise, so this ends where loading the pages one by one would, and as a rule after a single pass.
+    A page fails if a repeated time is still new, and that depends on which earlier pages passed. The pages that pass
+    in any case settle nearly all listeners. Only where they let a page with a repeat pass, which may do the same for
+    the next one, are a listener's pages with repeats followed in order. So no chain takes more than two passes.
     """
-    passes = F.isnull("failed_before") & ~repeats_a_new_time()
-    while True:
-        counted = pages.withColumn("reach", F.when(passes, F.col("latest")))
-        raised = with_earlier_max(counted, "listener_id", PAGE_ORDER, "reach", "reached")
-        raised = raised.withColumn("mark_instant", F.greatest("mark_instant", "reached")).drop("reached")
-        pages = materialize(raised, folder)
-        if pages.where(passes & F.col("reach").isNull() & past_mark("latest")).isEmpty():
-            return pages.select("poll_id", "mark_instant", passes.alias("passes"))
+    pages = materialize(_raise_marks(pages), folder)
+    undecided = pages.where(F.isnull("failed_before") & F.isnull("reach") & past_mark("latest"))
+    chained = undecided.where(_passes()).select("listener_id")
+    if not chained.isEmpty():
+        chained = materialize(chained.distinct(), folder)
+        followed = present_in(pages, chained, "listener_id").join(
+            _marks_met(present_in(undecided, chained, "listener_id")), "poll_id", "left"
+        )
+        followed = followed.withColumn("mark_instant", F.greatest("mark_instant", "met")).drop("met")
+        pages = stack([absent_from(pages, chained, "listener_id"), _raise_marks(materialize(followed, folder))])
+    return pages.select("poll_id", "mark_instant", _passes().alias("passes"))
+
+
+def _passes() -> Column:
+    return F.isnull("failed_before") & ~repeats_a_new_time()
+
+
+def _raise_marks(pages: DataFrame) -> DataFrame:
+    """Raise each page's mark to the ``reach`` of the earlier pages that pass at their present marks."""
+    counted = pages.withColumn("reach", F.when(_passes(), F.col("latest")))
+    raised = with_earlier_max(counted, "listener_id", PAGE_ORDER, "reach", "reached")
+    return raised.withColumn("mark_instant", F.greatest("mark_instant", "reached")).drop("reached")
+
+
+def _marks_met(pages: DataFrame) -> DataFrame:
+    """The mark that each page with a repeat has ``met``: first the one that each hour starts with, then within it."""
+
+    def after_page(mark: Column, page: Column) -> Column:
+        met = F.greatest(mark, page["mark_instant"])
+        return F.greatest(met, F.when(page["latest_repeat"] <= met, page["latest"]))
+
+    def after_hour(mark: Column, hour: Column) -> Column:
+        return F.aggregate(hour, mark, after_page)
+
+    def with_marks(steps: str, first: Column, advance: Callable[[Column, Column], Column]) -> Column:
+        def extend(marks: Column, step: Column) -> Column:
+            return F.array_append(marks, advance(F.element_at(marks, -1), step))
+
+        marks = F.aggregate(steps, F.array(first).cast("array<timestamp_ltz>"), extend)
+        return F.inline(F.arrays_zip(F.col(steps), F.slice(marks, 1, F.size(steps))))
+
+    in_order = F.sort_array(F.collect_list(F.struct(*PAGE_ORDER, "mark_instant", "latest_repeat", "latest")))
+    hours = pages.groupBy("listener_id", period_of("polled_at", HOUR)).agg(in_order.alias("hour"))
+    listeners = hours.groupBy("listener_id").agg(F.sort_array(F.collect_list("hour")).alias("hours"))
+    hours = listeners.select(with_marks("hours", F.lit(None), after_hour).alias("hour", "met"))
+    return hours.select(with_marks("hour", F.col("met"), after_page).alias("page", "met")).select("page.poll_id", "met")
 
 
 def ingest_pages(landing: Landing, warehouse: Warehouse, pages: DataFrame, number: int, folder: str) -> None:
     """Load micro-batch ``number``. Repeating it, also after a stop between two writes, doubles nothing."""
-    items = materialize(marked_items(pages, stored_marks(warehouse)), folder)
+    items = materialize(marked_items(pages, stored_marks(warehouse), hot_values(pages, "listener_id")), folder)
     settled = settle_pages(summarize_pages(items, warehouse.table(QUARANTINE).read()), folder)
     judged = lookup(items.drop("mark_instant"), settled, "poll_id", "left")
-    screened = judged.withColumn("status", item_status(F.when(~F.col("passes"), PAGE_FAILED)))
+    screened = materialize(judged.withColumn("status", item_status(F.when(~F.col("passes"), PAGE_FAILED))), folder)
 
     order = (*PAGE_ORDER, "played_instant", "item_pos")
     changes = load_changes(warehouse, screened, landing.read(ARTIST_CATALOG), folder, "poll_id", order)
