@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunetrail.operators.joins import lookup, present_in, stack
+from tunetrail.operators.joins import lookup, stack
 from tunetrail.plans.lookups import deciding, route_features, route_recordings
 from tunetrail.schemas import BIGINT, FEATURE_RESPONSES, INSTANT, INT, RECORDING_RESPONSES, TEXT, TableSpec, record
 from tunetrail.session import run_together
 from tunetrail.sources.landing import Landing
 from tunetrail.sources.scratch import materialize
-from tunetrail.sources.tables import RunningSummary
 from tunetrail.sources.warehouse import Warehouse
 from tunetrail.streaming.results import KeyedResult
 from tunetrail.streaming.runner import for_each_batch, replay_unordered
+from tunetrail.streaming.state import BucketedState
 
 _ANSWER = {"response_id": BIGINT, "fetched_at": INSTANT, "outcome": TEXT, "status": INT}
 
@@ -29,6 +29,8 @@ RECORDING_ANSWERS = TableSpec("recording_answers", record(isrc=TEXT, **_ANSWER,
 FEATURE_ANSWERS = TableSpec(
     "feature_answers", record(mbid=TEXT, **_ANSWER, danceability=TEXT, timbre=TEXT), key=("mbid",)
 )
+# Every ISRC that some response has resolved to an MBID, to be found again by that MBID.
+MBID_CLAIMS = TableSpec("mbid_claims", record(mbid=TEXT, isrc=TEXT), key=("mbid", "isrc"))
 PAIRED_LOOKUPS = TableSpec(
     "paired_lookups", record(isrc=TEXT, mbid=TEXT, outcome=TEXT, danceability=TEXT, timbre=TEXT), key=("isrc",)
 )
@@ -36,24 +38,18 @@ PAIRED_LOOKUPS = TableSpec(
 
 def update_pairs(warehouse: Warehouse, responses: DataFrame, number: int, folder: str) -> None:
     """Record the routed responses of micro-batch ``number`` and pair again the ISRCs that they affect."""
-    recordings = RunningSummary(warehouse.own_table(RECORDING_ANSWERS), partial(deciding, key="isrc"))
-    features = RunningSummary(warehouse.own_table(FEATURE_ANSWERS), partial(deciding, key="mbid"))
-    of_recordings = F.col("service") == RECORDING_ANSWERS.name
-    run_together(
-        warehouse.spark,
-        [
-            lambda: recordings.add(recordings.combine(responses.where(of_recordings)), number),
-            lambda: features.add(features.combine(responses.where(~of_recordings)), number),
-        ],
-    )
-
-    known = recordings.table.read()
-    answered = present_in(known, features.table.read(first_load=number), "mbid")
-    affected = stack([recordings.table.read(first_load=number), answered]).select("isrc")
-    current = materialize(deciding(present_in(known, affected, "isrc"), "isrc").select("isrc", "mbid"), folder)
+    recordings = BucketedState(warehouse, RECORDING_ANSWERS, "isrc", partial(deciding, key="isrc"))
+    features = BucketedState(warehouse, FEATURE_ANSWERS, "mbid", partial(deciding, key="mbid"))
+    claims = BucketedState(warehouse, MBID_CLAIMS, "mbid", lambda rows: rows.select("mbid", "isrc").dropna().distinct())
+    responses, of_recordings = materialize(responses, folder), F.col("service") == RECORDING_ANSWERS.name
+    new_recordings, new_features = responses.where(of_recordings), responses.where(~of_recordings)
+    additions = {recordings: new_recordings, claims: new_recordings, features: new_features}
+    run_together(warehouse.spark, (partial(state.add, rows, number) for state, rows in additions.items()))
 
+    affected = materialize(stack([new_recordings, claims.matching(new_features)]).select("isrc"), folder)
+    current = materialize(recordings.matching(affected).select("isrc", "mbid"), folder)
     resolved = current.dropna(subset="mbid")
-    results = deciding(present_in(features.table.read(), resolved.select("mbid").distinct(), "mbid"), "mbid")
+    results = features.matching(resolved)
     outcome = F.coalesce(F.nullif("outcome", F.lit("retry")), F.lit("waiting"))
     paired = lookup(resolved, results, "mbid", "left").withColumn("outcome", outcome)
     KeyedResult(warehouse, PAIRED_LOOKUPS).revise(number, paired, withdrawn=current.where(F.isnull("mbid")))

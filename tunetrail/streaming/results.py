@@ -2,50 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from tunetrail.operators.joins import present_in, stack
+from tunetrail.operators.joins import stack
 from tunetrail.operators.ranking import first_per_key
 from tunetrail.schemas import BIGINT, TableSpec, record
 from tunetrail.sources.tables import RunningSummary
 from tunetrail.sources.warehouse import Warehouse
 
-_CHANGE = record(batch_no=BIGINT, withdrawn=BooleanType())
+_CHANGE = record(batch_no=BIGINT, withdrawn=BooleanType(), position=BIGINT)
 
 
 class KeyedResult:
-    """One current row per key. A micro-batch writes only the keys it changes; the latest change counts."""
+    """One current row per key. A micro-batch writes only the keys it changes; the latest change counts.
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
+    Each change is stored with its ``position``, an integer by which compaction sorts the rows, so that a filter on it
+    skips most of each file. Parquet keeps no statistics for timestamps as Spark writes them.
+    """
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, position: Column | None = None) -> None:
+        self._position = F.lit(0) if position is None else position
         self.spec = spec
         changes = replace(spec, schema=StructType(spec.schema.fields + _CHANGE.fields))
-        self._changes = RunningSummary(warehouse.own_table(changes), self._current)
+        self._changes = RunningSummary(warehouse.own_table(changes), self._compacted)
 
     def revise(self, number: int, rows: DataFrame, withdrawn: DataFrame) -> None:
         """Apply micro-batch ``number`` once: remove the keys of ``withdrawn``, then put in ``rows``."""
         changes = stack(
             [
                 rows.withColumn("withdrawn", F.lit(False)),
-                withdrawn.select(*self.spec.key, F.lit(True).alias("withdrawn")),
+                withdrawn.withColumn("withdrawn", F.lit(True)),
             ]
         )
-        self._changes.add(changes.withColumn("batch_no", F.lit(number)), number)
+        self._changes.add(changes.withColumns({"batch_no": F.lit(number), "position": self._position}), number)
 
     def compact(self) -> DataFrame:
         """Fold the changes into files that hold exactly the current rows, and return those."""
         self._changes.compact()
         return self.read()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
-        changes = self._changes.table.read()
-        if matching is not None:
-            changes = present_in(changes, matching, matching.columns)
-        return self._current(changes).select(*self.spec.columns)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda changes: changes) -> DataFrame:
+        """The current rows, or those that ``narrow`` leaves. It must keep a key's latest change if it keeps any."""
+        return self._current(narrow(self._changes.table.read())).select(*self.spec.columns)
 
     def _current(self, changes: DataFrame) -> DataFrame:
         return first_per_key(changes, self.spec.key, [F.desc("batch_no"), "withdrawn"]).where(~F.col("withdrawn"))
+
+    def _compacted(self, changes: DataFrame) -> DataFrame:
+        return self._current(changes).sortWithinPartitions("position")

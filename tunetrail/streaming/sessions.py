@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunetrail.operators.joins import stack
+from tunetrail.functions.times import micros
+from tunetrail.operators.joins import lookup, stack
 from tunetrail.operators.sequences import number_sessions, time_slots
 from tunetrail.plans.history import SESSION_GAP
 from tunetrail.plans.polls import polled_plays
@@ -26,12 +27,36 @@ LIVE_SESSIONS = TableSpec(
 )
 
 
+def live_sessions(warehouse: Warehouse) -> KeyedResult:
+    return KeyedResult(warehouse, LIVE_SESSIONS, position=F.unix_micros("ended_at"))
+
+
+def sessions_near(sessions: KeyedResult, slots: DataFrame) -> DataFrame:
+    """The stored sessions within a pause of the time that their listener's ``slots`` cover.
+
+    The earliest such time goes into the scan as a filter, so older sessions are not read. A session's end only ever
+    moves later, and its withdrawal carries that end, so the filter cannot leave an outdated change standing.
+    """
+    after = F.unix_micros(F.min("started_at")) - micros(SESSION_GAP)
+    until = F.unix_micros(F.max("ended_at")) + micros(SESSION_GAP)
+    earliest = slots.select(after).first()[0]
+    covered = slots.groupBy("listener_id").agg(
+        F.timestamp_micros(after).alias("after"), F.timestamp_micros(until).alias("until")
+    )
+
+    def narrow(changes: DataFrame) -> DataFrame:
+        recent = lookup(changes.where(F.isnull("position") | (F.col("position") >= earliest)), covered, "listener_id")
+        return recent.where((F.col("ended_at") >= F.col("after")) & (F.col("started_at") <= F.col("until")))
+
+    return sessions.read(narrow)
+
+
 def update_sessions(sessions: KeyedResult, plays: DataFrame, number: int, folder: str) -> None:
     """Merge plays that were not seen before into their listeners' sessions, rewriting only those they touch."""
     slots = materialize(time_slots(plays, "listener_id", "played_instant", SESSION_GAP), folder)
     spans = stack(
         [
-            sessions.read(matching=slots.select("listener_id").distinct()).withColumn("is_new", F.lit(False)),
+            sessions_near(sessions, slots).withColumn("is_new", F.lit(False)),
             slots.withColumnRenamed("events", "play_count").withColumn("is_new", F.lit(True)),
         ]
     )
@@ -40,20 +65,20 @@ def update_sessions(sessions: KeyedResult, plays: DataFrame, number: int, folder
         F.max("ended_at").alias("ended_at"),
         F.sum("play_count").alias("play_count"),
         F.max("is_new").alias("changed"),
-        F.collect_list(F.when(~F.col("is_new"), F.col("started_at"))).alias("absorbed"),
+        F.collect_list(F.when(~F.col("is_new"), F.struct("started_at", "ended_at"))).alias("absorbed"),
     )
     changed = materialize(merged.where("changed"), folder)
-    sessions.revise(number, changed, withdrawn=changed.select("listener_id", F.explode("absorbed").alias("started_at")))
+    sessions.revise(number, changed, withdrawn=changed.select("listener_id", F.inline("absorbed")))
 
 
 def start_sessions(landing: Landing, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Maintain ``live_sessions``, the sessions that are still open included. No play is too late."""
     plays = polled_plays(landing.stream(RECENT_PLAYS)).select(*PLAYS.key, "played_instant")
-    handler = partial(update_sessions, KeyedResult(warehouse, LIVE_SESSIONS))
+    handler = partial(update_sessions, live_sessions(warehouse))
     return for_each_batch(plays.dropDuplicates(list(PLAYS.key)), handler, warehouse, LIVE_SESSIONS.name, interval)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Replay the polls out of order and return the sessions."""
     warehouse = replay_unordered(spark, data_dir, [RECENT_PLAYS], start_sessions, parts)
-    return KeyedResult(warehouse, LIVE_SESSIONS).compact()
+    return live_sessions(warehouse).compact()
