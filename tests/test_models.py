@@ -67,6 +67,24 @@ def test_without_links_popular_tracks_fill_the_list_and_later_plays_have_no_say(
     ]
 
 
+def test_a_track_with_two_hundred_equal_neighbours_recommends_even_the_last_of_them(spark, tables):
+    """Listener 1000 has heard only the hub, and listener 1001 all but its last ten neighbours too."""
+    beside_hub = [(n, at(-9 + step), track) for n in range(200) for step, track in enumerate(["hub", f"n{n:03}"])]
+    popular = [(300 + listener, at(-60 * n - 1), f"hit{n}") for n in range(10) for listener in range(5)]
+    asking = [(1000, at(-1), "hub"), (1001, at(-1), "hub"), *((1001, at(-60 * n - 99), f"n{n:03}") for n in range(190))]
+    chosen = recommend.recommend_tracks(spark, tables(plays=beside_hub + popular + asking), START)
+    assert rows_of(chosen.where("listener_id >= 1000"), "listener_id", "track_id") == [
+        *((1000, f"n{n:03}") for n in range(10)),
+        *((1001, f"n{n:03}") for n in range(190, 200)),
+    ]
+
+
+def test_segments_that_stay_empty_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [5] * 7 + [0])
+    with pytest.raises(RuntimeError, match="segments empty"):
+        segments.listener_taste_clusters(spark, sample_dir)
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_listeners_lie_nearest_to_the_mean_of_their_own_segment(spark, request, folder):
     rows = np.array(rows_of(segments.listener_taste_clusters(spark, request.getfixturevalue(folder))))

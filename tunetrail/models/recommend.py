@@ -1,7 +1,8 @@
 """Track recommendations from an item-to-item model of what listeners play next to what.
 
-The model is a sparse table of links between tracks, learned and applied by joins. Its cost grows
-with the plays, and not with listeners times tracks as that of scoring a matrix factorization does.
+The model is the table of all links between tracks. A track's score for a listener is that of its best link from a
+track of theirs, so reading each track's links strongest first finds the exact top ten long before a hit's many weak
+links are reached. The cost grows with the plays, and not with listeners times tracks.
 """
 
 from __future__ import annotations
@@ -24,40 +25,40 @@ from tunetrail.sources.warehouse import read_tables
 # its id and breaks ties in favour of the better known track.
 _CHOICE = ["listener_id", "place"]
 
+# Chances are taken as if every track had this many more moves, so that a single one proves little.
+_UNSEEN_MOVES = 10
 
-def learn_links(plays: DataFrame, chart: DataFrame, min_chance: float = 0.02) -> DataFrame:
+
+def learn_links(plays: DataFrame, chart: DataFrame) -> DataFrame:
     """The model: for each track, the ``chance`` that the play beside one of its own is of a ``neighbour``.
 
-    Links weaker than ``min_chance`` are noise. They mostly start at hits that are played beside everything.
+    ``depth`` numbers a track's links from 1, the strongest first.
     """
     moves = lookup(count_transitions(plays), chart, "track_id")
     moves = lookup(moves, chart.toDF("next_track_id", "neighbour"), "next_track_id")
-    weights = (
-        both_ways(moves.where(F.col("place") != F.col("neighbour")), "place", "neighbour")
-        .groupBy("place", "neighbour")
-        .agg(F.log1p(F.sum("transition_count")).alias("weight"))
+    between = both_ways(moves.where(F.col("place") != F.col("neighbour")), "place", "neighbour")
+    counted = between.groupBy("place", "neighbour").agg(F.sum("transition_count").alias("moves"))
+    links = number_rows(counted, ["place", F.desc("moves"), "neighbour"], "serial")
+    totals = links.groupBy("place").agg(F.sum("moves").alias("total"), F.min("serial").alias("first"))
+    return lookup(links, totals, "place").select(
+        "place",
+        "neighbour",
+        (F.col("moves") / (F.col("total") + _UNSEEN_MOVES)).alias("chance"),
+        (F.col("serial") - F.col("first") + 1).alias("depth"),
     )
-    totals = weights.groupBy("place").agg(F.sum("weight").alias("total"))
-    links = lookup(weights, totals, "place").withColumn("chance", F.round(F.col("weight") / F.col("total"), 9))
-    return links.where(F.col("chance") >= min_chance).select("place", "neighbour", "chance")
 
 
 def recommend(plays: DataFrame, size: int = 10) -> DataFrame:
     """For each listener of the timed plays, ``size`` tracks that only others played, or all there are.
 
-    A track's ``score`` adds up its links from the listener's tracks, weighted by the log of their play
-    counts. Where the links yield too few tracks, the most popular unheard ones follow with negative scores.
+    A link's ``score`` is its chance times the listener's plays of the track that it starts from. Where the links
+    yield too few tracks, the most popular unheard ones follow with negative scores.
     """
     counts = materialize(count_plays(plays.where(non_empty("track_id")), "listener_id", "track_id"))
     popularity = counts.groupBy("track_id").agg(F.count("*").alias("listeners"))
     chart = number_rows(popularity, [F.desc("listeners"), "track_id"], "place").select("track_id", "place")
     heard = materialize(lookup(counts, chart, "track_id").drop("track_id"))
-
-    reached = lookup(spread(heard, *_CHOICE), materialize(learn_links(plays, chart)), "place")
-    scored = reached.groupBy("listener_id", F.col("neighbour").alias("place")).agg(
-        F.round(F.sum(F.log1p("play_count") * F.col("chance")), 9).alias("score")
-    )
-    linked = materialize(_best(scored.join(heard, _CHOICE, "left_anti"), size))
+    linked = _best_linked(heard, materialize(learn_links(plays, chart)), size)
 
     taken = absent_from(stack([heard, linked]), linked.where(F.col("rec_rank") == size), "listener_id")
     fillers = _first_free_places(materialize(taken.select(*_CHOICE)), size).withColumn("score", -F.col("place"))
@@ -65,6 +66,30 @@ def recommend(plays: DataFrame, size: int = 10) -> DataFrame:
     return chosen.select("listener_id", "rec_rank", "track_id", "score")
 
 
+def _best_linked(heard: DataFrame, links: DataFrame, size: int) -> DataFrame:
+    """Each listener's best unheard tracks over all links.
+
+    Every pass reads eight times deeper than the last, but only for the listeners and tracks whose next link could
+    still make the list.
+    """
+    score = F.col("play_count") * F.col("chance")
+    sources, found, read, depth = heard, [], 0, 2 * size
+    while True:
+        reached = lookup(spread(sources, *_CHOICE), links.where(F.col("depth").between(read + 1, depth)), "place")
+        offers = stack([*found, reached.select("listener_id", F.col("neighbour").alias("place"), score.alias("score"))])
+        scored = offers.groupBy(*_CHOICE).agg(F.max("score").alias("score"))
+        best = materialize(_best(scored.join(heard, _CHOICE, "left_anti"), size))
+
+        last = best.where(F.col("rec_rank") == size).select("listener_id", "score", F.col("place").alias("last_place"))
+        following = lookup(sources, links.where(F.col("depth") == depth + 1), "place")
+        wins_tie = (score == F.col("score")) & (F.col("neighbour") < F.col("last_place"))
+        has_chance = F.isnull("score") | (score > F.col("score")) | wins_tie
+        sources = materialize(lookup(following, last, "listener_id", "left").where(has_chance).select(*heard.columns))
+        if sources.isEmpty():
+            return best
+        found, read, depth = [best], depth, 8 * depth
+
+
 def _best(candidates: DataFrame, size: int) -> DataFrame:
     return top_per_key(candidates, ["listener_id"], [F.desc("score"), "place"], size, "rec_rank")
 

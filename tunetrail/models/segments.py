@@ -45,9 +45,9 @@ def segment_listeners(tastes: DataFrame, segments: int = 8) -> DataFrame:
     # On rare occasions a segment runs empty, and another start is needed to fill them all.
     for seed in _SEEDS:
         model = k_means.setSeed(seed).fit(points.withColumn("features", point))
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(tastes.withColumn("features", point)).drop("features")
+        if sum(map(bool, model.summary.clusterSizes)) == segments:
+            return model.transform(tastes.withColumn("features", point)).drop("features")
+    raise RuntimeError(f"each of {len(_SEEDS)} starts left one of the {segments} segments empty; ask for fewer")
 
 
 def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
