@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, hours, rows_of
-from tunetrail.operators import constraints, cooccurrence, graphs, joins, ranking, sequences, similarity
+from tunetrail.operators import constraints, cooccurrence, graphs, joins, nearest, ranking, sequences, similarity
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -157,27 +157,55 @@ def test_a_giant_group_is_not_paired(spark):
     assert rows_of(pairs.groupBy("shared").count()) == [(2, 100_000)]
 
 
-@pytest.mark.parametrize("widespread", [0, 10, 20, 100])
-def test_nearest_sets_are_exact_however_many_elements_are_set_apart(spark, baskets, widespread):
-    groups = baskets + baskets[10:40]
-    sets = {thing: {n for n, group in enumerate(groups) if thing in group} for thing in range(24)}
-    sets |= {thing: {0, 1} for thing in range(24, 34)} | {34: {0}, 35: {0, 1, 99}}
+def nearest_by_brute_force(sets: dict[int, set[int]], size: int) -> list[tuple]:
     expected = []
     for a, own in sets.items():
         scored = [(b, len(own & other), len(own & other) / len(own | other)) for b, other in sets.items() if b != a]
-        best = sorted((pair for pair in scored if pair[1] >= 2), key=lambda pair: (-pair[2], pair[0]))[:3]
+        best = sorted((pair for pair in scored if pair[1] >= 2), key=lambda pair: (-pair[2], pair[0]))[:size]
         expected += [(a, *pair, rank) for rank, pair in enumerate(best, start=1)]
+    return sorted(expected)
+
 
+def nearest_by_spark(spark, sets: dict[int, set[int]], size: int) -> list[tuple]:
     members = frame(spark, "thing int, basket long", [(thing, n) for thing in sets for n in sets[thing]])
-    assert rows_of(similarity.nearest_sets(members, "thing", "basket", 3, 2, widespread)) == sorted(expected)
+    return rows_of(nearest.nearest_sets(members, "thing", "basket", size, min_shared=2))
+
+
+@pytest.mark.parametrize("size", [1, 3])
+def test_nearest_sets_equal_brute_force(spark, baskets, size):
+    groups = baskets + baskets[10:40]
+    sets = {thing: {n for n, group in enumerate(groups) if thing in group} for thing in range(24)}
+    sets |= {thing: {0, 1} for thing in range(24, 34)} | {34: {0}, 35: {0, 1, 99}}
+    draw = random.Random(size)
+    sets |= {thing: set(draw.sample(range(12), draw.randint(1, 7))) for thing in range(36, 300)}
+    assert nearest_by_spark(spark, sets, size) == nearest_by_brute_force(sets, size)
+
+
+def test_a_hundred_widespread_elements_do_not_pair_their_owners(spark, monkeypatch):
+    """Owners come in families of six with elements of their own, and each also has half of the widespread ones."""
+    draw, meetings, pair_rows = random.Random(0), nearest.meetings, []
+    sets = {}
+    for family in range(120):
+        widespread = draw.sample(range(100), 54)
+        own = {100 + 30 * family + n for n in range(30)}
+        sets |= {6 * family + n: own.union(draw.sample(widespread, 50)) for n in range(6)}
+
+    def counted_meetings(*arguments):
+        pair_rows.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(nearest, "meetings", counted_meetings)
+    assert nearest_by_spark(spark, sets, 3) == nearest_by_brute_force(sets, 3)
+    paired_in_full = sum(sum(element in each for each in sets.values()) ** 2 for element in range(100))
+    assert sum(pair_rows) < paired_in_full / 25
 
 
 def test_owners_are_not_paired_through_elements_that_all_of_them_have(spark):
     """All five billion pairs of these owners share enough elements to qualify."""
     elements = F.explode(F.array(F.lit(-1), F.lit(-2), F.lit(-3), F.floor(F.col("id") / 2)))
     members = spark.range(100_000).select("id", elements.alias("element"))
-    nearest = similarity.nearest_sets(members, "id", "element", size=2, min_shared=2)
-    summary = nearest.groupBy("rank", "shared", "similarity").agg(F.count("*"), F.max("b"))
+    closest = nearest.nearest_sets(members, "id", "element", size=2, min_shared=2)
+    summary = closest.groupBy("rank", "shared", "similarity").agg(F.count("*"), F.max("b"))
     assert rows_of(summary) == [(1, 4, 1.0, 100_000, 99_999), (2, 3, 0.6, 100_000, 2)]
 
 

@@ -1,10 +1,11 @@
 """Exact counts of the items that occur together in groups.
 
-Pairing the members of a group is quadratic in its size, so three things keep the work down without
+Pairing the members of a group is quadratic in its size, so four things keep the work down without
 changing any count:
 
 * Items that occur in too few groups to be part of a result are dropped first, and the others are
   replaced by 64-bit codes.
+* For frequent sets, groups with the same items become one, whose ``weight`` is their number.
 * A pair that shares ``n`` groups shares at least one that is not among either item's ``n - 1`` largest.
   Items are therefore not paired in their largest groups; those are only probed for the pairs found
   elsewhere. A few giant groups produce no pairs at all.
@@ -15,12 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetrail.operators.joins import absent_from, both_ways, lookup, present_in, spread, stack
 from tunetrail.operators.ranking import top_per_key
-from tunetrail.sources.scratch import materialize
+from tunetrail.sources.scratch import materialize, working_folder
 
 TILE_SIZE = 512
 
@@ -34,7 +35,8 @@ def pair_counts(
     own groups ``a_groups`` and ``b_groups``, and the number ``shared``.
     """
     codes, coded = _encode(members, group, item, min_shared)
-    pairs = _frequent(_pairs(coded, group, min_shared, tile_size), ["item", "other"], min_shared)
+    occurrences = _pairs(coded.withColumn("weight", F.lit(1)), [*group, "weight"], min_shared, tile_size)
+    pairs = _frequent(occurrences, ["item", "other"], min_shared)
     return _decode(pairs, codes, item="a", other="b")
 
 
@@ -47,13 +49,14 @@ def frequent_sets(
     group, and a pair in that group is a triple.
     """
     codes, coded = _encode(members, group, item, min_shared)
-    occurrences = _pairs(coded, group, min_shared, tile_size)
-    pairs = _frequent(occurrences, ["item", "other"], min_shared)
-
-    partners = present_in(occurrences, pairs, ["item", "other"]).select(
-        *group, F.col("item").alias("anchor"), F.col("other").alias("item")
-    )
-    extended = _pairs(materialize(partners), group, min_shared, tile_size, scope=["anchor"])
+    merged, group = materialize(_merge_equal_groups(coded, group)), ["content", "weight"]
+    with working_folder(members.sparkSession, "pairs") as folder:
+        occurrences = materialize(_pairs(merged, group, min_shared, tile_size), folder)
+        pairs = _frequent(occurrences, ["item", "other"], min_shared)
+        partners = present_in(occurrences, pairs, ["item", "other"])
+        partners = materialize(partners.select(*group, F.col("item").alias("anchor"), F.col("other").alias("item")))
+
+    extended = _pairs(partners, group, min_shared, tile_size, scope=["anchor"])
     triples = _frequent(extended, ["anchor", "item", "other"], min_shared)
 
     named_pairs = _decode(pairs, codes, item="a", other="b")
@@ -70,6 +73,15 @@ def _encode(members: DataFrame, group: Sequence[str], item: str, min_shared: int
     return codes.select("code", item, "groups"), materialize(coded)
 
 
+def _merge_equal_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``(content, weight, item)`` for the groups of two items or more, which are told apart by 128 bits of hashes."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low"))
+    contents = members.groupBy(*group).agg(F.count("*").alias("size"), *halves).where(F.col("size") > 1)
+    kinds = contents.groupBy("high", "low").agg(F.count("*").alias("weight"), F.min(F.struct(*group)).alias("first"))
+    kinds = materialize(kinds.select("first.*", "weight", F.monotonically_increasing_id().alias("content")))
+    return lookup(members, kinds, group).select("content", "weight", "item")
+
+
 def _decode(rows: DataFrame, codes: DataFrame, **names: str) -> DataFrame:
     for coded, name in names.items():
         rows = lookup(rows, codes.toDF(coded, name, f"{name}_groups"), coded).drop(coded)
@@ -78,7 +90,7 @@ def _decode(rows: DataFrame, codes: DataFrame, **names: str) -> DataFrame:
 
 def _frequent(occurrences: DataFrame, items: Sequence[str], min_shared: int) -> DataFrame:
     """The counted sets, stored: Spark would take them to be as small as the lists and might broadcast them."""
-    counted = occurrences.groupBy(*items).agg(F.count("*").alias("shared"))
+    counted = occurrences.groupBy(*items).agg(F.sum("weight").alias("shared"))
     return materialize(counted.where(F.col("shared") >= min_shared))
 
 
@@ -88,6 +100,7 @@ def _pairs(
     """Rows ``(*scope, *group, item, other)`` with ``item < other``, each scope being a problem of its own.
 
     A pair that shares at least ``min_shared`` groups has a row for each of them. Rarer pairs may be absent.
+    ``group`` includes the column ``weight``.
     """
     keys = [*scope, *group]
     sizes = members.groupBy(*keys).agg(F.count("*").alias("size"))
@@ -97,7 +110,9 @@ def _pairs(
 
     crowded = materialize(lookup(members, large, keys))
     largest_first = [F.desc("size"), *group]
-    spared = materialize(top_per_key(crowded, [*scope, "item"], largest_first, min_shared - 1, "place"))
+    largest = top_per_key(crowded, [*scope, "item"], largest_first, min_shared - 1, "place")
+    so_far = F.sum("weight").over(Window.partitionBy(*scope, "item").orderBy("place"))
+    spared = materialize(largest.withColumn("so_far", so_far).where(F.col("so_far") < min_shared))
     in_small = _inside_lists(_lists(absent_from(members, large, keys), keys), keys)
     in_large = _in_tiles(absent_from(crowded, spared, [*keys, "item"]), keys, tile_size)
     found = in_small.unionByName(in_large)

@@ -10,7 +10,8 @@ from tunetrail.functions.times import utc_date
 from tunetrail.operators.cooccurrence import frequent_sets, pair_counts
 from tunetrail.operators.graphs import spread_labels
 from tunetrail.operators.joins import lookup
-from tunetrail.operators.similarity import nearest_sets, similar_sets
+from tunetrail.operators.nearest import nearest_sets
+from tunetrail.operators.similarity import similar_sets
 from tunetrail.plans.history import hot_tracks, song_artists, timed
 from tunetrail.schemas import GENRES, PLAYS, RECENT_PLAYS, SONG_DATA
 from tunetrail.sources.scratch import materialize
@@ -41,7 +42,7 @@ def pair_genres(genres: DataFrame) -> DataFrame:
     )
 
 
-def mine_artist_sets(plays: DataFrame, songs: DataFrame, min_baskets: int = 20) -> DataFrame:
+def mine_artist_sets(plays: DataFrame, songs: DataFrame, min_baskets: int) -> DataFrame:
     """Pairs and triples of artists in at least ``min_baskets`` baskets, a basket being a listener's UTC day."""
     basket = ["listener_id", "play_date"]
     dated = timed(plays).withColumn("play_date", utc_date("played_instant"))
@@ -92,9 +93,9 @@ def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_genres(*read_tables(spark, data_dir, GENRES))
 
 
-def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_artist_sets(spark: SparkSession, data_dir: str, min_baskets: int = 20) -> DataFrame:
     """Pairs and triples of artists that listeners often play on the same day."""
-    return mine_artist_sets(*read_tables(spark, data_dir, PLAYS, SONG_DATA))
+    return mine_artist_sets(*read_tables(spark, data_dir, PLAYS, SONG_DATA), min_baskets)
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
