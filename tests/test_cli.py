@@ -7,7 +7,7 @@ import pytest
 from tests.example import LANDED, RUN_AT, STORED, contents
 from tests.rows import frame, rows_of
 from tunetrail.cli import LANDING_JOBS, main
-from tunetrail.schemas import RECENT_PLAYS
+from tunetrail.schemas import PLAYS, RECENT_PLAYS
 from tunetrail.sources.database import embedded_database
 from tunetrail.sources.landing import Landing
 from tunetrail.sources.warehouse import Warehouse
@@ -67,7 +67,22 @@ def test_streams_and_the_database_sync(spark, run, warehouse, tables, tmp_path):
         assert contents(database) == STORED
 
 
-@pytest.mark.parametrize("words", [["ingest"], ["sync"], ["export"], ["query", "nonsense"]])
+def test_a_query_takes_its_parameters(spark, run, tables, tmp_path):
+    run("setup", "--source", tables(**STORED))
+    run("query", "frequent_artist_sets", "--set", "min_baskets=2", "--output", tmp_path / "sets")
+    assert rows_of(spark.read.parquet(str(tmp_path / "sets"))) == [("a1", "a2", "", 2, 1.0)]
+
+
+def test_the_versions_that_a_rewrite_replaced_are_listed(run, warehouse, tables, capsys):
+    run("setup", "--source", tables(**STORED))
+    warehouse.table(PLAYS).replace(warehouse.read(PLAYS))
+    run("superseded")
+    assert capsys.readouterr().out == f"file:{warehouse.root}/plays/version=000000000\n"
+
+
+@pytest.mark.parametrize(
+    "words", [["ingest"], ["sync"], ["export"], ["query", "nonsense"], ["query", "genre_pairs", "--set", "size=1"]]
+)
 def test_incomplete_commands_are_refused(run, words):
     with pytest.raises(SystemExit) as refusal:
         run(*words)

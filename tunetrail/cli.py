@@ -24,7 +24,7 @@ from tunetrail.jobs.sync import sync_database
 from tunetrail.plans.estimates import estimate_trailing_reach
 from tunetrail.plans.lookups import RETRY_STATUSES
 from tunetrail.plans.reports import HOUR_OFFSET
-from tunetrail.registry import all_queries
+from tunetrail.registry import all_queries, parse_parameters
 from tunetrail.schemas import STORED_TABLES
 from tunetrail.session import build_session
 from tunetrail.sources import exports, landing
@@ -52,6 +52,7 @@ LANDING_JOBS = {
     "refresh-songs": maintenance.refresh_songs,
     "restore-songs": maintenance.restore_songs,
     "apply-retries": maintenance.apply_retries,
+    "recover-features": maintenance.recover_features,
     "merge-by-date": update_dated_plays,
 }
 
@@ -61,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     landed.add_argument("--landing", help="folder of the landed service answers")
     landed.add_argument("--landing-format", choices=landing.FORMATS, default="parquet")
+    landed.add_argument("--bare-pages", help="folder of polls saved as the service returned them")
     clocked.add_argument("--run-at", type=datetime.fromisoformat, help="the run time, in UTC (default: now)")
     connected.add_argument("--database", help="a JDBC URL")
     connected.add_argument("--properties", type=Path, help="JSON file with JDBC properties such as user and password")
@@ -76,12 +78,13 @@ def build_parser() -> argparse.ArgumentParser:
     setup = command("setup", "Create the absent tables, empty or from a folder or a database.", connected)
     setup.add_argument("--source", help="folder of <table>.parquet files to start from")
 
-    everything = command("refresh", "Ingest, enrich and export in one run.", landed, clocked)
+    everything = command("refresh", "Ingest, enrich, sync and export in one run.", landed, clocked, connected)
     everything.add_argument("--exports", help="folder for the reports")
     everything.add_argument("--no-update", action="store_true", help="skip the ingest and the enrichment")
     everything.add_argument("--no-export", action="store_true", help="skip the reports")
 
-    command("ingest", "Load the landed polls.", landed)
+    polls = command("ingest", "Load the landed polls.", landed)
+    polls.add_argument("--receipts", action="store_true", help="record what became of each poll's items")
     lookups = command("enrich", "Add audio features from the landed lookups.", landed, clocked)
     lookups.add_argument("--retry-statuses", type=int, nargs="+", default=RETRY_STATUSES, metavar="STATUS")
 
@@ -101,8 +104,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("reconcile-genres", "Merge the artists' genre texts and genre rows into each other.", shown)
     command("update-reach", "Bring the daily audience summaries up to date.", shown)
     command("compact", "Rewrite each stored table as a single load.")
-    command("sync", "Append new rows to a relational database.", connected)
-    command("query", "Run a query; the warehouse is not changed.", shown).add_argument("name", choices=all_queries())
+    command("superseded", "List the folders of table versions that new reads no longer use.")
+    command("correct", "Run all song, genre and ledger corrections, and update a database.", landed, connected, shown)
+    command("sync", "Bring a relational database in step with the warehouse.", connected)
+    query = command("query", "Run a query; the warehouse is not changed.", shown)
+    query.add_argument("name", choices=all_queries())
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     command("sql", "Run Spark SQL over the stored tables.", shown).add_argument("statement")
     return parser
 
@@ -114,6 +121,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.command} needs --landing")
     if options.command == "sync" and not options.database:
         parser.error("sync needs --database")
+    if options.command == "query":
+        try:
+            options.parameters = parse_parameters(all_queries()[options.name], options.set)
+        except ValueError as error:
+            parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tunetrail").setLevel(logging.INFO)
@@ -128,7 +140,8 @@ def run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
     """Carry out a parsed command, and return its result if it has one."""
     landed = database = None
     if getattr(options, "landing", None):
-        landed = landing.Landing(warehouse.spark, options.landing, options.landing_format, options.max_batch_bytes)
+        layout = options.landing_format, options.max_batch_bytes, options.bare_pages
+        landed = landing.Landing(warehouse.spark, options.landing, *layout)
     if getattr(options, "database", None):
         properties = json.loads(options.properties.read_text()) if options.properties else {}
         database = Database(warehouse.spark, options.database, properties)
@@ -138,9 +151,9 @@ def run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
             set_up(warehouse, Warehouse(warehouse.spark, options.source) if options.source else database)
         case "refresh":
             switches = {"with_update": not options.no_update, "with_export": not options.no_export}
-            refresh(warehouse, landed, options.exports, run_at=options.run_at, **switches)
+            refresh(warehouse, landed, options.exports, run_at=options.run_at, database=database, **switches)
         case "ingest":
-            ingest(landed, warehouse)
+            ingest(landed, warehouse, with_receipts=options.receipts)
         case "enrich":
             enrich(landed, warehouse, options.run_at, options.retry_statuses)
         case "export":
@@ -154,10 +167,15 @@ def run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
         case "compact":
             for spec in STORED_TABLES:
                 warehouse.table(spec).compact()
+        case "superseded":
+            for folder in warehouse.superseded_versions():
+                print(folder)
+        case "correct":
+            return maintenance.correct_all(landed, warehouse, database)
         case "sync":
             sync_database(warehouse, database)
         case "query":
-            return all_queries()[options.name](warehouse.spark, warehouse.root)
+            return all_queries()[options.name](warehouse.spark, warehouse.root, **options.parameters)
         case "sql":
             return warehouse.sql(options.statement)
         case name:

@@ -15,6 +15,7 @@ from tunetrail.operators.joins import lookup, stack
 from tunetrail.operators.ranking import top_per_key
 from tunetrail.plans.history import count_plays, hot_tracks, scored_tracks, song_artists, song_facts, timed
 from tunetrail.schemas import ARTIST_DATA, AUDIO_FEATURES, PLAYS, SONG_DATA
+from tunetrail.sources.scratch import materialize
 from tunetrail.sources.warehouse import read_tables
 
 
@@ -23,7 +24,7 @@ def _totals(parts: list[DataFrame], keys: list[str], measures: list[str]) -> Dat
     return stack(parts).groupBy(*keys).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
 
 
-def map_local_hours(plays: DataFrame, songs: DataFrame, zone: str = "Europe/Berlin") -> DataFrame:
+def map_local_hours(plays: DataFrame, songs: DataFrame, zone: str) -> DataFrame:
     """Plays, listeners and listening time for all 168 hours of the week in a zone's true local time."""
     local = F.from_utc_timestamp("played_instant", zone)
     heard = lookup(timed(plays), song_facts(songs), "track_id", "left", hot=hot_tracks(plays))
@@ -104,8 +105,8 @@ def count_discoveries(plays: DataFrame, songs: DataFrame) -> DataFrame:
     dated = timed(plays.where(non_empty("track_id"))).withColumn("week_start", utc_week("played_instant"))
     first_week = F.min("week_start").alias("week_start")
 
-    heard = count_plays(dated, *keys, "track_id")
-    first_tracks = dated.groupBy("listener_id", "track_id").agg(first_week)
+    heard = materialize(count_plays(dated, *keys, "track_id"))
+    first_tracks = heard.groupBy("listener_id", "track_id").agg(first_week)
     first_artists = lookup(first_tracks, song_artists(songs), "track_id").groupBy("listener_id", "artist_id")
     weeks = _totals(
         [
@@ -153,9 +154,9 @@ def find_streaks(plays: DataFrame) -> DataFrame:
     )
 
 
-def local_time_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_time_heatmap(spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
     """Listening by weekday and hour in true Central European time."""
-    return map_local_hours(*read_tables(spark, data_dir, PLAYS, SONG_DATA))
+    return map_local_hours(*read_tables(spark, data_dir, PLAYS, SONG_DATA), zone)
 
 
 def rolling_listener_mood(spark: SparkSession, data_dir: str) -> DataFrame:

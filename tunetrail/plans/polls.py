@@ -204,9 +204,11 @@ def late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_late_plays(*read_tables(spark, data_dir, RECENT_PLAYS, PLAYS))
 
 
-def recent_lookback_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_lookback_plays(
+    spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK, size: int = PAGE_SIZE
+) -> DataFrame:
     """Each listener's 50 latest plays in the day before their last poll."""
-    return select_recent_plays(*read_tables(spark, data_dir, RECENT_PLAYS))
+    return select_recent_plays(*read_tables(spark, data_dir, RECENT_PLAYS), lookback, size)
 
 
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

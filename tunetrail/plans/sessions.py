@@ -23,6 +23,7 @@ from tunetrail.plans.history import (
     timed,
 )
 from tunetrail.schemas import PLAYS, SONG_DATA
+from tunetrail.sources.scratch import materialize
 from tunetrail.sources.warehouse import read_tables
 
 
@@ -60,6 +61,7 @@ def estimate_skips(plays: DataFrame, songs: DataFrame) -> DataFrame:
 def rank_successors(plays: DataFrame, size: int = 3) -> DataFrame:
     """The tracks that most often follow each track within a session, with their share of its transitions."""
     transitions = count_transitions(timed(plays)).where(non_empty("track_id") & non_empty("next_track_id"))
+    transitions = materialize(transitions)
     totals = transitions.groupBy("track_id").agg(F.sum("transition_count").alias("total"))
     top = top_per_key(transitions, ["track_id"], [F.desc("transition_count"), "next_track_id"], size, "next_rank")
     return top.join(totals, "track_id").select(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from tunetrail import jobs, models, plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PARSERS = {int: int, datetime: datetime.fromisoformat, timedelta: lambda hours: timedelta(hours=float(hours))}
+
 
 def all_queries() -> dict[str, Query]:
     """Every query by name, in alphabetical order."""
@@ -25,6 +28,16 @@ def all_queries() -> dict[str, Query]:
     return {query.__name__: query for query in sorted(filter(_is_query, functions), key=lambda query: query.__name__)}
 
 
+def parse_parameters(query: Query, settings: Iterable[str]) -> dict[str, object]:
+    """A query's optional arguments from ``name=value`` texts. Times are in ISO-8601 and durations in hours."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    parsers = {parameter.name: _PARSERS.get(type(parameter.default), str) for parameter in optional}
+    values = dict(setting.partition("=")[::2] for setting in settings)
+    if unknown := values.keys() - parsers.keys():
+        raise ValueError(f"{query.__name__} has no {min(unknown)}; its parameters are: {', '.join(parsers) or 'none'}")
+    return {name: parsers[name](value) for name, value in values.items()}
+
+
 def _is_query(function: Callable[..., object]) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
