@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -23,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(_removed_on_exit(spark, Path(tempfile.mkdtemp(prefix="tunetrail-")).as_uri()))
+    own = tempfile.mkdtemp(prefix="tunetrail-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -34,17 +37,14 @@ def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     return path
 
 
-def _removed_on_exit(spark: SparkSession, path: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that is removed when the application ends."""
+    path = _new_folder(spark, shared_folder(spark), purpose)
     file_system, location = folders.locate(spark, path)
     file_system.deleteOnExit(location)
     return path
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that is removed when the application ends."""
-    return _removed_on_exit(spark, _new_folder(spark, shared_folder(spark), purpose))
-
-
 @contextmanager
 def working_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
     """A new folder, by default a shared one, that is removed when the block ends."""
