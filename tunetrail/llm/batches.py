@@ -21,6 +21,9 @@ from tunetrail.sources.scratch import scratch_folder
 
 SLICE_BYTES = 2 << 20
 
+# Executor and worker each hold several copies of a batch. Spark's own bound on one is 64 MB.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3900k"
+
 
 def over_texts(
     function: Callable[..., pa.Array], returns: str, text: Column | str, *others: Column, max_bytes: int = SLICE_BYTES
@@ -29,13 +32,19 @@ def over_texts(
 
     The function sees about ``max_bytes`` at a time, or one longer text, which bounds a worker's memory. The column is
     marked as non-deterministic only so that a filter on it does not make Spark compute it a second time.
+    A session that does not bound the bytes of its Arrow batches gets a bound of 4 MB.
     """
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     def apply(*columns: pa.Array) -> pa.Array:
         texts = columns[0].fill_null("")
         parts = _slices(pc.binary_length(texts).to_numpy(), max_bytes)
-        return pa.concat_arrays([function(texts[part], *(other[part] for other in columns[1:])) for part in parts])
+        results = [function(texts[part], *(other[part] for other in columns[1:])) for part in parts]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     text = F.col(text) if isinstance(text, str) else text
     return F.arrow_udf(apply, returns).asNondeterministic()(text.cast("string"), *others)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import struct
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ _WORDS = word_rule(WHITE_SPACE, lower_case=False)
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _STOPS = ".,;:!?"
 _PROBE = " It's 12  o'clock ,\n\tin McKÉ, is it not?! Yes. So: no; "
-_CACHED_WORDS, _CACHED_WORD_BYTES = 400_000, 40
+_CACHED_WORDS, _CACHED_WORD_BYTES = 280_000, 40
 
 
 class Encoder:
@@ -55,9 +54,9 @@ class WordEncoder(Encoder):
         self._letters, self._forms = "".join(plain), str.maketrans(forms)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words turn up early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
+        # Frequent words turn up early, so the older entries are the ones worth keeping.
+        while len(self._known) > _CACHED_WORDS:
+            self._known.popitem()
         words, known = split_words(texts, _WORDS), self._known.get
         per_word = [known(word) or self._learn(word) for word in words.vocabulary.to_numpy(zero_copy_only=False)]
         return pc.binary_join(list_of(pa.array(per_word, pa.binary()).take(words.ids), words.offsets), b"").to_pylist()
