@@ -77,6 +77,13 @@ def test_everything_around_the_article_is_left_out():
     assert main_text(page) == f"Late show\n{SENTENCE}\nEncore\nTwo songs\nSee the set list for more."
 
 
+def test_names_that_only_sound_like_boilerplate_lose_no_text():
+    page = f"""<nav><a href="/">Home</a></nav><div class="content-sidebar-wrap"><main><h1>Late show</h1>
+        <p>{SENTENCE}</p><h2 id="related-work">Related work</h2><p>{SENTENCE}</p></main>
+        <aside>More news</aside></div><footer>{SENTENCE}</footer>"""
+    assert main_text(page) == f"Late show\n{SENTENCE}\nRelated work\n{SENTENCE}"
+
+
 def test_held_out_layouts_are_extracted_exactly():
     pages = made_up_pages(300, seed=7)
     assert sum(main_text(page) == text for page, text in pages) > 0.93 * len(pages)

@@ -88,7 +88,9 @@ class _TreeBuilder(HTMLParser):
         silent = silent or tag in _NEVER_PROSE or hidden and tag not in ("html", "body")
         if tag in _BLOCKS and not silent:
             self._end_text()
-            self._add(tag, " ".join(filter(None, map(attributes.get, ("class", "id", "role")))))
+            # A heading's id repeats its words and says nothing about its role.
+            naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+            self._add(tag, " ".join(filter(None, map(attributes.get, naming))))
             block = len(self.nodes) - 1
         self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, block, silent))

@@ -71,7 +71,7 @@ class Extractor:
 @cache
 def starter_extractor() -> Extractor:
     """An extractor for crawls without labelled pages, trained from made-up ones in a few seconds."""
-    return Extractor.train(made_up_pages(400, seed=0))
+    return Extractor.train(made_up_pages(700, seed=0))
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = 2_000) -> Extractor:
@@ -118,8 +118,9 @@ def _forest(trees: Sequence[list[Node]]) -> tuple[Forest, np.ndarray]:
     forest = Forest(np.maximum(parents, 0) + roots, depths, kinds)
     chars, link_chars, titles = map(forest.sums_below, (own_chars, own_link_chars, is_title))
 
-    # Some sites wrap the whole page in a form, so what holds a title and nearly all text is not suspect.
-    kinds[(kinds == _SUSPECT) & (titles > 0) & (chars > 0.9 * chars[roots])] = _PLAIN
+    # Some sites wrap the whole page in a form, or the article in something named after the sidebar beside it.
+    holds_main_part = forest.sums_below(np.isin(kinds, (_ARTICLE, _MAIN))) > 0
+    kinds[(kinds == _SUSPECT) & (titles > 0) & (chars > np.where(holds_main_part, 0.5, 0.9) * chars[roots])] = _PLAIN
     trusted = forest.sums_above(kinds == _SUSPECT) == 0
     prose = forest.sums_below((own_chars - own_link_chars) * trusted)
     articles = forest.sums_below((kinds == _ARTICLE) & trusted)
@@ -131,16 +132,18 @@ def _forest(trees: Sequence[list[Node]]) -> tuple[Forest, np.ndarray]:
     def level(values: np.ndarray, *bounds: float) -> np.ndarray:
         return np.searchsorted(bounds, values, "right")
 
-    # What a measure says depends on the sort of node, and on whether the markup has settled the matter already.
-    setting = np.where(kinds >= _PROSE, kinds, _PLAIN), trusted, in_article
+    # What a measure says depends on the sort of node and on where the page's article is. Within an article, a short
+    # passage is as good as a long one.
+    setting = np.where(kinds >= _PROSE, kinds, _PLAIN), trusted, in_article, articles[roots] > 0
+    size_counts = ~in_article[forest.parents]
     features = [
         (tags,),
         (kinds,),
-        (*setting, level(chars, 1, 20, 60, 150, 400, 1000)),
+        (*setting, size_counts * level(chars, 0, 1, 20, 60, 150, 400, 1000)),
+        (*setting, size_counts * level(prose / np.maximum(prose[roots], 1), 0, 0.02, 0.1, 0.3, 0.6, 0.999)),
+        (*setting, size_counts * (prose == most_in_a_child[forest.parents]), level(paragraphs, 1, 2, 4)),
         (*setting, level(link_chars / np.maximum(chars, 1), 0.01, 0.2, 0.5, 0.8)),
-        (*setting, level(prose / np.maximum(prose[roots], 1), 0.02, 0.1, 0.3, 0.6, 0.999)),
-        (*setting, prose == most_in_a_child[forest.parents], level(paragraphs, 1, 2, 4)),
-        (*setting, in_main, articles > 0, articles[roots] > 0),
+        (*setting, in_main, articles > 0),
         (kinds, titles > 0, titles[roots] > titles),
     ]
     hashed = [chain([part.astype(np.uint64) for part in parts]) + number for number, parts in enumerate(features)]

@@ -36,16 +36,18 @@ class _Page:
         self._random = random
         self._lines: list[str] = []
         # Some sites name nothing, so that only the shape of the text tells the parts apart.
-        self._unnamed = random.choices((0, 0.3, 1), (6, 2, 2))[0]
+        self._unnamed = random.choices((0, 0.4, 1), (4, 3, 3))[0]
+        self._box = random.choices(("div", "section", "td"), (5, 1, 2))[0]
 
     def build(self) -> tuple[str, str]:
         if self._random.random() < 0.08:
             bare = "".join(self._content("p", 1, 20) for _ in range(self._random.choice((1, 1, 3))))
             return self._some("menu", chance=0.3) + bare + self._some("footer", chance=0.2), "\n".join(self._lines)
         middle = self._some("sidebar", chance=0.2) + self._article() + self._some("advert", "comments", "sidebar")
-        for _ in range(self._random.choice((0, 0, 1, 2))):
+        for _ in range(0 if self._box == "td" else self._random.choice((0, 0, 1, 2))):
             middle = self._wrap("frame", middle)
         body = self._some("notice", "header", "menu", "advert") + middle + self._some("form", "footer", "notice")
+        body = f"<table><tr>{body}</tr></table>" if self._box == "td" else body
         return f"<html><body>{body}</body></html>", "\n".join(self._lines)
 
     def _text(self, least: int, most: int) -> str:
@@ -62,10 +64,12 @@ class _Page:
         html = f"<header>{html}</header>" if random.random() < 0.15 else html
         least, most = (15, 90) if self._unnamed else (1, random.choice((4, 30, 90, 200)))
         body = self._content("p", least, most)
-        kinds, odds = ("p", "h2", "ul", "blockquote", "table", "div", "foreign"), (20, 3, 2, 1, 1, 2, 3)
+        kinds, odds = ("p", "h2", "ul", "blockquote", "table", "div", "br", "foreign"), (20, 3, 2, 1, 1, 2, 2, 3)
         for kind in random.choices(kinds, odds, k=random.choice((0, 1, 2, 4, 8, 16)) + 2 * bool(self._unnamed)):
             if kind == "foreign":
                 body += self._wrap(part := random.choice(("advert", "sidebar", "form")), self._inside(part), named=True)
+            elif kind == "br":
+                body += self._content("span", least, most) + "<br>"
             elif kind == "ul":
                 body += f"<ul>{''.join(self._content('li', 1, 14) for _ in range(3))}</ul>"
             elif kind == "table":
@@ -86,7 +90,7 @@ class _Page:
             return f"<h3>{self._text(1, 2)}</h3>" * random.randint(0, 1) + "".join(posts)
         if part == "comment":
             author = f"<div><a href=x>{self._text(1, 2)}</a></div>" * random.randint(0, 1)
-            return f"{author}<p>{self._text(3, 25 if self._unnamed else 90)}</p>"
+            return f"{author}<p>{self._text(3, 30 if self._unnamed == 1 else 90)}</p>"
         if part == "menu":
             return self._links(2)
         text = self._text(2, 18 if self._unnamed else random.choice((18, 70)))
@@ -103,5 +107,6 @@ class _Page:
 
     def _wrap(self, part: str, inner: str, named: bool = False) -> str:
         is_named = named or self._random.random() >= self._unnamed
-        opening = self._random.choice(_MARKUP[part].split(", ")) if is_named else "div"
+        box = "div" if part in ("body", "comment") else self._box
+        opening = self._random.choice(_MARKUP[part].split(", ")) if is_named else box
         return f"<{opening}>{inner}</{opening.split()[0]}>"

@@ -61,7 +61,7 @@ def marginals(weights: Weights, forest: Forest, features: np.ndarray) -> tuple[n
 
 
 def fit_weights(
-    start: Weights, forest: Forest, features: np.ndarray, states: np.ndarray, penalty: float = 0.3, steps: int = 60
+    start: Weights, forest: Forest, features: np.ndarray, states: np.ndarray, penalty: float = 0.3, steps: int = 80
 ) -> Weights:
     """Maximise the likelihood of the nodes' ``states``, less a penalty on the squares of the weights."""
     seen = np.eye(start["features"].shape[1])[states]
