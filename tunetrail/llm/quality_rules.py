@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,11 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 32_768, sm
     sides = trusted.select("text", F.lit(True).alias("trusted")).unionByName(
         raw.select("text", F.lit(False).alias("trusted"))
     )
-    per_word = sides.select("trusted", F.inline(_let(_words(F.col("text")), _with_following)))
-    unigram, bigram = _buckets(F.col("word"), F.col("following"), buckets)
-    ngrams = per_word.select("trusted", F.explode(F.array(unigram, bigram)).alias("bucket")).dropna()
+    per_text = sides.select("trusted", _hashes(_words(F.col("text"))).alias("hashes"))
+    per_word = per_text.select("trusted", "hashes", F.posexplode_outer("hashes").alias("at", "word"))
+    pair = _pair_hash(F.col("word"), F.get("hashes", F.col("at") + 1))
+    both = F.array(_bucket(F.col("word"), buckets), _bucket(pair, buckets))
+    ngrams = per_word.select("trusted", F.explode(both).alias("bucket")).dropna()
     counts = ngrams.groupBy("bucket").agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).collect()
 
     in_trusted, in_raw = [0] * buckets, [1] * buckets
@@ -62,19 +65,22 @@ def apply_rules(docs: DataFrame, log_ratios: Sequence[int], threshold: float = -
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
-    def measures(words: Column) -> Column:
+    def measures(words: Column, hashes: Column, pairs: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
-            _let(_windows(words), _repeated_words).cast("long").alias("n_repeat_words"),
-            _mean_log_ratio(words, log_ratios).alias("log_ratio"),
+            _repeated_words(words, pairs).cast("long").alias("n_repeat_words"),
+            _mean_log_ratio(F.concat(hashes, pairs), log_ratios).alias("log_ratio"),
         )
 
+    def of_words(words: Column) -> Column:
+        return _let(_hashes(words), lambda hashes: _let(_pair_hashes(hashes), partial(measures, words, hashes)))
+
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
-    measured = with_fields(docs, F.explode(F.transform(F.array(_words(text)), measures)))
+    measured = with_fields(docs, F.explode(F.transform(F.array(_words(text)), of_words)))
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= threshold)})
 
 
@@ -87,25 +93,36 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
-def _with_following(words: Column) -> Column:
-    return F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("following"))
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _pair_hash(first: Column, second: Column) -> Column:
+    return F.shiftrightunsigned(first, 17).bitwiseXOR(second)
+
+
+def _pair_hashes(hashes: Column) -> Column:
+    return F.transform(_all_but_last(hashes, 1), lambda first, at: _pair_hash(first, hashes[at + 1]))
 
 
-def _buckets(word: Column, following: Column, buckets: int) -> tuple[Column, Column]:
-    """The bucket of a word, and that of the pair which it starts; the last word starts none."""
-    pair = F.when(following.isNotNull(), F.xxhash64(word, following))
-    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int"), F.pmod(pair, F.lit(buckets)).cast("int")
+def _all_but_last(values: Column, count: int) -> Column:
+    return F.slice(values, 1, F.greatest(F.size(values) - count, F.lit(0)))
 
 
-def _mean_log_ratio(words: Column, log_ratios: Sequence[int]) -> Column:
+def _bucket(ngram: Column, buckets: int) -> Column:
+    return F.pmod(ngram, F.lit(buckets))
+
+
+def _mean_log_ratio(ngrams: Column, log_ratios: Sequence[int]) -> Column:
     table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<long>")
 
-    def add(total: Column, pair: Column) -> Column:
-        unigram, bigram = _buckets(pair["word"], pair["following"], len(log_ratios))
-        return total + table[unigram] + F.coalesce(table[bigram], F.lit(0))
+    def add(total: Column, ngram: Column) -> Column:
+        return total + table[_bucket(ngram, len(log_ratios))]
 
-    total = F.aggregate(_with_following(words), F.lit(0).cast("long"), add)
-    return total / F.greatest(2 * F.size(words) - 1, F.lit(1)) / _UNITS_PER_NAT
+    def mean(bound: Column) -> Column:
+        return F.aggregate(bound, F.lit(0).cast("long"), add) / F.greatest(F.size(bound), F.lit(1)) / _UNITS_PER_NAT
+
+    return _let(ngrams, mean)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -114,13 +131,12 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    later = range(1, WINDOW_WORDS)
+    firsts, later = _all_but_last(words, WINDOW_WORDS - 1), range(1, WINDOW_WORDS)
     return F.transform(firsts, lambda first, at: F.concat_ws(" ", first, *(words[at + step] for step in later)))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Sorting brings equal windows together. Most texts repeat none, which a hash set shows at less cost."""
+def _repeated_words(words: Column, pairs: Column) -> Column:
+    """Sorting brings equal windows together. Most texts repeat none, which their hashes show at less cost."""
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -132,6 +148,11 @@ def _repeated_words(windows: Column) -> Column:
         own = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(own, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    def outline(first: Column, at: Column) -> Column:
+        second, last = pairs[at + 1], pairs[at + (WINDOW_WORDS - 2)]
+        return first.bitwiseXOR(F.shiftleft(second, 1)).bitwiseXOR(F.shiftleft(last, 2))
+
+    outlines = F.transform(_all_but_last(pairs, WINDOW_WORDS - 2), outline)
+    all_differ = F.size(F.array_distinct(outlines)) > F.size(words) - WINDOW_WORDS
+    placed = F.transform(_windows(words), lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(placed), repeated_starts), covered))
