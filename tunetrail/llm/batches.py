@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -43,13 +45,20 @@ def over_texts(
         texts = columns[0].fill_null("")
         parts = _slices(pc.binary_length(texts).to_numpy(), max_bytes)
         results = [function(texts[part], *(other[part] for other in columns[1:])) for part in parts]
-        pa.default_memory_pool().release_unused()
+        _release_freed_memory()
         return pa.concat_arrays(results)
 
     text = F.col(text) if isinstance(text, str) else text
     return F.arrow_udf(apply, returns).asNondeterministic()(text.cast("string"), *others)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any operator has ever needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _slices(sizes: np.ndarray, max_bytes: int) -> Iterator[slice]:
     before = offsets_of(sizes)
     start = 0

@@ -61,7 +61,7 @@ class _Windows:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, width: int = 10, shard_bytes: int = 4 << 20, block_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, width: int = 10, shard_bytes: int = 2 << 20, block_bytes: int = 16 << 20
 ) -> DataFrame:
     """Search whole texts for every window of ``width`` words of the ``(item_id, text)`` rows of a benchmark.
 

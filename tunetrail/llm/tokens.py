@@ -22,7 +22,7 @@ _WORDS = word_rule(WHITE_SPACE, lower_case=False)
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _STOPS = ".,;:!?"
 _PROBE = " It's 12  o'clock ,\n\tin McKÉ, is it not?! Yes. So: no; "
-_CACHED_WORDS, _CACHED_WORD_BYTES = 280_000, 40
+_CACHED_WORDS, _CACHED_WORD_BYTES = 250_000, 40
 
 
 class Encoder:
