@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tests.llm.texts import DOCUMENT, ODD_TEXTS, documents, with_clashes
 from tests.rows import frame, rows_of
 from tunetrail.llm.made_up import prose
-from tunetrail.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_packs
+from tunetrail.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_cuts, plan_packs, recut_pieces
 from tunetrail.llm.queries import TOKENIZER_FILE, packed_pieces
 from tunetrail.llm.tokens import TOKEN_ID, encoder_for
 
@@ -82,6 +82,40 @@ def test_every_document_can_be_read_back_from_the_sequences(spark):
     assert sorted(sequences) == list(range(len(sequences)))
 
 
+@settings(max_examples=200)
+@given(st.dictionaries(st.integers(1, 256), st.integers(1, 10**9), max_size=12))
+def test_any_lengths_can_be_cut_to_pack_with_little_padding(histogram: dict[int, int]):
+    cuts, counts = plan_cuts(histogram, 256), Counter()
+    for length, count in histogram.items():
+        assert sum(cuts[length]) == length
+        for part in cuts[length]:
+            counts[part] += count
+    tokens = sum(length * count for length, count in histogram.items())
+    assert sum(pattern.packs for pattern in plan_packs(counts, 256)) * 256 < 1.005 * tokens + 256
+
+
+def test_only_the_lengths_that_pack_badly_are_cut():
+    assert plan_cuts({3000: 500, 1096: 500}) == {3000: [3000], 1096: [1096]}
+    assert plan_cuts({3000: 500, 1096: 500, 2112: 9000}) == {3000: [3000], 1096: [1096], 2112: [2048, 64]}
+    assert plan_cuts({2100: 1}) == {2100: [2100]} and plan_cuts({}) == {}
+
+
+def test_copies_of_an_awkward_length_are_cut_to_fit_and_can_be_read_back(spark):
+    texts = [" ".join("abcdefghijklmnopqrstuvwxyzabcdefg")] * 300 + [None, "", "short", "a " * 200]
+    pieces = with_clashes(cut_pieces(documents(spark, texts), tokenizer_file(), 2, 64), "kept", "skipped", "piece")
+    recut = recut_pieces(pieces, 64)
+    assert recut.dtypes == pieces.dtypes and recut_pieces(pieces.limit(0), 64).isEmpty()
+
+    restored: list[list[int]] = [[] for _ in texts]
+    layout = rows_of(pack_pieces(recut, 64), "doc_id", "start", "length", "ids", "sequence_id")
+    for doc_id, start, length, ids, _ in layout:
+        assert (start, length) == (len(restored[doc_id]), len(unpack(ids)))
+        restored[doc_id] += unpack(ids)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert restored == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert len({row[-1] for row in layout}) * 64 < 1.005 * sum(map(len, restored)) + 64
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = frame(spark, "doc_id long, length long, ids binary", [(n, n, b"\7\0\0\0" * n) for n in (8, 9, 12)])
     sequences = assemble_sequences(pack_pieces(pieces, 12), pad_id=1, capacity=12)

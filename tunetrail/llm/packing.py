@@ -3,18 +3,22 @@
 The method is shortest-pack-first histogram packing (Krell et al., "Efficient Sequence Packing without
 Cross-contamination"). It plans on the counts of piece lengths, whose number is bounded by the sequence length whatever
 the size of the corpus. The plan then says where the piece of each length and rank goes.
+
+Documents stay whole where they can. Only lengths that would leave much padding are cut further, such as that of a
+much-copied text which fills a little over half a sequence.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetrail.llm.batches import over_texts
@@ -22,12 +26,13 @@ from tunetrail.llm.tokens import TOKEN_ID, encoder_for
 from tunetrail.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
+MAX_PADDING = 0.005
 
 # Tokenizing makes a Python object of every distinct word, so it takes less text at a time than other operators.
 _SLICE_BYTES = 1 << 20
 # Pieces of one length are ranked in this many parts, so that a common length does not meet in one task.
 _RANK_PARTS = 1024
-_PLACEMENTS = "length long, _first_rank long, _end_rank long, _per_pack long, _first_sequence long, _first_offset long"
+_PLACEMENTS = "length", "_first_rank", "_end_rank", "_per_pack", "_first_sequence", "_first_offset"
 
 
 class Pattern(NamedTuple):
@@ -97,6 +102,51 @@ def plan_packs(histogram: Mapping[int, int], capacity: int = SEQUENCE_TOKENS) ->
     return sorted(patterns, reverse=True)
 
 
+def plan_cuts(
+    histogram: Mapping[int, int], capacity: int = SEQUENCE_TOKENS, max_padding: float = MAX_PADDING
+) -> dict[int, list[int]]:
+    """The parts to cut each length into, so that padding stays within ``max_padding`` of the tokens plus one sequence.
+
+    While there is more, the lengths that are to blame for half of it give up a half, a quarter or an eighth of a
+    sequence, and so on. Such parts fill sequences exactly if ``capacity`` is a power of two; with another capacity
+    the bound may be out of reach.
+    """
+    allowed = max_padding * sum(length * count for length, count in histogram.items()) + capacity
+    awkward: set[int] = set()
+    while True:
+        cuts, counts = {length: _parts(length, awkward, capacity) for length in histogram}, Counter()
+        for length, parts in cuts.items():
+            for part in parts:
+                counts[part] += histogram[length]
+        patterns = plan_packs(counts, capacity)
+        blame = _padding_by_length(patterns, capacity)
+        if not blame or sum((capacity - pattern.used) * pattern.packs for pattern in patterns) < allowed:
+            return cuts
+        unanswered = blame.total() / 2
+        for length, padding in blame.most_common():
+            if unanswered > 0:
+                awkward.add(length)
+            unanswered -= padding
+
+
+def recut_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_padding: float = MAX_PADDING) -> DataFrame:
+    """Cut those of :func:`cut_pieces` further whose length packs badly. Usually there are none.
+
+    The pieces are stored, so no text is tokenized twice, and nothing is shuffled but the counts of their lengths.
+    Every part keeps the other columns of its piece, and repeated rows are cut alike.
+    """
+    pieces = materialize(pieces)
+    cuts = plan_cuts(_histogram(pieces), capacity, max_padding)
+    rows = ((length, *at) for length, parts in cuts.items() for at in zip(accumulate(parts, initial=0), parts))
+    parts = _broadcast_table(pieces.sparkSession, rows, "length", "skipped", "kept")
+
+    skipped, kept = F.col("skipped"), F.col("kept")
+    ids = F.substr("piece.ids", skipped * TOKEN_ID.itemsize + 1, kept * TOKEN_ID.itemsize)
+    moved = F.col("piece").withField("start", F.col("piece.start") + skipped)
+    part = moved.withField("length", kept).withField("ids", ids).alias("part")
+    return pieces.select("length", F.struct("*").alias("piece")).join(parts, "length").select(part).select("part.*")
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both count from 0 without gaps.
 
@@ -104,13 +154,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     result does not depend on how the input is partitioned.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    patterns = plan_packs(dict(pieces.groupBy("length").count().collect()), capacity)
-    placements = pieces.sparkSession.createDataFrame(list(_placements(patterns)), _PLACEMENTS)
+    patterns = plan_packs(_histogram(pieces), capacity)
+    placements = _broadcast_table(pieces.sparkSession, _placements(patterns), *_PLACEMENTS)
 
     nth = F.col("_rank") - F.col("_first_rank")
     return (
         _ranked(pieces)
-        .join(F.broadcast(placements), "length")
+        .join(placements, "length")
         .where((nth >= 0) & (F.col("_rank") < F.col("_end_rank")))
         .select(
             "piece.*",
@@ -138,6 +188,40 @@ def assemble_sequences(packed: DataFrame, pad_id: int = 0, capacity: int = SEQUE
     )
 
 
+def _histogram(pieces: DataFrame) -> dict[int, int]:
+    return dict(pieces.groupBy("length").count().collect())
+
+
+def _broadcast_table(spark: SparkSession, rows: Iterable[tuple[int, ...]], *names: str) -> DataFrame:
+    """Rows of a plan, whose number is bounded by the capacity."""
+    columns = np.array(list(rows), np.int64).reshape(-1, len(names)).T
+    return F.broadcast(spark.createDataFrame(pa.table(list(columns), names)))
+
+
+def _even_part(length: int, capacity: int) -> int:
+    """The longest of a whole, a half, a quarter and so on of a sequence that ``length`` reaches."""
+    while capacity > length:
+        capacity //= 2
+    return capacity
+
+
+def _parts(length: int, awkward: Container[int], capacity: int) -> list[int]:
+    if length not in awkward:
+        return [length]
+    first = _even_part(length, capacity)
+    return [first, *_parts(length - first, awkward, capacity)]
+
+
+def _padding_by_length(patterns: Iterable[Pattern], capacity: int) -> Counter[int]:
+    """Each pattern's padding, charged to the longest of its lengths that is no even part of a sequence."""
+    blame: Counter[int] = Counter()
+    for pattern in patterns:
+        uneven = [length for length, _ in pattern.runs if length != _even_part(length, capacity)]
+        if uneven and pattern.used < capacity:
+            blame[max(uneven)] += (capacity - pattern.used) * pattern.packs
+    return blame
+
+
 def _placements(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each run of each pattern, the range of ranks that fills it. A pattern has under sqrt(2 * capacity) runs."""
     next_rank: Counter[int] = Counter()

@@ -11,7 +11,7 @@ from tunetrail.llm.corpus import held_out, join_facts, read_table, read_texts, t
 from tunetrail.llm.decontamination import find_contamination
 from tunetrail.llm.extraction import extract_main_text, starter_extractor
 from tunetrail.llm.near_duplicates import group_near_duplicates
-from tunetrail.llm.packing import cut_pieces, pack_pieces
+from tunetrail.llm.packing import cut_pieces, pack_pieces, recut_pieces
 from tunetrail.llm.pii import find_personal_data, starter_tagger
 from tunetrail.llm.pii_patterns import KINDS
 from tunetrail.llm.quality_classifier import fit_quality, score_quality
@@ -76,7 +76,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's ids. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_pieces(docs, tokenizer_file, END_OF_DOCUMENT)
+    pieces = recut_pieces(cut_pieces(docs, tokenizer_file, END_OF_DOCUMENT))
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
