@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.texts import documents, physical_plan
-from tests.rows import rows_of
+from tests.llm.texts import DOCUMENT, documents, physical_plan, with_clashes
+from tests.rows import frame, rows_of
+from tunetrail.llm import corpus
 from tunetrail.llm.batches import over_texts
 from tunetrail.llm.corpus import MAX_BROADCAST_SETTING, join_facts
 from tunetrail.llm.words import WHITE_SPACE, split_words, word_rule
@@ -36,5 +40,21 @@ def test_facts_are_broadcast_only_up_to_the_limit(spark, configure):
     for limit, is_broadcast in [(3, True), (2, False)]:
         configure({MAX_BROADCAST_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"})
         rest = join_facts(docs, docs.where("doc_id < 3").select("doc_id"), "doc_id", "left_anti")
-        assert ("Broadcast" in physical_plan(rest)) == is_broadcast
+        assert bool(re.search("Broadcast.*LeftAnti", physical_plan(rest))) == is_broadcast
         assert rows_of(rest) == [(3, "d"), (4, "e")]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_beyond_the_limit_only_rows_that_may_have_a_fact_are_shuffled(spark, configure, monkeypatch, how):
+    configure({MAX_BROADCAST_SETTING: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = with_clashes(frame(spark, DOCUMENT, [*enumerate(["a"] * 4000), (0, "twice"), (None, "no id")]), "word")
+    facts = frame(spark, "doc_id long, fact int", [*((number, 1) for number in range(0, 4000, 20)), (0, 2), (None, 3)])
+    lookup, shuffled = corpus.lookup, []
+
+    def counted_lookup(rows, *arguments):
+        shuffled.append(rows.count())
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(corpus, "lookup", counted_lookup)
+    assert rows_of(join_facts(docs, facts, "doc_id", how)) == rows_of(docs.join(facts, "doc_id", how))
+    assert 200 < sum(shuffled) < 300

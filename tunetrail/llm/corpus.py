@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetrail.operators.joins import lookup
+from tunetrail.operators.joins import lookup, stack
 from tunetrail.sources import folders
 from tunetrail.sources.scratch import materialize
 
 MAX_BROADCAST_SETTING = "spark.tunetrail.maxBroadcastRows"
 _MAX_BROADCAST_ROWS = 1_000_000
+# With more keys for each of its 64-bit words, a Bloom filter lets over half of all other keys through.
+_MAX_KEYS_PER_WORD = 32
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -52,15 +56,35 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
 
 def join_facts(rows: DataFrame, facts: DataFrame, on: str, how: str, folder: str | None = None) -> DataFrame:
-    """Join rows that hold texts to ``facts`` of a few fixed-width columns.
+    """Join rows that hold texts to ``facts`` of a few fixed-width columns: inner, left, left_semi or left_anti.
 
     The facts are stored and counted. Up to a million of them (``spark.tunetrail.maxBroadcastRows``) are broadcast,
-    which spares the texts a shuffle. More are joined through a shuffle in which hot keys are split.
+    which spares the texts a shuffle. More are joined through a shuffle in which hot keys are split. As long as a Bloom
+    filter within the same bound can tell most rows that they have no fact, those rows stay out of that shuffle.
     """
     facts = materialize(facts, folder)
-    if facts.count() <= int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_MAX_BROADCAST_ROWS))):
+    n_facts, bound = facts.count(), int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_MAX_BROADCAST_ROWS)))
+    if n_facts <= bound:
         return rows.join(F.broadcast(facts), on, how)
-    return lookup(rows, facts, on, how)
+    if n_facts > _MAX_KEYS_PER_WORD * bound:
+        return lookup(rows, facts, on, how)
+    possible, unmatched = _sift(rows, facts, on, n_words=bound)
+    joined = lookup(possible, facts, on, how)
+    return stack([joined, unmatched]) if how in ("left", "left_anti") else joined
+
+
+def _sift(rows: DataFrame, facts: DataFrame, on: str, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a fact, and those that surely have none. Each key sets three bits of one word."""
+    place, word = (f"_{uuid.uuid4().hex}" for _ in range(2))
+    hashed, one = F.xxhash64(on), F.lit(1).cast("long")
+    positions = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), (F.call_function("shiftleft", one, at) for at in positions))
+    own_place = F.pmod(hashed, F.lit(n_words))
+
+    words = facts.groupBy(own_place.alias(place)).agg(F.bit_or(bits).alias(word))
+    probed = rows.withColumn(place, own_place).join(F.broadcast(words), place, "left")
+    passes = F.col(word).bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(place, word), probed.where(~passes).drop(place, word)
 
 
 def revise(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], new_text: str = "text") -> DataFrame:
