@@ -107,6 +107,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop location as Arrow spells it. Hadoop names the S3 scheme after its connectors."""
+    return re.sub(r"\As3[an]:", "s3:", uri)
+
+
 def _uri(spark: SparkSession, path: str) -> str:
     file_system, location = folders.locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
@@ -149,7 +154,7 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
 def _write_files(
     batches: Iterable[pa.RecordBatch], folder: str, date: str, archive_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = FileSystem.from_uri(arrow_uri(folder))
     members = (_page_record(date, **page) for batch in batches for page in batch.to_pylist())
     for first in members:
         name = f"{uuid.uuid4().hex}.warc.gz"
@@ -161,8 +166,8 @@ def _write_files(
 
 
 def _move_files(batches: Iterable[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
-    file_system, source_path = FileSystem.from_uri(source)
-    _, target_path = FileSystem.from_uri(target)
+    file_system, source_path = FileSystem.from_uri(arrow_uri(source))
+    _, target_path = FileSystem.from_uri(arrow_uri(target))
     for batch in batches:
         for name in batch["name"].to_pylist():
             if file_system.get_file_info(f"{target_path}/{name}").type == FileType.NotFound:
@@ -173,7 +178,7 @@ def _move_files(batches: Iterable[pa.RecordBatch], source: str, target: str) ->
 def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
-        file_system, path = FileSystem.from_uri(uri)
+        file_system, path = FileSystem.from_uri(arrow_uri(uri))
         with io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES) as archive:
             for record in read_records(archive):
                 rows.append(_record_row(uri, record))
