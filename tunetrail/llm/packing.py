@@ -28,8 +28,6 @@ from tunetrail.sources.scratch import materialize
 SEQUENCE_TOKENS = 4096
 MAX_PADDING = 0.005
 
-# Tokenizing makes a Python object of every distinct word, so it takes less text at a time than other operators.
-_SLICE_BYTES = 1 << 20
 # Pieces of one length are ranked in this many parts, so that a common length does not meet in one task.
 _RANK_PARTS = 1024
 _PLACEMENTS = "length", "_first_rank", "_end_rank", "_per_pack", "_first_sequence", "_first_offset"
@@ -64,7 +62,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
         piece = pa.struct({"doc_tokens": pa.int64(), "ids": pa.binary()})
         return pa.array([cut(ids + end) for ids in encoder_for(tokenizer_file).encode(texts)], pa.list_(piece))
 
-    pieces = over_texts(tokenize, "array<struct<doc_tokens: long, ids: binary>>", "text", max_bytes=_SLICE_BYTES)
+    pieces = over_texts(tokenize, "array<struct<doc_tokens: long, ids: binary>>", "text")
     return (
         docs.select("doc_id", pieces.alias("pieces"))
         .select("doc_id", F.posexplode("pieces").alias("number", "piece"))

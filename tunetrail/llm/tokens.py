@@ -5,6 +5,8 @@ Ids are little-endian 32-bit integers, and no special tokens are added.
 
 from __future__ import annotations
 
+import re
+import string
 import struct
 from functools import cache
 
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tunetrail.llm.batches import as_strings, list_of
+from tunetrail.llm.batches import as_bytes, as_strings, list_of, offsets_of
 from tunetrail.llm.words import WHITE_SPACE, split_words, word_rule
 
 TOKEN_ID = np.dtype("<u4")
@@ -21,8 +23,9 @@ TOKEN_ID = np.dtype("<u4")
 _WORDS = word_rule(WHITE_SPACE, lower_case=False)
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _STOPS = ".,;:!?"
-_PROBE = " It's 12  o'clock ,\n\tin McKÉ, is it not?! Yes. So: no; "
+_PROBE = " It's 12  o'clock ,\n\tin McKÉ, is it not?! Yes. So: no; e.g.x,1 it's.) "
 _CACHED_WORDS, _CACHED_WORD_BYTES = 250_000, 40
+_ENTRY = pa.schema({"word": pa.large_binary(), "ids": pa.binary()})
 
 
 class Encoder:
@@ -41,39 +44,38 @@ class Encoder:
 class WordEncoder(Encoder):
     """Gives the same ids several times faster, for a tokenizer that drops white space and treats each word alone.
 
-    A word is encoded once and then looked up. And a word of plain letters goes straight to the tokenizer's model,
-    since normalizing and splitting, which take most of the time, only replace its letters one by one.
+    A word is encoded once, apart from the punctuation after it, and then looked up. And a word of plain letters goes
+    straight to the tokenizer's model, since normalizing and splitting, which take most of the time, only replace its
+    letters one by one.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
         self._tokenize = tokenizer.model.tokenize
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _ENTRY)
         forms = {letter: "".join(self._pieces(letter)) for letter in _LATIN_LETTERS}
         plain = (letter for letter, form in forms.items() if self._pieces(f"{letter}a{letter}") == [f"{form}a{form}"])
-        self._letters, self._forms = "".join(plain), str.maketrans(forms)
+        self._is_plain, self._forms = frozenset(plain).issuperset, str.maketrans(forms)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
+        words = split_words(_with_stops_apart(texts), _WORDS)
+        places = pc.index_in(words.vocabulary, self._known["word"]).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        places[is_new] = len(self._known) + np.arange(is_new.sum())
+        new_words = words.vocabulary.filter(is_new)
+        new_ids = pa.array(list(map(self._encode_word, as_strings(new_words))), pa.binary())
+        entries = pa.concat_batches([self._known, pa.record_batch([new_words, new_ids], _ENTRY)])
+
         # Frequent words turn up early, so the older entries are the ones worth keeping.
-        while len(self._known) > _CACHED_WORDS:
-            self._known.popitem()
-        words, known = split_words(texts, _WORDS), self._known.get
-        per_word = [known(word) or self._learn(word) for word in words.vocabulary.to_numpy(zero_copy_only=False)]
-        return pc.binary_join(list_of(pa.array(per_word, pa.binary()).take(words.ids), words.offsets), b"").to_pylist()
-
-    def _learn(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        stem = text.rstrip(_STOPS)
-        if not stem or stem.strip(self._letters):
-            ids = self._encode_text(text)
-        elif stem == text:
-            ids = _packed([token.id for token in self._tokenize(text.translate(self._forms))])
-        else:
-            parts = stem.encode(), text[len(stem) :].encode()
-            return b"".join([self._known.get(part) or self._learn(part) for part in parts])
-        if len(word) <= _CACHED_WORD_BYTES:
-            self._known[word] = ids
-        return ids
+        if len(self._known) < _CACHED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(entries["word"]), _CACHED_WORD_BYTES)
+            self._known = entries.filter(is_short)[:_CACHED_WORDS]
+        return pc.binary_join(list_of(entries["ids"].take(places[words.ids]), words.offsets), b"").to_pylist()
+
+    def _encode_word(self, word: str) -> bytes:
+        if not self._is_plain(word):
+            return self._encode_text(word)
+        return _packed([token.id for token in self._tokenize(word.translate(self._forms))])
 
     def _pieces(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -89,9 +91,22 @@ def encoder_for(path: str) -> Encoder:
     tokenizer.no_padding()
     whole, by_word, probe = Encoder(tokenizer), WordEncoder(tokenizer), pa.array([_PROBE])
     marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-    adds_words = any(token.content.rstrip(_STOPS).isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    adds_words = any(token.isalpha() or re.search(f"[A-Za-z][{_STOPS}]", token) for token in added)
     return by_word if marks_word_ends and not adds_words and by_word.encode(probe) == whole.encode(probe) else whole
 
 
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and the punctuation after it, where the tokenizer splits anyway."""
+    encoded = as_bytes(texts)
+    joined, offsets = b"".join(encoded), offsets_of([len(text) for text in encoded])
+    values = np.frombuffer(joined, np.uint8)
+    is_stop = np.frombuffer(joined.translate(bytes(chr(byte) in _STOPS for byte in range(256))), bool)
+    stops = np.flatnonzero(is_stop[1:]) + 1
+    stops = stops[np.isin(values[stops - 1], list(string.ascii_letters.encode()))]
+    buffers = offsets + np.searchsorted(stops, offsets), np.insert(values, stops, ord(" "))
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
