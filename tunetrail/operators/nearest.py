@@ -7,6 +7,7 @@ set that is met there for the first time.
    the most promising ones give a bar that the set's final list is sure to reach.
 2. An element is closed for a set if no one but its stand-ins could still clear that bar. Sets are paired in full
    through their open elements alone, and the closed ones are probed for the few pairs that they could lift over it.
+   A short bitmap of each set rules most of those out (Sandes et al., "Bitmap Filter").
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tunetrail.sources.scratch import materialize, working_folder
 _PAIR = ["a", "a_size", "b", "b_size"]
 # Equally widespread elements are ordered in this many steps, which keeps ``rest`` close to the truth.
 _TIE_STEPS = 16
+_BITMAP_WORDS = 4
 
 
 def nearest_sets(members: DataFrame, owner: str, element: str, size: int, min_shared: int) -> DataFrame:
@@ -35,13 +37,11 @@ def nearest_sets(members: DataFrame, owner: str, element: str, size: int, min_sh
         sizes = members.groupBy("owner").agg(F.count("*").alias("a_size")).where(F.col("a_size") >= min_shared)
         numbers = number_rows(sizes, ["owner"], "a")
         postings = materialize(_with_rest(lookup(members, numbers, "owner").drop("owner")), folder)
-        barred = materialize(set_bars(postings, size, min_shared, folder), folder)
+        stand_ins = materialize(_stand_ins(postings, size, min_shared), folder)
+        barred = materialize(set_bars(postings, stand_ins, size, min_shared, folder), folder)
 
-        met = meetings(barred, size, min_shared).groupBy(*_PAIR).agg(F.count_if("is_open").alias("shared"))
-        per_owner = barred.groupBy("a", "bar").agg(F.count_if(~F.col("is_open")).alias("closed"))
-        at_most = F.least(F.col("shared") + F.col("closed"), "b_size")
-        hopeful = lookup(met, per_owner, "a").where((at_most >= min_shared) & (_similarity(at_most) >= F.col("bar")))
-        hopeful = materialize(hopeful.select(*_PAIR, "shared"), folder)
+        met = meetings(barred, stand_ins).groupBy(*_PAIR).agg(F.count_if("is_open").alias("shared"))
+        hopeful = materialize(_within_reach(met, materialize(_bitmaps(barred), folder), min_shared), folder)
         counted = _add_overlaps(hopeful, barred.where(~F.col("is_open")), postings)
         nearest = materialize(_best(counted.where(F.col("shared") >= min_shared), size))
 
@@ -51,9 +51,8 @@ def nearest_sets(members: DataFrame, owner: str, element: str, size: int, min_sh
     return nearest.select("a", "b", "shared", "similarity", "rank")
 
 
-def set_bars(postings: DataFrame, size: int, min_shared: int, folder: str) -> DataFrame:
+def set_bars(postings: DataFrame, stand_ins: DataFrame, size: int, min_shared: int, folder: str) -> DataFrame:
     """Add to each posting its owner's ``bar``, and whether its element ``is_open`` for that owner."""
-    stand_ins = materialize(_stand_ins(postings, size, min_shared), folder)
     met = lookup(spread(postings, "a", "element"), stand_ins, "element").where(F.col("a") != F.col("b"))
     promising = _best(met.groupBy(*_PAIR).agg(F.count("*").alias("shared")), 2 * size)
     promising = materialize(promising.select(*_PAIR, F.lit(0).alias("shared")), folder)
@@ -72,7 +71,7 @@ def set_bars(postings: DataFrame, size: int, min_shared: int, folder: str) -> Da
     return judged.select(*postings.columns, "bar", is_open.alias("is_open"))
 
 
-def meetings(barred: DataFrame, size: int, min_shared: int) -> DataFrame:
+def meetings(barred: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """A row for each pair and element in which it meets: everyone in an open one, and the stand-ins in a closed one.
 
     An element's owners are dealt into tiles, and each tile is a unit of work of its own.
@@ -81,11 +80,42 @@ def meetings(barred: DataFrame, size: int, min_shared: int) -> DataFrame:
     seeking = barred.where("is_open").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     offered = _as_b(barred, F.pmod(F.xxhash64("a"), tiles).alias("tile"))
     in_full = lookup(spread(seeking, "element", "tile", "a"), offered, ["element", "tile"])
-    in_part = lookup(barred.where(~F.col("is_open")), _stand_ins(barred, size, min_shared), "element")
+    in_part = lookup(barred.where(~F.col("is_open")), stand_ins, "element")
     close_in_size = _similarity(F.least("a_size", "b_size")) >= F.col("bar")
     return stack([in_full, in_part]).where((F.col("a") != F.col("b")) & close_in_size).select(*_PAIR, "is_open")
 
 
+def _bitmaps(barred: DataFrame) -> DataFrame:
+    """Per owner, with every element hashed to one bit: those of its ``closed`` elements (``sought``) and of all."""
+    bit = F.pmod(F.xxhash64("element"), F.lit(64 * _BITMAP_WORDS)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+
+    def bitmap(counts: Column) -> Column:
+        in_word = (counts & (F.shiftright(bit, 6) == word) for word in range(_BITMAP_WORDS))
+        return F.array(*(F.bit_or(F.when(belongs, mask).otherwise(0)) for belongs in in_word))
+
+    is_closed = ~F.col("is_open")
+    return barred.groupBy("a", "bar").agg(
+        F.count_if(is_closed).alias("closed"), bitmap(is_closed).alias("sought"), bitmap(F.lit(True)).alias("held")
+    )
+
+
+def _within_reach(met: DataFrame, bitmaps: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that the closed elements of ``a`` could still lift over its bar.
+
+    Each bit that ``a`` seeks and ``b`` lacks stands for at least one element that they do not share.
+    """
+    of_a, of_b = bitmaps.drop("held"), bitmaps.select(F.col("a").alias("b"), "held")
+    lacking = (F.col("sought")[word].bitwiseAND(F.bitwise_not(F.col("held")[word])) for word in range(_BITMAP_WORDS))
+    # The overlap at which the similarity reaches the bar, rounded so that a tie is never lost.
+    bar = F.col("bar")
+    needed = F.greatest(bar * (F.col("a_size") + F.col("b_size")) / (1 + bar) * (1 - 1e-12), F.lit(min_shared))
+    spare = F.col("shared") + F.col("closed") - needed
+
+    by_count = lookup(met, of_a, "a").where((spare >= 0) & (F.col("b_size") >= needed))
+    return lookup(by_count, of_b, "b").where(sum(map(F.bit_count, lacking)) <= spare).select(*_PAIR, "shared")
+
+
 def _with_rest(members: DataFrame) -> DataFrame:
     """The members whose element has other ``owners`` too, with their ``rest``.
 
