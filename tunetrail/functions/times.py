@@ -22,6 +22,18 @@ def instant_of(text: Column) -> Column:
     return F.when(text.rlike(_ISO_SHAPE), text.try_cast("timestamp_ltz"))
 
 
+def spelling_order(text: Column) -> Column:
+    """A small number that sorts the readable texts of one instant as the texts themselves sort.
+
+    They differ first in the clock, which follows the offset. After it a sign sorts before a longer fraction, and that
+    before ``Z``.
+    """
+    length, is_west = F.length(text), F.substring(text, -6, 1) == "-"
+    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    with_offset = F.when(is_west, 1 - 128 * minutes).otherwise(128 * minutes) + 2 * length
+    return F.when(text.endswith("Z"), 127 - length).otherwise(with_offset)
+
+
 def written_hour(text: Column | str) -> Column:
     """The hour as it stands in a readable text, whatever its offset."""
     return F.substring(text, 12, 2).try_cast("int")

@@ -13,27 +13,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetrail.functions.text import non_empty
-from tunetrail.operators.joins import both_ways, lookup
-from tunetrail.plans.history import count_plays, in_listening_order, same_session, timed
+from tunetrail.operators.grid import along_edges
+from tunetrail.operators.joins import both_ways
+from tunetrail.operators.ranking import number_rows
+from tunetrail.plans.history import count_plays, hot_tracks, in_listening_order, relabelled, same_session, timed
 from tunetrail.schemas import PLAYS
 from tunetrail.sources.scratch import materialize
 from tunetrail.sources.warehouse import read_tables
 
 
 def context_weights(plays: DataFrame, window: int) -> DataFrame:
-    """How strongly each track occurs with each ``neighbour``: plays ``n`` apart in a session add ``1 / n``."""
+    """How strongly each ``track`` occurs with a greater ``neighbour``: plays ``n`` apart in a session add ``1 / n``."""
     contexts, connected, previous = [], F.lit(True), "played_instant"
     for distance in range(1, window + 1):
         following = F.col(f"next_{distance}")
         connected = connected & same_session(previous, following["played_instant"])
-        neighbour = F.when(connected, following["track_id"])
+        neighbour = F.when(connected, following["track"])
         contexts.append(F.struct(neighbour.alias("neighbour"), F.lit(1 / distance).alias("weight")))
         previous = following["played_instant"]
 
-    pairs = in_listening_order(timed(plays), depth=window).select("track_id", F.inline(F.array(*contexts)))
-    pairs = pairs.where(non_empty("track_id") & non_empty("neighbour") & (F.col("track_id") != F.col("neighbour")))
-    ends = F.least("track_id", "neighbour").alias("track_id"), F.greatest("track_id", "neighbour").alias("neighbour")
-    return both_ways(pairs.groupBy(*ends).agg(F.sum("weight").alias("weight")), "track_id", "neighbour")
+    pairs = in_listening_order(plays, ["track"], window).select("track", F.inline(F.array(*contexts)))
+    ends = F.least("track", "neighbour").alias("track"), F.greatest("track", "neighbour").alias("neighbour")
+    return pairs.where(F.col("track") != F.col("neighbour")).groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
 def learn_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, steps: int = 3) -> DataFrame:
@@ -42,24 +43,26 @@ def learn_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, st
     The dot product of two embeddings is their similarity. A track that never shares a session with another
     gets the zero vector, which is similar to nothing.
     """
-    weights = materialize(context_weights(plays, window))
-    degrees = weights.groupBy("track_id").agg(F.sum("weight").alias("degree"))
-    axes = [f"axis_{n}" for n in range(dimensions)]
+    tracks = number_rows(count_plays(plays.where(non_empty("track_id")), "track_id"), ["track_id"], "track")
+    numbered = relabelled(timed(plays), tracks.select("track_id", "track"), hot_tracks(plays))
+    weights = both_ways(materialize(context_weights(numbered, window)), "track", "neighbour")
+    degrees = weights.groupBy("track").agg(F.sum("weight").alias("degree"))
+    axes, track_count = range(dimensions), tracks.count()
 
-    def random_start(axis: str) -> Column:
-        return (F.signum(F.xxhash64("track_id", F.lit(axis))) / F.sqrt("degree")).cast("float").alias(axis)
+    def random_start(axis: int) -> Column:
+        return (F.signum(F.xxhash64("track_id", F.lit(f"axis_{axis}"))) / F.sqrt("degree")).cast("float")
 
-    def neighbours_mean(axis: str) -> Column:
-        return (F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).cast("float").alias(axis)
+    def neighbours_mean(axis: int) -> Column:
+        return (F.sum(F.col("raw")[axis] * F.col("weight")) / F.sum("weight")).cast("float")
 
-    vectors = degrees.select("track_id", *map(random_start, axes))
-    averages = list(map(neighbours_mean, axes))
+    vectors = degrees.join(tracks, "track").select("track", F.array(*map(random_start, axes)).alias("raw"))
+    averages = F.array(*map(neighbours_mean, axes)).alias("raw")
     for _ in range(steps):
-        neighbours = materialize(vectors).withColumnRenamed("track_id", "neighbour")
-        vectors = lookup(weights, neighbours, "neighbour").groupBy("track_id").agg(*averages)
+        reached = along_edges(weights, vectors.toDF("neighbour", "raw"), "neighbour", "track", track_count)
+        vectors = reached.groupBy("track").agg(averages)
 
-    tracks = count_plays(plays.where(non_empty("track_id")), "track_id").join(vectors, "track_id", "left")
-    tracks = tracks.select("track_id", "play_count", F.array(*axes).alias("raw"))
+    zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
+    tracks = tracks.join(vectors, "track", "left").withColumn("raw", F.coalesce("raw", zeros))
     unit = F.transform("raw", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(0)).cast("float"))
     return tracks.withColumn("length", F.sqrt(_dot("raw", "raw"))).select(
         "track_id", "play_count", unit.alias("embedding")

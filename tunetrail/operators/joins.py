@@ -39,7 +39,7 @@ def lookup(
 
     Spark broadcasts a side that it finds to be small. Beyond that size the join is shuffled on the key and
     a salt. Rows with one of the ``hot`` values of the first key column get one of many salts, and their
-    partners are repeated for each. All other keys are salted with their own hash, which changes no match
+    partners are repeated for each. Other keys get one bit of their own hash, which changes no match
     but gives the join shuffles of its own: only then will adaptive execution split an oversized partition,
     as it gives up when an aggregation before or after the join shares the partitioning.
 
@@ -49,7 +49,7 @@ def lookup(
     own_types, other_types = dict(rows.dtypes), dict(other.dtypes)
     if any(own_types[key] != other_types[key] for key in keys):
         raise TypeError(f"the key {keys} must have the same types on both sides, or its hashes would differ")
-    own_salt = other_salts = F.xxhash64(*keys)
+    own_salt = other_salts = F.xxhash64(*keys).bitwiseAND(1)
     if hot:
         count = _SALTS_PER_PARTITION * _partitions(rows)
         is_hot = F.col(keys[0]).isin(*hot)
@@ -57,7 +57,13 @@ def lookup(
         other_salts = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(count - 1))).otherwise(F.array(own_salt)))
         own_salt = F.when(is_hot | F.isnull(keys[0]), scattered).otherwise(own_salt)
     salted = rows.withColumn(_SALT, own_salt)
-    return salted.join(other.withColumn(_SALT, other_salts), [_SALT, *keys], how).drop(_SALT)
+    return salted.join(other.withColumn(_SALT, other_salts), [*keys, _SALT], how).drop(_SALT)
+
+
+def bunched(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort each task's rows ahead of a join, so that equal texts lie together and its shuffle compresses them."""
+    # Spark drops a sort right below a join, but not one below a generator.
+    return rows.sortWithinPartitions(*order).select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def absent_from(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tunetrail.functions.scores import LABEL_SCALES, has_complete_features, label_units, male_units
 from tunetrail.functions.text import empty_to_null, non_empty
-from tunetrail.functions.times import instant_of, micros, micros_between
-from tunetrail.operators.joins import hot_values, lookup
+from tunetrail.functions.times import instant_of, micros, micros_between, spelling_order
+from tunetrail.operators.joins import bunched, hot_values, lookup
 from tunetrail.operators.sequences import with_successors
 
 # The longest pause between two plays of one listening session.
@@ -73,13 +73,26 @@ def scored_tracks(songs: DataFrame, features: DataFrame) -> DataFrame:
     return lookup(songs.select("track_id", "artist_id", "isrc"), scored_recordings(features), "isrc")
 
 
+def relabelled(plays: DataFrame, labels: DataFrame, hot: Sequence[str]) -> DataFrame:
+    """Timed plays, reduced to what puts them in order, with their track's ``labels`` in place of its id.
+
+    A play whose track has no labels keeps its place, with nulls.
+    """
+    slim = _spelled(plays).select("listener_id", "played_instant", "spelling", "track_id")
+    return lookup(bunched(slim, "track_id", "listener_id"), labels, "track_id", "left", hot=hot).drop("track_id")
+
+
+def _spelled(plays: DataFrame) -> DataFrame:
+    return plays if "spelling" in plays.columns else plays.withColumn("spelling", spelling_order(F.col("played_at")))
+
+
 def in_listening_order(plays: DataFrame, carry: Sequence[str] = ("track_id",), depth: int = 1) -> DataFrame:
     """Timed plays with the listener's following plays as ``next_1`` to ``next_<depth>``.
 
-    Plays are ordered by instant, and two spellings of one instant by their text.
+    Plays are ordered by instant, and two spellings of one instant by their text, which itself is not shuffled for it.
     """
-    order = ["played_instant", "played_at"]
-    return with_successors(plays, "listener_id", order, ["played_instant", *carry], depth)
+    order = ["played_instant", "spelling"]
+    return with_successors(_spelled(plays), "listener_id", order, ["played_instant", *carry], depth)
 
 
 def same_session(earlier: Column | str, later: Column | str, max_gap: timedelta = SESSION_GAP) -> Column:
