@@ -8,11 +8,13 @@ from datetime import timedelta
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, hours, rows_of
 from tunetrail.operators import constraints, cooccurrence, graphs, joins, nearest, ranking, sequences, similarity
+from tunetrail.operators.overlaps import best_overlaps
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -181,6 +183,25 @@ def test_nearest_sets_equal_brute_force(spark, baskets, size):
     assert nearest_by_spark(spark, sets, size) == nearest_by_brute_force(sets, size)
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_overlaps_are_exact_where_only_the_heads_of_long_lists_are_read(seed):
+    draw, size = random.Random(seed), 1 + 4 * (seed % 3)
+    sets = {
+        owner: {-n for n in range(1, 3 + seed % 4) if draw.random() < 0.9} | set(draw.sample(range(200), owner % 5))
+        for owner in range(1, 700)
+    }
+    rows = [(owner, len(own), sorted(own)[part::2]) for part in range(2) for owner, own in sets.items() if own]
+    block = pa.table(list(zip(*rows)), names=["number", "size", "elements"])
+    found = [(a, b, n, n / union) for a, b, n, union in zip(*best_overlaps(block, block, size, 2).to_pydict().values())]
+    expected = nearest_by_brute_force({owner: own for owner, own in sets.items() if own}, size)
+    assert sorted(found) == [row[:4] for row in expected]
+
+
+def test_sets_that_span_several_rows_are_compared_whole(spark):
+    sets = {1: set(range(9000)), 2: set(range(3000, 13_000)), 3: {0, 1, 12_999}}
+    assert nearest_by_spark(spark, sets, 2) == nearest_by_brute_force(sets, 2)
+
+
 def test_a_hundred_widespread_elements_do_not_pair_their_owners(spark, monkeypatch):
     """Owners come in families of six with elements of their own, and each also has half of the widespread ones."""
     draw, meetings, pair_rows = random.Random(0), nearest.meetings, []

@@ -1,29 +1,29 @@
-"""Each set's most similar sets, exactly, without pairing all the sets that contain a widespread element.
+"""Each set's most similar sets, exactly, without shuffling the pairs of sets that share an element.
 
-Every set takes its elements rarest first. ``rest`` counts those from an element on, and bounds the overlap with any
-set that is met there for the first time.
-
-1. In each element, a set meets only a few stand-ins: the smallest sets that contain it. The exact similarities of
-   the most promising ones give a bar that the set's final list is sure to reach.
-2. An element is closed for a set if no one but its stand-ins could still clear that bar. Sets are paired in full
-   through their open elements alone, and the closed ones are probed for the few pairs that they could lift over it.
-   A short bitmap of each set rules most of those out (Sandes et al., "Bitmap Filter").
+The sets are dealt into blocks of bounded size. Every two blocks meet in a task, which counts their overlaps and lets
+only each set's best few leave. A set's overall best are among those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tunetrail.operators.cooccurrence import TILE_SIZE
-from tunetrail.operators.joins import lookup, present_in, spread, stack
+from tunetrail.operators import overlaps
+from tunetrail.operators.joins import lookup
 from tunetrail.operators.ranking import number_rows, top_per_key
 from tunetrail.sources.scratch import materialize, working_folder
 
-_PAIR = ["a", "a_size", "b", "b_size"]
-# Equally widespread elements are ordered in this many steps, which keeps ``rest`` close to the truth.
-_TIE_STEPS = 16
-_BITMAP_WORDS = 4
+# The executors need not have this package installed.
+cloudpickle.register_pickle_by_value(overlaps)
+
+_BLOCK_MEMBERS = 3_000_000
+_MIN_BLOCKS = 4
+# A larger set is spread over several rows.
+_ROW_ELEMENTS = 4096
 
 
 def nearest_sets(members: DataFrame, owner: str, element: str, size: int, min_shared: int) -> DataFrame:
@@ -34,125 +34,33 @@ def nearest_sets(members: DataFrame, owner: str, element: str, size: int, min_sh
     """
     with working_folder(members.sparkSession, "nearest") as folder:
         members = materialize(members.select(F.col(owner).alias("owner"), F.col(element).alias("element")), folder)
-        sizes = members.groupBy("owner").agg(F.count("*").alias("a_size")).where(F.col("a_size") >= min_shared)
-        numbers = number_rows(sizes, ["owner"], "a")
-        postings = materialize(_with_rest(lookup(members, numbers, "owner").drop("owner")), folder)
-        stand_ins = materialize(_stand_ins(postings, size, min_shared), folder)
-        barred = materialize(set_bars(postings, stand_ins, size, min_shared, folder), folder)
+        sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+        numbers = number_rows(sizes, ["owner"], "number")
+        part = F.pmod(F.xxhash64("element"), F.ceil(F.col("size") / _ROW_ELEMENTS)).alias("part")
+        parts = lookup(members, numbers, "owner").groupBy("number", "size", part)
+        sets = materialize(parts.agg(F.collect_list("element").alias("elements")).drop("part"), folder)
 
-        met = meetings(barred, stand_ins).groupBy(*_PAIR).agg(F.count_if("is_open").alias("shared"))
-        hopeful = materialize(_within_reach(met, materialize(_bitmaps(barred), folder), min_shared), folder)
-        counted = _add_overlaps(hopeful, barred.where(~F.col("is_open")), postings)
-        nearest = materialize(_best(counted.where(F.col("shared") >= min_shared), size))
+        met = meetings(sets, max(_MIN_BLOCKS, math.ceil(members.count() / _BLOCK_MEMBERS)), size, min_shared)
+        similarity = F.col("shared") / F.col("union")
+        nearest = materialize(top_per_key(met, ["a"], [similarity.desc(), "b"], size, "rank"))
 
     for side in "ab":
-        names = numbers.select(F.col("a").alias(side), "owner")
+        names = numbers.select(F.col("number").alias(side), "owner")
         nearest = lookup(nearest, names, side).drop(side).withColumnRenamed("owner", side)
-    return nearest.select("a", "b", "shared", "similarity", "rank")
-
-
-def set_bars(postings: DataFrame, stand_ins: DataFrame, size: int, min_shared: int, folder: str) -> DataFrame:
-    """Add to each posting its owner's ``bar``, and whether its element ``is_open`` for that owner."""
-    met = lookup(spread(postings, "a", "element"), stand_ins, "element").where(F.col("a") != F.col("b"))
-    promising = _best(met.groupBy(*_PAIR).agg(F.count("*").alias("shared")), 2 * size)
-    promising = materialize(promising.select(*_PAIR, F.lit(0).alias("shared")), folder)
-    exact = _add_overlaps(promising, postings, postings).where(F.col("shared") >= min_shared)
-    last = _best(exact, size).where(F.col("rank") == size)
-    bars = last.select("a", F.col("similarity").alias("bar"), F.col("b").alias("bar_holder"))
-
-    # Whoever else contains an element comes after its last stand-in, in size and then in name.
-    cut_offs = stand_ins.where(F.col("place") == _stand_in_count(size))
-    judged = lookup(lookup(postings, bars, "a", "left"), cut_offs, "element", "left").fillna(0.0, "bar")
-    rest, bar = F.col("rest"), F.col("bar")
-    at_best = rest / (F.col("a_size") + F.greatest("b_size", rest) - rest)
-    wins_tie = (at_best == bar) & ((F.col("b_size") < rest) | (F.col("b") < F.col("bar_holder")))
-    has_more = F.isnotnull("b") & (rest >= min_shared) & ((at_best > bar) | wins_tie)
-    is_open = has_more | (F.col("owners") <= _stand_in_count(size))
-    return judged.select(*postings.columns, "bar", is_open.alias("is_open"))
-
-
-def meetings(barred: DataFrame, stand_ins: DataFrame) -> DataFrame:
-    """A row for each pair and element in which it meets: everyone in an open one, and the stand-ins in a closed one.
-
-    An element's owners are dealt into tiles, and each tile is a unit of work of its own.
-    """
-    tiles = F.ceil(F.col("owners") / TILE_SIZE)
-    seeking = barred.where("is_open").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    offered = _as_b(barred, F.pmod(F.xxhash64("a"), tiles).alias("tile"))
-    in_full = lookup(spread(seeking, "element", "tile", "a"), offered, ["element", "tile"])
-    in_part = lookup(barred.where(~F.col("is_open")), stand_ins, "element")
-    close_in_size = _similarity(F.least("a_size", "b_size")) >= F.col("bar")
-    return stack([in_full, in_part]).where((F.col("a") != F.col("b")) & close_in_size).select(*_PAIR, "is_open")
-
-
-def _bitmaps(barred: DataFrame) -> DataFrame:
-    """Per owner, with every element hashed to one bit: those of its ``closed`` elements (``sought``) and of all."""
-    bit = F.pmod(F.xxhash64("element"), F.lit(64 * _BITMAP_WORDS)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-
-    def bitmap(counts: Column) -> Column:
-        in_word = (counts & (F.shiftright(bit, 6) == word) for word in range(_BITMAP_WORDS))
-        return F.array(*(F.bit_or(F.when(belongs, mask).otherwise(0)) for belongs in in_word))
-
-    is_closed = ~F.col("is_open")
-    return barred.groupBy("a", "bar").agg(
-        F.count_if(is_closed).alias("closed"), bitmap(is_closed).alias("sought"), bitmap(F.lit(True)).alias("held")
-    )
-
-
-def _within_reach(met: DataFrame, bitmaps: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs that the closed elements of ``a`` could still lift over its bar.
-
-    Each bit that ``a`` seeks and ``b`` lacks stands for at least one element that they do not share.
-    """
-    of_a, of_b = bitmaps.drop("held"), bitmaps.select(F.col("a").alias("b"), "held")
-    lacking = (F.col("sought")[word].bitwiseAND(F.bitwise_not(F.col("held")[word])) for word in range(_BITMAP_WORDS))
-    # The overlap at which the similarity reaches the bar, rounded so that a tie is never lost.
-    bar = F.col("bar")
-    needed = F.greatest(bar * (F.col("a_size") + F.col("b_size")) / (1 + bar) * (1 - 1e-12), F.lit(min_shared))
-    spare = F.col("shared") + F.col("closed") - needed
-
-    by_count = lookup(met, of_a, "a").where((spare >= 0) & (F.col("b_size") >= needed))
-    return lookup(by_count, of_b, "b").where(sum(map(F.bit_count, lacking)) <= spare).select(*_PAIR, "shared")
-
-
-def _with_rest(members: DataFrame) -> DataFrame:
-    """The members whose element has other ``owners`` too, with their ``rest``.
-
-    It is summed over steps of elements, so a hot owner sends few rows to one task.
-    """
-    counts = members.groupBy("element").agg(F.count("*").alias("owners")).where(F.col("owners") > 1)
-    step = F.col("owners") * _TIE_STEPS + F.pmod(F.xxhash64("element"), F.lit(_TIE_STEPS))
-    stepped = lookup(members, counts, "element").withColumn("step", step)
-    rest = F.sum("count").over(Window.partitionBy("a").orderBy(F.desc("step")))
-    rests = stepped.groupBy("a", "step").count().select("a", "step", rest.alias("rest"))
-    return lookup(stepped, rests, ["a", "step"]).drop("step")
-
-
-def _stand_in_count(size: int) -> int:
-    return 2 * (size + 1)
-
-
-def _stand_ins(postings: DataFrame, size: int, min_shared: int) -> DataFrame:
-    eligible = _as_b(postings.where(F.col("rest") >= min_shared))
-    return top_per_key(eligible, ["element"], ["b_size", "b"], _stand_in_count(size), "place")
-
-
-def _as_b(postings: DataFrame, *more: Column) -> DataFrame:
-    return postings.select("element", F.col("a").alias("b"), F.col("a_size").alias("b_size"), *more)
-
+    return nearest.select("a", "b", "shared", similarity.alias("similarity"), "rank")
 
-def _add_overlaps(pairs: DataFrame, probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add to each pair's ``shared`` the elements of ``a`` among the ``probes`` that ``b`` has too."""
-    probed = lookup(spread(pairs.drop("shared"), "a", "b"), probes.select("a", "element"), "a")
-    hits = present_in(probed, _as_b(postings), ["b", "element"]).withColumn("shared", F.lit(1))
-    return stack([pairs, hits]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
+def meetings(sets: DataFrame, blocks: int, size: int, min_shared: int) -> DataFrame:
+    """Each set ``a`` with its best sets ``b`` of every block, and the sizes of their ``shared`` part and ``union``."""
 
-def _similarity(shared: Column) -> Column:
-    return shared / (F.col("a_size") + F.col("b_size") - shared)
+    def tiles(own_stride: int, other_stride: int) -> GroupedData:
+        first = (F.col("number") % blocks * own_stride).cast("int")
+        tile = F.explode(F.sequence(first, first + (blocks - 1) * other_stride, F.lit(other_stride)))
+        copies = sets.select(tile, "number", "size", "elements").toDF("tile", "number", "size", "elements")
+        return copies.repartitionById(blocks**2, "tile").groupBy("tile")
 
+    def best_of_tile(seeking, offered):
+        return overlaps.best_overlaps(seeking, offered, size, min_shared)
 
-def _best(pairs: DataFrame, size: int) -> DataFrame:
-    scored = pairs.withColumn("similarity", _similarity(F.col("shared")))
-    return top_per_key(scored, ["a"], [F.desc("similarity"), "b"], size, "rank")
+    paired = tiles(blocks, 1).cogroup(tiles(1, blocks))
+    return paired.applyInArrow(best_of_tile, "a long, b long, shared long, union long")
