@@ -16,7 +16,7 @@ from tunetrail.functions.text import non_empty
 from tunetrail.models.holdout import DEFAULT_CUTOFF, split_at
 from tunetrail.operators.joins import absent_from, both_ways, lookup, spread, stack
 from tunetrail.operators.ranking import number_rows, top_per_key
-from tunetrail.plans.history import count_plays, count_transitions
+from tunetrail.plans.history import count_plays, hot_tracks, moves_between, relabelled
 from tunetrail.schemas import PLAYS
 from tunetrail.sources.scratch import materialize
 from tunetrail.sources.warehouse import read_tables
@@ -28,16 +28,18 @@ _CHOICE = ["listener_id", "place"]
 # Chances are taken as if every track had this many more moves, so that a single one proves little.
 _UNSEEN_MOVES = 10
 
+# The links per track that are read before a listener has a bar. No result depends on it.
+_GLANCE_DEPTH = 4
 
-def learn_links(plays: DataFrame, chart: DataFrame) -> DataFrame:
+
+def learn_links(placed: DataFrame) -> DataFrame:
     """The model: for each track, the ``chance`` that the play beside one of its own is of a ``neighbour``.
 
     ``depth`` numbers a track's links from 1, the strongest first.
     """
-    moves = lookup(count_transitions(plays), chart, "track_id")
-    moves = lookup(moves, chart.toDF("next_track_id", "neighbour"), "next_track_id")
-    between = both_ways(moves.where(F.col("place") != F.col("neighbour")), "place", "neighbour")
-    counted = between.groupBy("place", "neighbour").agg(F.sum("transition_count").alias("moves"))
+    ends = F.least("source", "target").alias("place"), F.greatest("source", "target").alias("neighbour")
+    between = moves_between(placed, "place").where(F.col("source") != F.col("target"))
+    counted = both_ways(between.groupBy(*ends).agg(F.count("*").alias("moves")), "place", "neighbour")
     links = number_rows(counted, ["place", F.desc("moves"), "neighbour"], "serial")
     totals = links.groupBy("place").agg(F.sum("moves").alias("total"), F.min("serial").alias("first"))
     return lookup(links, totals, "place").select(
@@ -54,11 +56,12 @@ def recommend(plays: DataFrame, size: int = 10) -> DataFrame:
     A link's ``score`` is its chance times the listener's plays of the track that it starts from. Where the links
     yield too few tracks, the most popular unheard ones follow with negative scores.
     """
-    counts = materialize(count_plays(plays.where(non_empty("track_id")), "listener_id", "track_id"))
+    counts = count_plays(plays.where(non_empty("track_id")), "listener_id", "track_id")
     popularity = counts.groupBy("track_id").agg(F.count("*").alias("listeners"))
     chart = number_rows(popularity, [F.desc("listeners"), "track_id"], "place").select("track_id", "place")
-    heard = materialize(lookup(counts, chart, "track_id").drop("track_id"))
-    linked = _best_linked(heard, materialize(learn_links(plays, chart)), size)
+    placed = materialize(relabelled(plays, chart, hot_tracks(plays)))
+    heard = materialize(count_plays(placed.dropna(subset="place"), *_CHOICE))
+    linked = _best_linked(heard, materialize(learn_links(placed)), size)
 
     taken = absent_from(stack([heard, linked]), linked.where(F.col("rec_rank") == size), "listener_id")
     fillers = _first_free_places(materialize(taken.select(*_CHOICE)), size).withColumn("score", -F.col("place"))
@@ -69,22 +72,23 @@ def recommend(plays: DataFrame, size: int = 10) -> DataFrame:
 def _best_linked(heard: DataFrame, links: DataFrame, size: int) -> DataFrame:
     """Each listener's best unheard tracks over all links.
 
-    Every pass reads eight times deeper than the last, but only for the listeners and tracks whose next link could
-    still make the list.
+    A glance at each track's strongest links sets the listener's ``bar``, the score of the last on their list. Every
+    pass then reads eight times deeper, but only for the listeners and tracks whose next link could still make the
+    list, and drops the offers below the bar before they are shuffled.
     """
-    score = F.col("play_count") * F.col("chance")
-    sources, found, read, depth = heard, [], 0, 2 * size
+    score, bar = F.col("play_count") * F.col("chance"), F.col("bar")
+    sources, found, read, depth = heard.withColumn("bar", F.lit(0.0)), [], 0, _GLANCE_DEPTH
     while True:
-        reached = lookup(spread(sources, *_CHOICE), links.where(F.col("depth").between(read + 1, depth)), "place")
+        reached = lookup(sources, links.where(F.col("depth").between(read + 1, depth)), "place").where(score >= bar)
         offers = stack([*found, reached.select("listener_id", F.col("neighbour").alias("place"), score.alias("score"))])
-        scored = offers.groupBy(*_CHOICE).agg(F.max("score").alias("score"))
+        scored = spread(offers, *_CHOICE).groupBy(*_CHOICE).agg(F.max("score").alias("score"))
         best = materialize(_best(scored.join(heard, _CHOICE, "left_anti"), size))
 
-        last = best.where(F.col("rec_rank") == size).select("listener_id", "score", F.col("place").alias("last_place"))
-        following = lookup(sources, links.where(F.col("depth") == depth + 1), "place")
-        wins_tie = (score == F.col("score")) & (F.col("neighbour") < F.col("last_place"))
-        has_chance = F.isnull("score") | (score > F.col("score")) | wins_tie
-        sources = materialize(lookup(following, last, "listener_id", "left").where(has_chance).select(*heard.columns))
+        last = best.where(F.col("rec_rank") == size).selectExpr("listener_id", "score AS bar", "place AS last_place")
+        following = lookup(sources.drop("bar"), links.where(F.col("depth") == depth + 1), "place")
+        judged = lookup(following, last, "listener_id", "left").fillna(0.0, "bar")
+        has_chance = (score > bar) | ((score == bar) & (F.col("neighbour") < F.col("last_place")))
+        sources = materialize(judged.where(has_chance).select(*heard.columns, "bar"))
         if sources.isEmpty():
             return best
         found, read, depth = [best], depth, 8 * depth

@@ -100,6 +100,12 @@ def same_session(earlier: Column | str, later: Column | str, max_gap: timedelta
     return micros_between(earlier, later) <= micros(max_gap)
 
 
+def moves_between(plays: DataFrame, label: str) -> DataFrame:
+    """For timed plays: the ``label`` of each as ``source``, and that of the next play of its session as ``target``."""
+    adjacent = in_listening_order(plays, [label]).where(same_session("played_instant", "next_1.played_instant"))
+    return adjacent.select(F.col(label).alias("source"), F.col("next_1")[label].alias("target"))
+
+
 def count_transitions(plays: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
     """For timed plays: the ``transition_count`` from each ``track_id`` to each ``next_track_id``.
 
