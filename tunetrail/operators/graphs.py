@@ -7,12 +7,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunetrail.operators.grid import along_edges
 from tunetrail.operators.joins import absent_from, lookup, present_in, stack
-from tunetrail.operators.ranking import first_per_key
+from tunetrail.operators.ranking import first_per_key, number_rows
 from tunetrail.sources.scratch import materialize, scratch_folder
 
-# Stands for all nodes without outgoing edges in a page rank; real nodes have non-empty names.
-_POOL = ""
+# Stands for all nodes without outgoing edges in a page rank; real nodes are numbered from 1.
+_POOL = 0
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -64,31 +65,33 @@ def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     """
     folder = scratch_folder(edges.sparkSession, "page-rank")
     edges = materialize(edges, folder)
-    outgoing = edges.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))
-    incoming = edges.select(F.col("target").alias("node"), F.col("weight").alias("in_weight"))
+    outgoing = edges.select(F.col("source").alias("name"), F.col("weight").alias("out_weight"))
+    incoming = edges.select(F.col("target").alias("name"), F.col("weight").alias("in_weight"))
     totals = [F.coalesce(F.sum(weight), F.lit(0)).alias(weight) for weight in ("in_weight", "out_weight")]
-    nodes = materialize(stack([outgoing, incoming]).groupBy("node").agg(*totals), folder)
-    links = materialize(_rank_shares(edges, nodes), folder)
+    nodes = number_rows(stack([outgoing, incoming]).groupBy("name").agg(*totals), ["name"], "node")
+    node_count = nodes.count()
+    links = materialize(_rank_shares(edges, nodes, node_count, folder), folder)
 
     from_pool = F.col("node") == _POOL
     passed_on = F.col("share") * (damping * F.col("rank") + F.when(from_pool, 1 - damping).otherwise(0))
     ranks = links.where(from_pool).select(F.col("target").alias("node"), F.col("share").alias("rank"))
     for step in range(1, steps + 1):
-        flows = lookup(links, ranks, "node", hot=[_POOL])
+        flows = along_edges(links, ranks, "node", "target", node_count)
         ranks = flows.groupBy(F.col("target").alias("node")).agg(F.sum(passed_on).alias("rank"))
         if step % _STEPS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks, folder)
-    return nodes.join(ranks, "node").select("node", "in_weight", "rank")
+    return nodes.join(ranks, "node").select(F.col("name").alias("node"), "in_weight", "rank")
 
 
-def _rank_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _rank_shares(edges: DataFrame, nodes: DataFrame, node_count: int, folder: str) -> DataFrame:
     """The ``share`` of each ``node``'s rank that goes to each ``target``, the pool included."""
-    along_edges = lookup(edges.withColumnRenamed("source", "node"), nodes, "node").select(
-        "node", "target", (F.col("weight") / F.col("out_weight")).alias("share")
+    leaving = lookup(edges.withColumnRenamed("source", "name"), nodes, "name").select(
+        "node", F.col("target").alias("name"), (F.col("weight") / F.col("out_weight")).alias("share")
     )
+    by_weight = lookup(leaving, nodes.select("name", F.col("node").alias("target")), "name").drop("name")
     pool = F.lit(_POOL).alias("node")
-    evenly = nodes.select(pool, F.col("node").alias("target"), F.lit(1 / max(nodes.count(), 1)).alias("share"))
-    shares = along_edges.unionByName(evenly)
+    evenly = nodes.select(pool, F.col("node").alias("target"), F.lit(1 / max(node_count, 1)).alias("share"))
+    shares = materialize(by_weight, folder).unionByName(evenly)
 
     dead_ends = nodes.where(F.col("out_weight") == 0).select(F.col("node").alias("target"))
     keeps_pool = edges.sparkSession.range(1).select(pool, F.lit(0.0).alias("share"))

@@ -18,6 +18,8 @@ from tunetrail.plans.history import (
     count_transitions,
     hot_tracks,
     in_listening_order,
+    moves_between,
+    relabelled,
     song_artists,
     song_facts,
     timed,
@@ -75,11 +77,12 @@ def rank_successors(plays: DataFrame, size: int = 3) -> DataFrame:
 
 def artist_flows(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Weighted edges: how often a session moves straight from a ``source`` artist to another ``target``."""
-    artists = song_artists(songs)
-    sources = lookup(count_transitions(timed(plays)), artists.toDF("track_id", "source"), "track_id")
-    moves = lookup(sources, artists.toDF("next_track_id", "target"), "next_track_id")
+    credits = song_artists(songs).groupBy("track_id").agg(F.collect_list("artist_id").alias("artists"))
+    moves = moves_between(relabelled(timed(plays), credits, hot_tracks(plays)), "artists")
+    for end in ("source", "target"):
+        moves = moves.withColumn(end, F.explode(end))
     between = moves.where(F.col("source") != F.col("target"))
-    return between.groupBy("source", "target").agg(F.sum("transition_count").alias("weight"))
+    return between.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
 def rank_artists_by_flow(plays: DataFrame, songs: DataFrame, steps: int = 20) -> DataFrame:
